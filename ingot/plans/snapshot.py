@@ -30,13 +30,17 @@ class Snapshot:
         load_ts: dt.datetime = S.LOAD_TS,
         as_of: dt.date = S.AS_OF,
         bronze: dict[str, DataFrame] | None = None,
+        silver: dict[str, DataFrame] | None = None,
+        star: G.Star | None = None,
     ):
         self.spark = spark
         self.bronze_dir = bronze_dir
         self.load_ts = load_ts
         self.as_of = as_of
         self._bronze = dict(bronze or {})
-        self._silver: dict[str, DataFrame] = {}
+        self._silver: dict[str, DataFrame] = dict(silver or {})
+        if star is not None:
+            self.star = star
 
     def bronze(self, table: str) -> DataFrame:
         if table not in self._bronze:

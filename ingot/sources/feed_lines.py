@@ -120,12 +120,15 @@ def parse(lines: DataFrame, feed: str) -> DataFrame:
     schema = BRONZE[feed]
     data = lines.where((F.col("feed") == feed) & (F.col("line_no") > 1))
     text = strip_cr(F.col("line"))
+    # Exploding a one-element array makes the split fields a generator output:
+    # a later filter on the reason then reads them instead of being pushed
+    # below the split and re-running the regular expression once per field.
     parsed = data.select(
         *lines.columns,
         text.rlike(LINE_PATTERN).alias("_well_formed"),
-        split_fields(text).alias("_fields"),
+        F.explode(F.array(split_fields(text))).alias("_fields"),
     )
-    values = [field_value(F.col("_fields")[i]) for i in range(len(schema.fields))]
+    values = [field_value(F.get(F.col("_fields"), i)) for i in range(len(schema.fields))]
     ints, dates, widths = [], [], []
     for v, f in zip(values, schema.fields):
         if isinstance(f.dataType, (T.IntegerType, T.LongType)):
