@@ -454,3 +454,50 @@ def _incremental_schema() -> T.StructType:
         T.StructField("file_name", T.StringType()),
     ]
     return T.StructType(fields)
+
+
+# --- The same results in plain SQL (DuckDB dialect) ---------------------------------
+
+
+def _gold_counts_sql(label: str) -> str:
+    return G.with_gold_sql(
+        f"""SELECT 'dim_customers' AS {label}, count(*) AS rows FROM dim_customers
+UNION ALL SELECT 'dim_products', count(*) FROM dim_products
+UNION ALL SELECT 'fact_sales', count(*) FROM fact_sales"""
+    )
+
+
+PUBLISH_GOLD_SQL = _gold_counts_sql("view_name")
+REFRESH_WAREHOUSE_SQL = _gold_counts_sql("table_name")
+
+
+def _width_sql(table: str, column: str) -> str:
+    w = text_width(table, column)
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS value, "
+        f"CAST(length({column}) AS INTEGER) AS chars, count(*) AS rows FROM {table} "
+        f"WHERE length({column}) > {w} AND rtrim(substr({column}, {w + 1}), ' ') <> '' "
+        f"GROUP BY {column}"
+    )
+
+
+ENFORCE_WIDTHS_SQL = "\nUNION ALL\n".join(
+    _width_sql(t, c) for t in FEEDS for c in text_columns(t)
+)
+
+
+def _quality_summary_sql() -> str:
+    from ingot.plans import checks as Q
+
+    parts = []
+    for name, (kind, _) in QUALITY_QUERIES.items():
+        sql = getattr(Q, f"{name.upper()}_SQL")
+        passed = "count(*) = 0" if kind == "check" else "CAST(NULL AS BOOLEAN)"
+        parts.append(
+            f"SELECT '{name}' AS query_name, '{kind}' AS kind, count(*) AS rows, {passed} AS passed "
+            f"FROM ({sql}) q"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+RUN_QUALITY_CHECKS_SQL = _quality_summary_sql()

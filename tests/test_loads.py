@@ -186,3 +186,12 @@ def test_incremental_sales_load_resumes(spark, sf001, scratch):
     assert again == want
     log = spark.read.parquet(f"{scratch}/b/incremental/delivery_log")
     assert log.count() == log.select("file_name", "landed_at").distinct().count()
+
+
+@pytest.mark.parametrize("name", ["publish_gold", "refresh_warehouse", "enforce_widths", "run_quality_checks"])
+def test_load_results_match_sql(spark, sf001, scratch, name):
+    from tests.sql_compare import assert_same
+
+    fn = getattr(L, name)
+    df = fn(spark, sf001) if name in ("enforce_widths", "run_quality_checks") else fn(spark, sf001, f"{scratch}/wh")
+    assert_same(df, sf001, getattr(L, f"{name.upper()}_SQL"))
