@@ -151,8 +151,8 @@ def parse(lines: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def typed_rows(parsed: DataFrame, feed: str) -> DataFrame:
-    """Good lines of ``parse`` output as bronze rows of ``feed``, plus the ``file_name`` and ``line_no``."""
+def typed_rows(parsed: DataFrame, feed: str, *, keep: list[str] | tuple = ()) -> DataFrame:
+    """Good lines of ``parse`` output as bronze rows of ``feed``, plus ``file_name``, ``line_no`` and ``keep``."""
     schema = BRONZE[feed]
     cut = feed in CUT_TRAILING_SPACES
     columns = []
@@ -169,7 +169,7 @@ def typed_rows(parsed: DataFrame, feed: str) -> DataFrame:
             )
         else:
             columns.append(v.alias(f.name))
-    return parsed.where(F.col("_reason").isNull()).select(*columns, *LINEAGE)
+    return parsed.where(F.col("_reason").isNull()).select(*columns, *LINEAGE, *keep)
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
