@@ -133,11 +133,15 @@ def int_to_date(c: str | Column, *, lenient: bool = False) -> Column:
     no calendar date raises (the load fails), or gives NULL when ``lenient``.
     """
     value = col(c)
-    text = value.cast("string")
-    parse = F.try_to_date if lenient else F.to_date
-    return F.when(
-        value.isNotNull() & (value != 0) & (F.length(text) == 8), parse(text, "yyyyMMdd")
-    )
+    eight_chars = value.isNotNull() & (value != 0) & (F.length(value.cast("string")) == 8)
+    if lenient:
+        return F.when(eight_chars, F.try_to_date(value.cast("string"), "yyyyMMdd"))
+    # Arithmetic is cheaper than parsing text; under ANSI mode make_date raises
+    # for a month or day that does not exist, as parsing would.
+    year = F.call_function("div", value, F.lit(10000)).cast("int")
+    month = F.pmod(F.call_function("div", value, F.lit(100)), F.lit(100)).cast("int")
+    day = F.pmod(value, F.lit(100)).cast("int")
+    return F.when(eight_chars, F.make_date(year, month, day))
 
 
 def repaired_sales(sales: str | Column, quantity: str | Column, price: str | Column) -> Column:
