@@ -501,3 +501,16 @@ def _quality_summary_sql() -> str:
 
 
 RUN_QUALITY_CHECKS_SQL = _quality_summary_sql()
+
+
+def load_audit(spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Refresh the warehouse from the bronze tables and return the audit rows the run recorded.
+
+    One row per layer and table: rows read and written, elapsed seconds,
+    status, and the error message and SQLSTATE of a failed step.
+    """
+    wh = Warehouse(spark, warehouse_dir)
+    refresh_warehouse(spark, bronze_dir, wh.root)
+    return read_audit(wh).select(
+        "layer", "table_name", "rows_read", "rows_written", "seconds", "status", "error", "sqlstate"
+    )

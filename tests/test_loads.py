@@ -195,3 +195,15 @@ def test_load_results_match_sql(spark, sf001, scratch, name):
     fn = getattr(L, name)
     df = fn(spark, sf001) if name in ("enforce_widths", "run_quality_checks") else fn(spark, sf001, f"{scratch}/wh")
     assert_same(df, sf001, getattr(L, f"{name.upper()}_SQL"))
+
+
+def test_load_audit(spark, sf001, scratch):
+    rows = L.load_audit(spark, sf001, f"{scratch}/wh").collect()
+    assert {(r.layer, r.table_name) for r in rows} == {("silver", f) for f in FEEDS} | {
+        ("gold", g) for g in L.GOLD_TABLES
+    }
+    assert {r.status for r in rows} == {"ok"}
+    silver = {r.table_name: r for r in rows if r.layer == "silver"}
+    for feed in FEEDS:
+        assert silver[feed].rows_written == _sql_count(sf001, S.SILVER_SQL[feed])
+    assert all(r.seconds >= 0 for r in rows)
