@@ -22,10 +22,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ingot.session import estimated_bytes
+
 _SALT = "__ingot_salt"
 _RIGHT_SALT = "__ingot_right_salt"
 
 BROADCAST_ROW_LIMIT = 1_000_000
+# A side whose estimated size exceeds this is not counted at all: it shuffles.
+COUNTABLE_BYTES = 512 * 1024 * 1024
 SALT_BUCKETS = 32
 HOT_KEY_SAMPLE = 0.001
 HOT_KEY_ROWS = 2_000_000
@@ -33,11 +37,24 @@ HOT_KEY_LIMIT = 1_000
 
 
 def bounded_count(df: DataFrame, limit: int) -> int | None:
-    """Row count of ``df`` if it is at most ``limit``, else None (reads at most limit + 1 rows)."""
+    """Row count of ``df`` if it is at most ``limit``, else None.
+
+    A side the optimizer already estimates above ``COUNTABLE_BYTES`` is not
+    read at all; otherwise each task stops after ``limit + 1`` rows.
+    """
+    if estimated_bytes(df) > COUNTABLE_BYTES:
+        return None
     n = df.limit(limit + 1).count()
     return n if n <= limit else None
 
 
+def fits_broadcast(df: DataFrame, limit: int, rows: int | None = None) -> bool:
+    """Whether ``df`` has at most ``limit`` rows; ``rows`` may give the count when already known."""
+    if rows is not None:
+        return rows <= limit
+    return bounded_count(df, limit) is not None
+
+
 def hot_keys(
     df: DataFrame,
     key: str,
@@ -74,6 +91,7 @@ def left_join(
     right_key: str,
     *,
     broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    right_rows: int | None = None,
     skewed_keys: Sequence | Callable[[], Sequence] | None = None,
     salt_buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
@@ -83,8 +101,9 @@ def left_join(
     a key repeated on the right multiplies the left row.  ``skewed_keys`` are
     the left key values to salt when the right side is too large to broadcast
     (see ``hot_keys``); pass a callable to find them only when that happens.
+    ``right_rows`` is the right side's row count when the caller knows it.
     """
-    if bounded_count(right, broadcast_limit) is not None:
+    if fits_broadcast(right, broadcast_limit, right_rows):
         return left.join(F.broadcast(right), left[left_key] == right[right_key], "left")
 
     if callable(skewed_keys):

@@ -9,55 +9,79 @@ within their range, and shifted by the row count of all earlier ranges:
    position in the low 33 bits);
 2. checkpoint, so the sampled range bounds, the counts and the rows all come
    from one evaluation, and a lost executor cannot renumber rows;
-3. count rows per range (one small aggregate), turn the counts into offsets
-   over at most ``spark.sql.shuffle.partitions`` rows, and broadcast them;
+3. count rows per range; the counts (one row per range, bounded by the number
+   of ranges, not by the data) become offsets that are broadcast back;
 4. key = offset of the range + position within it + 1.
 
-The ordering must be total up to identical rows (pass every column as a tie
-breaker), otherwise equal keys could be numbered differently between runs.
+The number of ranges follows the input's estimated size, so each range stays
+near ``RANGE_BYTES``.  The ordering must be total up to identical rows (pass
+every column as a tie breaker), otherwise equal keys could be numbered
+differently between runs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingot.session import checkpoint_root
+from ingot.session import checkpoint_root, estimated_bytes
 
 _ROW_ID = "__ingot_row_id"
 _RANGE = "__ingot_range"
 _OFFSET = "__ingot_offset"
 _POSITION_BITS = 33
+RANGE_BYTES = 128 * 1024 * 1024
+# Estimates at or above this mean "unknown" (Spark's default for plans it cannot size).
+_UNKNOWN_SIZE = 1 << 62
 
 
-def with_sequence_key(
+def range_count(df: DataFrame) -> int:
+    """Ranges for ``df``: the shuffle partition count, or more for a large input."""
+    spark = df.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = estimated_bytes(df)
+    if size >= _UNKNOWN_SIZE:
+        return base
+    return max(base, math.ceil(size / RANGE_BYTES))
+
+
+def sequence_key(
     df: DataFrame, key: str, order: Sequence[Column], *, ranges: int | None = None
-) -> DataFrame:
-    """``df`` with a first column ``key`` numbering its rows 1..N in ``order``.
+) -> tuple[DataFrame, int]:
+    """``df`` with a first column ``key`` numbering its rows 1..N in ``order``, and N.
 
     ``order`` holds sort expressions such as ``F.col("x").asc_nulls_last()``.
-    ``ranges`` fixes the number of range partitions; by default the session's
-    shuffle partition count is used and adaptive execution may merge small ones.
+    ``ranges`` fixes the number of range partitions (see ``range_count``).
     """
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    checkpoint_root(spark)
     columns = df.columns
-    ranged = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
     tagged = (
-        ranged.sortWithinPartitions(*order)
+        df.repartitionByRange(ranges or range_count(df), *order)
+        .sortWithinPartitions(*order)
         .withColumn(_ROW_ID, F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
     range_of_row = F.shiftright(F.col(_ROW_ID), _POSITION_BITS)
-    position = F.col(_ROW_ID).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    earlier = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        tagged.groupBy(range_of_row.alias(_RANGE))
-        .count()
-        .select(_RANGE, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(_OFFSET))
+    counts = sorted(
+        (r[0], r[1]) for r in tagged.groupBy(range_of_row).agg(F.count(F.lit(1))).collect()
     )
-    # At most one offset row per range partition: a bounded broadcast.
-    numbered = tagged.withColumn(_RANGE, range_of_row).join(F.broadcast(offsets), _RANGE)
+    offsets, total = [], 0
+    for index, n in counts:
+        offsets.append((index, total))
+        total += n
+    offset_table = spark.createDataFrame(offsets, f"{_RANGE} bigint, {_OFFSET} bigint")
+    position = F.col(_ROW_ID).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    numbered = tagged.withColumn(_RANGE, range_of_row).join(F.broadcast(offset_table), _RANGE)
     key_value = (F.col(_OFFSET) + position + F.lit(1)).cast("bigint")
-    return numbered.select(key_value.alias(key), *[F.col(c) for c in columns])
+    return numbered.select(key_value.alias(key), *[F.col(c) for c in columns]), total
+
+
+def with_sequence_key(
+    df: DataFrame, key: str, order: Sequence[Column], *, ranges: int | None = None
+) -> DataFrame:
+    """``df`` with a first column ``key`` numbering its rows 1..N in ``order``."""
+    return sequence_key(df, key, order, ranges=ranges)[0]

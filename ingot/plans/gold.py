@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ingot.functions.cleanse import prefer_known
 from ingot.operators.history import current_rows
 from ingot.operators.joins import hot_keys, left_join
-from ingot.operators.keys import with_sequence_key
+from ingot.operators.keys import sequence_key
 from ingot.plans import silver as S
 from ingot.plans.silver import with_silver_sql
 
@@ -74,6 +74,13 @@ def build_dim_customers(
     The CRM gender wins unless it is N/A; then the ERP gender; then N/A.  Ties
     in the key order are broken by the remaining columns, NULLs last.
     """
+    return keyed_dim_customers(customers, demographics, locations)[0]
+
+
+def keyed_dim_customers(
+    customers: DataFrame, demographics: DataFrame, locations: DataFrame
+) -> tuple[DataFrame, int]:
+    """``build_dim_customers`` and its row count, known from the key assignment."""
     demo = demographics.select(F.col("cid").alias("_demo_cid"), "bdate", "gen")
     loc = locations.select(F.col("cid").alias("_loc_cid"), "cntry")
     enriched = left_join(customers, demo, "cst_key", "_demo_cid")
@@ -89,11 +96,16 @@ def build_dim_customers(
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
-    return with_sequence_key(named, "customer_key", _asc_last(DIM_CUSTOMER_COLUMNS))
+    return sequence_key(named, "customer_key", _asc_last(DIM_CUSTOMER_COLUMNS))
 
 
 def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Open product versions with category names, keyed 1..N by start date and product number."""
+    return keyed_dim_products(products, categories)[0]
+
+
+def keyed_dim_products(products: DataFrame, categories: DataFrame) -> tuple[DataFrame, int]:
+    """``build_dim_products`` and its row count, known from the key assignment."""
     cats = categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
     current = current_rows(products, "prd_end_dt")
     enriched = left_join(current, cats, "cat_id", "_cat_id")
@@ -112,23 +124,31 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     order = ["start_date", "product_number"] + [
         c for c in DIM_PRODUCT_COLUMNS if c not in ("start_date", "product_number")
     ]
-    return with_sequence_key(named, "product_key", _asc_last(order))
+    return sequence_key(named, "product_key", _asc_last(order))
 
 
 def build_fact_sales(
-    sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame
+    sales: DataFrame,
+    dim_products: DataFrame,
+    dim_customers: DataFrame,
+    *,
+    product_rows: int | None = None,
+    customer_rows: int | None = None,
 ) -> DataFrame:
     """Silver order lines with surrogate keys in place of natural keys.
 
-    The current product version is used whatever the order date.  Customer ids
-    that hold an outsized share of the lines are found from a sample and salted
-    when the customer dimension is too large to broadcast.
+    The current product version is used whatever the order date.  A dimension
+    is broadcast when its row count (passed in, or counted) is small; the
+    order lines are then never shuffled.  Otherwise customer ids that hold an
+    outsized share of the lines are found from a sample of the raw key column
+    and salted.
     """
     products = dim_products.select(F.col("product_number").alias("_pn"), "product_key")
     customers = dim_customers.select(F.col("customer_id").alias("_cid"), "customer_key")
-    with_product = left_join(sales, products, "sls_prd_key", "_pn")
+    with_product = left_join(sales, products, "sls_prd_key", "_pn", right_rows=product_rows)
     with_customer = left_join(
         with_product, customers, "sls_cust_id", "_cid",
+        right_rows=customer_rows,
         skewed_keys=lambda: hot_keys(sales, "sls_cust_id"),
     )
     return with_customer.select(
@@ -154,11 +174,14 @@ class Star:
 
 
 def build_star(silver: dict[str, DataFrame]) -> Star:
-    dim_c = build_dim_customers(
+    dim_c, customer_rows = keyed_dim_customers(
         silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]
     )
-    dim_p = build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    fact = build_fact_sales(silver["crm_sales_details"], dim_p, dim_c)
+    dim_p, product_rows = keyed_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    fact = build_fact_sales(
+        silver["crm_sales_details"], dim_p, dim_c,
+        product_rows=product_rows, customer_rows=customer_rows,
+    )
     return Star(dim_c, dim_p, fact)
 
 

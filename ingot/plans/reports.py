@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ingot.operators.joins import hot_keys, left_join
+from ingot.operators.joins import left_join
 from ingot.plans.gold import with_gold_sql
 from ingot.plans.snapshot import Snapshot, snapshot_of
 
@@ -65,12 +65,15 @@ def month_index(c: Column) -> Column:
 def _customer_join(
     left: DataFrame, right: DataFrame, key: str = "customer_key", *, matched_only: bool = False
 ) -> DataFrame:
-    """Join on the customer key, salting customers that hold a large share of ``left``.
+    """Join pre-aggregated rows to the customer dimension on the customer key.
 
-    A left join by default; ``matched_only`` keeps only rows that found a dimension row.
+    The left side is already collapsed per customer (or per customer and
+    order), so no key is hot the way raw lines can be; NULL keys are still
+    scattered and adaptive skew handling splits what remains.  A left join by
+    default; ``matched_only`` keeps only rows that found a dimension row.
     """
     renamed = right.withColumnRenamed(key, "_dim_key")
-    joined = left_join(left, renamed, key, "_dim_key", skewed_keys=lambda: hot_keys(left, key))
+    joined = left_join(left, renamed, key, "_dim_key")
     if matched_only:
         joined = joined.where(F.col("_dim_key").isNotNull())
     return joined.drop("_dim_key")

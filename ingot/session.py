@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a session running the warehouse should carry.  They are applied by
 # ``build_session`` and may be passed to any other session builder.
@@ -56,6 +56,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a DataFrame, without running it.
+
+    For scans, filters and projections this is bounded by the bytes of the
+    files read; for joins it is a deliberately high guess.  Used only to decide
+    whether a side is small enough to be worth counting exactly.
+    """
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/ingot-{purpose}-{uuid.uuid4().hex}"
