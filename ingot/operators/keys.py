@@ -10,7 +10,8 @@ within their range, and shifted by the row count of all earlier ranges:
 2. checkpoint, so the sampled range bounds, the counts and the rows all come
    from one evaluation, and a lost executor cannot renumber rows;
 3. count rows per range; the counts (one row per range, bounded by the number
-   of ranges, not by the data) become offsets that are broadcast back;
+   of ranges, not by the data) become offsets, shipped with the plan as one
+   literal array indexed by range;
 4. key = offset of the range + position within it + 1.
 
 The number of ranges follows the input's estimated size, so each range stays
@@ -30,8 +31,6 @@ from pyspark.sql import functions as F
 from ingot.session import checkpoint_root, estimated_bytes
 
 _ROW_ID = "__ingot_row_id"
-_RANGE = "__ingot_range"
-_OFFSET = "__ingot_offset"
 _POSITION_BITS = 33
 RANGE_BYTES = 128 * 1024 * 1024
 # Estimates at or above this mean "unknown" (Spark's default for plans it cannot size).
@@ -66,18 +65,23 @@ def sequence_key(
         .checkpoint(eager=True)
     )
     range_of_row = F.shiftright(F.col(_ROW_ID), _POSITION_BITS)
-    counts = sorted(
+    counts = dict(
         (r[0], r[1]) for r in tagged.groupBy(range_of_row).agg(F.count(F.lit(1))).collect()
     )
+    # Offsets of ranges 0..last, as one literal array: its length is the number
+    # of ranges, not of rows, and applying it needs no join.
     offsets, total = [], 0
-    for index, n in counts:
-        offsets.append((index, total))
-        total += n
-    offset_table = spark.createDataFrame(offsets, f"{_RANGE} bigint, {_OFFSET} bigint")
+    for index in range(max(counts, default=-1) + 1):
+        offsets.append(total)
+        total += counts.get(index, 0)
+    if offsets:
+        table = F.expr(f"CAST(array({', '.join(map(str, offsets))}) AS array<bigint>)")
+        offset = F.element_at(table, range_of_row.cast("int") + 1)
+    else:
+        offset = F.lit(0)
     position = F.col(_ROW_ID).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    numbered = tagged.withColumn(_RANGE, range_of_row).join(F.broadcast(offset_table), _RANGE)
-    key_value = (F.col(_OFFSET) + position + F.lit(1)).cast("bigint")
-    return numbered.select(key_value.alias(key), *[F.col(c) for c in columns]), total
+    key_value = (offset + position + F.lit(1)).cast("bigint")
+    return tagged.select(key_value.alias(key), *[F.col(c) for c in columns]), total
 
 
 def with_sequence_key(

@@ -218,14 +218,26 @@ def product_key_repeats(dim_products: DataFrame) -> DataFrame:
 def check_fact_orphans(spark: SparkSession, bronze_dir: str, snap: Snapshot | None = None) -> DataFrame:
     """Fact rows without a matching customer or product, with whatever did match."""
     snap = snapshot_of(spark, bronze_dir, snap)
-    return fact_orphans(snap.fact_sales, snap.dim_customers, snap.dim_products)
+    star = snap.star
+    return fact_orphans(
+        star.fact_sales, star.dim_customers, star.dim_products,
+        customer_rows=star.customer_rows, product_rows=star.product_rows,
+    )
 
 
-def fact_orphans(fact: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
+def fact_orphans(
+    fact: DataFrame,
+    dim_customers: DataFrame,
+    dim_products: DataFrame,
+    *,
+    customer_rows: int | None = None,
+    product_rows: int | None = None,
+) -> DataFrame:
+    """Fact rows whose customer or product key finds no dimension row, with both matches."""
     customers = dim_customers.withColumnRenamed("customer_key", "c_customer_key")
     products = dim_products.withColumnRenamed("product_key", "p_product_key")
-    joined = left_join(fact, customers, "customer_key", "c_customer_key")
-    joined = left_join(joined, products, "product_key", "p_product_key")
+    joined = left_join(fact, customers, "customer_key", "c_customer_key", right_rows=customer_rows)
+    joined = left_join(joined, products, "product_key", "p_product_key", right_rows=product_rows)
     return joined.where(F.col("c_customer_key").isNull() | F.col("p_product_key").isNull())
 
 

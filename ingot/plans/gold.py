@@ -171,6 +171,8 @@ class Star:
     dim_customers: DataFrame
     dim_products: DataFrame
     fact_sales: DataFrame
+    customer_rows: int | None = None
+    product_rows: int | None = None
 
 
 def build_star(silver: dict[str, DataFrame]) -> Star:
@@ -182,7 +184,7 @@ def build_star(silver: dict[str, DataFrame]) -> Star:
         silver["crm_sales_details"], dim_p, dim_c,
         product_rows=product_rows, customer_rows=customer_rows,
     )
-    return Star(dim_c, dim_p, fact)
+    return Star(dim_c, dim_p, fact, customer_rows, product_rows)
 
 
 def silver_tables(spark: SparkSession, bronze_dir: str, tables=None) -> dict[str, DataFrame]:

@@ -63,7 +63,12 @@ def month_index(c: Column) -> Column:
 
 
 def _customer_join(
-    left: DataFrame, right: DataFrame, key: str = "customer_key", *, matched_only: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    key: str = "customer_key",
+    *,
+    matched_only: bool = False,
+    right_rows: int | None = None,
 ) -> DataFrame:
     """Join pre-aggregated rows to the customer dimension on the customer key.
 
@@ -73,7 +78,7 @@ def _customer_join(
     default; ``matched_only`` keeps only rows that found a dimension row.
     """
     renamed = right.withColumnRenamed(key, "_dim_key")
-    joined = left_join(left, renamed, key, "_dim_key")
+    joined = left_join(left, renamed, key, "_dim_key", right_rows=right_rows)
     if matched_only:
         joined = joined.where(F.col("_dim_key").isNotNull())
     return joined.drop("_dim_key")
@@ -94,7 +99,9 @@ def customer_behavior(spark: SparkSession, bronze_dir: str, snap: Snapshot | Non
         )
     )
     names = snap.dim_customers.select("customer_key", "customer_number")
-    joined = _customer_join(per_customer, names, matched_only=True)
+    joined = _customer_join(
+        per_customer, names, matched_only=True, right_rows=snap.star.customer_rows
+    )
     return joined.select(
         "customer_key", "customer_number", "orders", "revenue", "quantity",
         "first_order_date", "last_order_date",
@@ -116,7 +123,7 @@ def product_performance(spark: SparkSession, bronze_dir: str, snap: Snapshot | N
     products = snap.dim_products.select(
         F.col("product_key").alias("_pk"), "product_number", "category"
     )
-    joined = left_join(per_product, products, "product_key", "_pk")
+    joined = left_join(per_product, products, "product_key", "_pk", right_rows=snap.star.product_rows)
     by_category = Window.partitionBy("category").orderBy(F.col("revenue").desc_nulls_last())
     return joined.select(
         "product_key", "product_number", "category", "revenue", "quantity", "customers",
@@ -157,7 +164,7 @@ def sales_by_country_year(spark: SparkSession, bronze_dir: str, snap: Snapshot |
         .agg(F.sum("sales_amount").alias("_revenue"), F.count(F.lit(1)).alias("_lines"))
     )
     countries = snap.dim_customers.select("customer_key", "country")
-    joined = _customer_join(partial, countries)
+    joined = _customer_join(partial, countries, right_rows=snap.star.customer_rows)
     return joined.groupBy("country", "year").agg(
         F.sum("_revenue").cast("bigint").alias("revenue"),
         F.count_distinct("order_number").alias("orders"),
@@ -171,7 +178,7 @@ def revenue_rollup(spark: SparkSession, bronze_dir: str, snap: Snapshot | None =
     categories = snap.dim_products.select(F.col("product_key").alias("_pk"), "category", "subcategory")
     lines = left_join(
         snap.fact_sales.select("product_key", "order_date", "sales_amount"),
-        categories, "product_key", "_pk",
+        categories, "product_key", "_pk", right_rows=snap.star.product_rows,
     ).select("category", "subcategory", F.year("order_date").alias("year"), "sales_amount")
     rolled = lines.rollup("category", "subcategory", "year").agg(
         (F.grouping("category") + F.grouping("subcategory") + F.grouping("year"))
@@ -242,7 +249,9 @@ def age_band_revenue(spark: SparkSession, bronze_dir: str, snap: Snapshot | None
         .agg(F.sum("sales_amount").alias("_revenue"))
     )
     people = snap.dim_customers.select("customer_key", "gender", "birthdate")
-    joined = _customer_join(per_customer, people, matched_only=True)
+    joined = _customer_join(
+        per_customer, people, matched_only=True, right_rows=snap.star.customer_rows
+    )
     banded = joined.select(
         "customer_key", "_revenue", "gender",
         age_band(completed_years(F.col("birthdate"), snap.as_of)).alias("age_band"),
@@ -314,7 +323,7 @@ def approx_sales_percentiles(
     categories = snap.dim_products.select(F.col("product_key").alias("_pk"), "category")
     lines = left_join(
         snap.fact_sales.where(F.col("sales_amount").isNotNull()).select("product_key", "sales_amount"),
-        categories, "product_key", "_pk",
+        categories, "product_key", "_pk", right_rows=snap.star.product_rows,
     )
     q = F.percentile_approx("sales_amount", [0.5, 0.9, 0.99], accuracy)
     per_category = lines.groupBy("category").agg(F.count(F.lit(1)).alias("lines"), q.alias("_q"))

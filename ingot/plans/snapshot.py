@@ -77,7 +77,13 @@ class Snapshot:
         for table in FEEDS:
             self._silver[table] = self.silver(table).checkpoint(eager=True)
         star = self.star
-        self.star = G.Star(star.dim_customers, star.dim_products, star.fact_sales.checkpoint(eager=True))
+        self.star = G.Star(
+            star.dim_customers,
+            star.dim_products,
+            star.fact_sales.checkpoint(eager=True),
+            star.customer_rows,
+            star.product_rows,
+        )
         return self
 
 
