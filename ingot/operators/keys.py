@@ -28,21 +28,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingot.session import checkpoint_root, estimated_bytes
+from ingot.session import checkpoint_root, input_bytes
 
 _ROW_ID = "__ingot_row_id"
 _POSITION_BITS = 33
 RANGE_BYTES = 128 * 1024 * 1024
-# Estimates at or above this mean "unknown" (Spark's default for plans it cannot size).
-_UNKNOWN_SIZE = 1 << 62
 
 
 def range_count(df: DataFrame) -> int:
-    """Ranges for ``df``: the shuffle partition count, or more for a large input."""
+    """Ranges for ``df``: the shuffle partition count, or more when its inputs are large."""
     spark = df.sparkSession
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    size = estimated_bytes(df)
-    if size >= _UNKNOWN_SIZE:
+    size = input_bytes(df)
+    if size is None:
         return base
     return max(base, math.ceil(size / RANGE_BYTES))
 

@@ -287,8 +287,10 @@ def fact_join_fanout(spark: SparkSession, bronze_dir: str, snap: Snapshot | None
     c_counts = snap.dim_customers.groupBy(F.col("customer_id").alias("_cid")).agg(
         F.count(F.lit(1)).alias("_c")
     )
-    matched = left_join(sales, p_counts, "sls_prd_key", "_pn")
-    matched = left_join(matched, c_counts, "sls_cust_id", "_cid")
+    # Each count table has at most as many rows as its dimension.
+    star = snap.star
+    matched = left_join(sales, p_counts, "sls_prd_key", "_pn", right_rows=star.product_rows)
+    matched = left_join(matched, c_counts, "sls_cust_id", "_cid", right_rows=star.customer_rows)
     p = F.coalesce(F.col("_p"), F.lit(0))
     c = F.coalesce(F.col("_c"), F.lit(0))
     rows = F.greatest(p, F.lit(1)) * F.greatest(c, F.lit(1))

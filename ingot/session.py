@@ -66,6 +66,26 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+UNKNOWN_SIZE = 1 << 62
+
+
+def input_bytes(df: DataFrame) -> int | None:
+    """Bytes of the inputs a DataFrame reads: the sum of its plan's leaf size estimates.
+
+    Unlike ``estimated_bytes`` this does not multiply through joins, so it is
+    a fair measure of how much data a job moves.  None when an input's size
+    is unknown.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    total = 0
+    for i in range(leaves.size()):
+        size = int(str(leaves.apply(i).stats().sizeInBytes()))
+        if size >= UNKNOWN_SIZE:
+            return None
+        total += size
+    return total
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/ingot-{purpose}-{uuid.uuid4().hex}"
