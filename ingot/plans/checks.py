@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingot.functions.cleanse import has_stray_spaces
-from ingot.operators.joins import left_join
+from ingot.operators.joins import BROADCAST_ROW_LIMIT, bounded_count, left_join
 from ingot.operators.quality import distinct_values, outside_range, repeated_keys, rows_where
 from ingot.plans.gold import with_gold_sql
 from ingot.plans.silver import with_silver_sql
@@ -265,8 +265,10 @@ def check_product_category_orphans(
     snap = snapshot_of(spark, bronze_dir, snap)
     ids = snap.silver("erp_px_cat_g1v2").select(F.col("id").alias("_id")).distinct()
     dim = snap.dim_products
-    # The lookup's distinct ids are few; an anti-join keeps NULL category ids.
-    orphans = dim.join(F.broadcast(ids), dim["category_id"] == ids["_id"], "left_anti")
+    if bounded_count(ids, BROADCAST_ROW_LIMIT) is not None:
+        ids = F.broadcast(ids)
+    # An anti-join keeps rows whose id matches nothing, NULL ids included.
+    orphans = dim.join(ids, dim["category_id"] == ids["_id"], "left_anti")
     return orphans.groupBy("category_id").agg(F.count(F.lit(1)).alias("products"))
 
 

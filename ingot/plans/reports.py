@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ingot.operators.joins import left_join
+from ingot.operators.joins import BROADCAST_ROW_LIMIT, bounded_count, left_join
 from ingot.plans.gold import with_gold_sql
 from ingot.plans.snapshot import Snapshot, snapshot_of
 
@@ -208,8 +208,10 @@ def customer_cohort_retention(
     sizes = counted.where(F.col("months_since") == 0).select(
         "cohort_month", F.col("active_customers").alias("cohort_size")
     )
-    # One size per cohort month: a few hundred rows at most.
-    return counted.join(F.broadcast(sizes), "cohort_month").select(
+    # One size per cohort month.
+    if bounded_count(sizes, BROADCAST_ROW_LIMIT) is not None:
+        sizes = F.broadcast(sizes)
+    return counted.join(sizes, "cohort_month").select(
         "cohort_month", "months_since", "active_customers", "cohort_size"
     )
 
@@ -309,7 +311,7 @@ def approx_distinct_customers(
         .groupBy("month")
         .agg(F.count_distinct("customer_key").alias("_exact"))
     )
-    # Both sides hold one row per month.
+    # One row per month on each side; the recounted months are a checked short list.
     return estimate.join(F.broadcast(exact), "month", "left").select(
         "month", F.coalesce(F.col("_exact"), F.col("_estimate")).cast("bigint").alias("customers")
     )
