@@ -148,9 +148,14 @@ def load_bronze(spark: SparkSession, landing_dir: str, warehouse_dir: str | None
     (status 'loaded'); otherwise nothing is published, feeds with bad lines are
     'failed' and the others 'rolled_back'.  One row per feed present.
     """
+    return load_bronze_lines(spark, read_feed_lines(spark, landing_dir), warehouse_dir)
+
+
+def load_bronze_lines(spark: SparkSession, landed: DataFrame, warehouse_dir: str | None = None) -> DataFrame:
+    """``load_bronze`` over a DataFrame of landed lines (see ``ingot.sources.csv_files``)."""
     wh = Warehouse(spark, warehouse_dir)
     run = wh.new_run()
-    lines = latest_deliveries(read_feed_lines(spark, landing_dir))
+    lines = latest_deliveries(landed)
     width = max(len(BRONZE[f].fields) for f in FEEDS)
     parsed = [
         parse(lines, feed).select(
