@@ -13,6 +13,7 @@ one snapshot to run several queries over the same silver and gold rows.  Each
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,86 @@ OLDEST_BIRTHDATE = dt.date(1924, 1, 1)
 RAW_DATE_LOW, RAW_DATE_HIGH = 19000101, 20500101
 
 
+def _table(snap: Snapshot, layer: str, table: str) -> DataFrame:
+    return snap.bronze(table) if layer == "bronze" else snap.silver(table)
+
+
+def _padded(*columns: str):
+    return reduce(lambda a, b: a | b, [has_stray_spaces(c) for c in columns])
+
+
+def _bad_raw_date(column: str):
+    c = F.col(column)
+    return (
+        (c <= 0)
+        | outside_range(c, RAW_DATE_LOW, RAW_DATE_HIGH)
+        | (F.length(c.cast("string")) != 8)
+    )
+
+
+# Checks that flag single rows: name -> (layer, table, predicate of the snapshot,
+# output columns, or a function building them).  Each is one filter; a summary
+# counts all of a table's row checks in one pass with count_if.
+ROW_CHECKS = {
+    "check_firstname_spaces": ("silver", "crm_cust_info", lambda snap: _padded("cst_firstname"), ["cst_firstname"]),
+    "check_lastname_spaces": ("silver", "crm_cust_info", lambda snap: _padded("cst_lastname"), ["cst_lastname"]),
+    "check_product_name_spaces": ("silver", "crm_prd_info", lambda snap: _padded("prd_nm"), ["prd_nm"]),
+    "check_product_cost": (
+        "silver", "crm_prd_info",
+        lambda snap: (F.col("prd_cost") < 0) | F.col("prd_cost").isNull(), ["prd_cost"],
+    ),
+    "check_product_dates": (
+        "silver", "crm_prd_info", lambda snap: F.col("prd_end_dt") < F.col("prd_start_dt"), None,
+    ),
+    "check_order_number_spaces": (
+        "bronze", "crm_sales_details", lambda snap: _padded("sls_ord_num"), ["sls_ord_num"],
+    ),
+    "check_order_date": (
+        "bronze", "crm_sales_details", lambda snap: _bad_raw_date("sls_order_dt"),
+        lambda: [F.nullif(F.col("sls_order_dt"), F.lit(0)).alias("sls_order_dt")],
+    ),
+    "check_due_date": (
+        "bronze", "crm_sales_details", lambda snap: _bad_raw_date("sls_due_dt"),
+        lambda: [F.nullif(F.col("sls_due_dt"), F.lit(0)).alias("sls_due_dt")],
+    ),
+    "check_sales_date_order": (
+        "bronze", "crm_sales_details",
+        lambda snap: (F.col("sls_order_dt") > F.col("sls_ship_dt")) | (F.col("sls_ship_dt") > F.col("sls_due_dt")),
+        ["sls_order_dt"],
+    ),
+    "check_birthdate_range": (
+        "bronze", "erp_cust_az12",
+        lambda snap: outside_range(F.col("bdate"), OLDEST_BIRTHDATE, snap.as_of), ["bdate"],
+    ),
+    "check_category_spaces": (
+        "silver", "erp_px_cat_g1v2", lambda snap: _padded("cat", "subcat", "maintenance"), None,
+    ),
+}
+
+
+def row_check(name: str, spark: SparkSession, bronze_dir: str, snap: Snapshot | None = None) -> DataFrame:
+    """Rows flagged by the row check ``name``, projected to its output columns."""
+    snap = snapshot_of(spark, bronze_dir, snap)
+    layer, table, predicate, columns = ROW_CHECKS[name]
+    if callable(columns):
+        columns = columns()
+    return rows_where(_table(snap, layer, table), predicate(snap), columns)
+
+
+def row_check_counts(snap: Snapshot) -> dict[str, int]:
+    """Offending row counts of every row check, one scan per table."""
+    by_table: dict[tuple[str, str], list[str]] = {}
+    for name, (layer, table, _, _) in ROW_CHECKS.items():
+        by_table.setdefault((layer, table), []).append(name)
+    counts = {}
+    for (layer, table), names in by_table.items():
+        row = _table(snap, layer, table).agg(
+            *[F.count_if(ROW_CHECKS[n][2](snap)).alias(n) for n in names]
+        ).first()
+        counts.update({n: row[n] for n in names})
+    return counts
+
+
 # --- silver customers -------------------------------------------------------
 
 
@@ -41,14 +122,12 @@ def check_customer_id(spark: SparkSession, bronze_dir: str, snap: Snapshot | Non
 
 def check_firstname_spaces(spark: SparkSession, bronze_dir: str, snap: Snapshot | None = None) -> DataFrame:
     """First names that trimming spaces would change."""
-    s = snapshot_of(spark, bronze_dir, snap).silver("crm_cust_info")
-    return rows_where(s, has_stray_spaces("cst_firstname"), ["cst_firstname"])
+    return row_check("check_firstname_spaces", spark, bronze_dir, snap)
 
 
 def check_lastname_spaces(spark: SparkSession, bronze_dir: str, snap: Snapshot | None = None) -> DataFrame:
     """Last names that trimming spaces would change."""
-    s = snapshot_of(spark, bronze_dir, snap).silver("crm_cust_info")
-    return rows_where(s, has_stray_spaces("cst_lastname"), ["cst_lastname"])
+    return row_check("check_lastname_spaces", spark, bronze_dir, snap)
 
 
 def profile_crm_gender(spark: SparkSession, bronze_dir: str, snap: Snapshot | None = None) -> DataFrame:
@@ -74,14 +153,12 @@ def check_product_id(spark: SparkSession, bronze_dir: str, snap: Snapshot | None
 
 def check_product_name_spaces(spark: SparkSession, bronze_dir: str, snap: Snapshot | None = None) -> DataFrame:
     """Product names that trimming spaces would change."""
-    s = snapshot_of(spark, bronze_dir, snap).silver("crm_prd_info")
-    return rows_where(s, has_stray_spaces("prd_nm"), ["prd_nm"])
+    return row_check("check_product_name_spaces", spark, bronze_dir, snap)
 
 
 def check_product_cost(spark: SparkSession, bronze_dir: str, snap: Snapshot | None = None) -> DataFrame:
     """Negative or missing product costs (0 passes)."""
-    s = snapshot_of(spark, bronze_dir, snap).silver("crm_prd_info")
-    return rows_where(s, (F.col("prd_cost") < 0) | F.col("prd_cost").isNull(), ["prd_cost"])
+    return row_check("check_product_cost", spark, bronze_dir, snap)
 
 
 def profile_product_line(spark: SparkSession, bronze_dir: str, snap: Snapshot | None = None) -> DataFrame:
@@ -91,8 +168,7 @@ def profile_product_line(spark: SparkSession, bronze_dir: str, snap: Snapshot |
 
 def check_product_dates(spark: SparkSession, bronze_dir: str, snap: Snapshot | None = None) -> DataFrame:
     """Product versions whose derived end falls before their start (versions sharing a start)."""
-    s = snapshot_of(spark, bronze_dir, snap).silver("crm_prd_info")
-    return rows_where(s, F.col("prd_end_dt") < F.col("prd_start_dt"))
+    return row_check("check_product_dates", spark, bronze_dir, snap)
 
 
 # --- bronze and silver sales -------------------------------------------------
@@ -106,38 +182,22 @@ def check_order_number(spark: SparkSession, bronze_dir: str, snap: Snapshot | No
 
 def check_order_number_spaces(spark: SparkSession, bronze_dir: str, snap: Snapshot | None = None) -> DataFrame:
     """Raw order numbers with leading or trailing spaces."""
-    b = snapshot_of(spark, bronze_dir, snap).bronze("crm_sales_details")
-    return rows_where(b, has_stray_spaces("sls_ord_num"), ["sls_ord_num"])
-
-
-def _bad_raw_date(column: str):
-    c = F.col(column)
-    return (
-        (c <= 0)
-        | outside_range(c, RAW_DATE_LOW, RAW_DATE_HIGH)
-        | (F.length(c.cast("string")) != 8)
-    )
+    return row_check("check_order_number_spaces", spark, bronze_dir, snap)
 
 
 def check_order_date(spark: SparkSession, bronze_dir: str, snap: Snapshot | None = None) -> DataFrame:
     """Raw order dates that are not positive, out of range or not eight characters (0 shown as NULL)."""
-    b = snapshot_of(spark, bronze_dir, snap).bronze("crm_sales_details")
-    c = "sls_order_dt"
-    return rows_where(b, _bad_raw_date(c), [F.nullif(F.col(c), F.lit(0)).alias(c)])
+    return row_check("check_order_date", spark, bronze_dir, snap)
 
 
 def check_due_date(spark: SparkSession, bronze_dir: str, snap: Snapshot | None = None) -> DataFrame:
     """Raw due dates that are not positive, out of range or not eight characters (0 shown as NULL)."""
-    b = snapshot_of(spark, bronze_dir, snap).bronze("crm_sales_details")
-    c = "sls_due_dt"
-    return rows_where(b, _bad_raw_date(c), [F.nullif(F.col(c), F.lit(0)).alias(c)])
+    return row_check("check_due_date", spark, bronze_dir, snap)
 
 
 def check_sales_date_order(spark: SparkSession, bronze_dir: str, snap: Snapshot | None = None) -> DataFrame:
     """Raw lines ordered after shipping or shipped after their due date (raw integers)."""
-    b = snapshot_of(spark, bronze_dir, snap).bronze("crm_sales_details")
-    order, ship, due = F.col("sls_order_dt"), F.col("sls_ship_dt"), F.col("sls_due_dt")
-    return rows_where(b, (order > ship) | (ship > due), ["sls_order_dt"])
+    return row_check("check_sales_date_order", spark, bronze_dir, snap)
 
 
 def check_sales_consistency(spark: SparkSession, bronze_dir: str, snap: Snapshot | None = None) -> DataFrame:
@@ -161,9 +221,7 @@ def check_sales_consistency(spark: SparkSession, bronze_dir: str, snap: Snapshot
 
 def check_birthdate_range(spark: SparkSession, bronze_dir: str, snap: Snapshot | None = None) -> DataFrame:
     """Raw birth dates before 1924 or after the as-of date."""
-    snap = snapshot_of(spark, bronze_dir, snap)
-    b = snap.bronze("erp_cust_az12")
-    return rows_where(b, outside_range(F.col("bdate"), OLDEST_BIRTHDATE, snap.as_of), ["bdate"])
+    return row_check("check_birthdate_range", spark, bronze_dir, snap)
 
 
 def profile_erp_gender(spark: SparkSession, bronze_dir: str, snap: Snapshot | None = None) -> DataFrame:
@@ -180,11 +238,7 @@ def profile_country(spark: SparkSession, bronze_dir: str, snap: Snapshot | None
 
 def check_category_spaces(spark: SparkSession, bronze_dir: str, snap: Snapshot | None = None) -> DataFrame:
     """Category rows with a padded category, subcategory or maintenance flag."""
-    s = snapshot_of(spark, bronze_dir, snap).silver("erp_px_cat_g1v2")
-    padded = (
-        has_stray_spaces("cat") | has_stray_spaces("subcat") | has_stray_spaces("maintenance")
-    )
-    return rows_where(s, padded)
+    return row_check("check_category_spaces", spark, bronze_dir, snap)
 
 
 def profile_maintenance(spark: SparkSession, bronze_dir: str, snap: Snapshot | None = None) -> DataFrame:

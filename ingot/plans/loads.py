@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ingot.plans import gold as G
 from ingot.plans import silver as S
-from ingot.plans.checks import QUALITY_QUERIES
+from ingot.plans.checks import QUALITY_QUERIES, row_check_counts
 from ingot.plans.snapshot import Snapshot
 from ingot.operators.joins import bounded_count
 from ingot.sources.feed_lines import latest_deliveries, parse, typed_rows, width_ok
@@ -318,15 +318,20 @@ def run_quality_checks(
     """
     if snap is None:
         snap = Snapshot(spark, bronze_dir).materialize()
+    # Without an output folder, all row checks of a table are counted in one scan.
+    shared = {} if out_dir else row_check_counts(snap)
     rows = []
     for name, (kind, query) in QUALITY_QUERIES.items():
-        df = query(spark, bronze_dir, snap)
-        if out_dir:
+        if name in shared:
+            n = shared[name]
+        elif out_dir:
             obs = Observation()
-            df.observe(obs, _count()).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+            query(spark, bronze_dir, snap).observe(obs, _count()).write.mode("overwrite").parquet(
+                f"{out_dir}/{name}"
+            )
             n = obs.get["rows"]
         else:
-            n = df.count()
+            n = query(spark, bronze_dir, snap).count()
         rows.append((name, kind, n, (n == 0) if kind == "check" else None))
     summary = spark.createDataFrame(
         rows, "query_name string, kind string, rows bigint, passed boolean"
