@@ -106,6 +106,11 @@ def product_number(product_key: str | Column) -> Column:
     return F.substr(col(product_key), F.lit(7))
 
 
+def default_cost(c: str | Column) -> Column:
+    """A missing cost counts as 0; negative costs are kept for the checks to report."""
+    return F.coalesce(col(c), F.lit(0))
+
+
 def strip_prefix(c: str | Column, prefix: str) -> Column:
     """Remove one leading ``prefix`` (case-sensitive)."""
     value = col(c)

@@ -69,7 +69,7 @@ def cleanse_products(bronze: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataF
         C.category_id("prd_key").alias("cat_id"),
         C.product_number("prd_key").alias("prd_key"),
         "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
+        C.default_cost("prd_cost").alias("prd_cost"),
         C.product_line("prd_line").alias("prd_line"),
         "prd_start_dt",
         end.alias("prd_end_dt"),

@@ -87,5 +87,19 @@ class Snapshot:
         return self
 
 
+def published_snapshot(spark: SparkSession, bronze_dir: str, warehouse_dir: str) -> Snapshot:
+    """A snapshot over the silver and gold tables last published in a warehouse folder.
+
+    Reports and checks then read stored tables instead of rebuilding the star
+    schema; bronze tables are still read from ``bronze_dir``.
+    """
+    from ingot.sources.publish import Warehouse
+
+    wh = Warehouse(spark, warehouse_dir)
+    silver = {t: wh.read("silver", t) for t in FEEDS}
+    star = G.Star(*[wh.read("gold", name) for name in ("dim_customers", "dim_products", "fact_sales")])
+    return Snapshot(spark, bronze_dir, silver=silver, star=star)
+
+
 def snapshot_of(spark: SparkSession, bronze_dir: str, snap: Snapshot | None = None) -> Snapshot:
     return snap if snap is not None else Snapshot(spark, bronze_dir)

@@ -207,3 +207,14 @@ def test_load_audit(spark, sf001, scratch):
     for feed in FEEDS:
         assert silver[feed].rows_written == _sql_count(sf001, S.SILVER_SQL[feed])
     assert all(r.seconds >= 0 for r in rows)
+
+
+def test_reports_read_a_published_warehouse(spark, sf001, scratch):
+    from ingot.plans import reports as R
+    from ingot.plans.snapshot import published_snapshot
+    from tests.sql_compare import assert_same
+
+    L.refresh_warehouse(spark, sf001, f"{scratch}/wh")
+    snap = published_snapshot(spark, sf001, f"{scratch}/wh")
+    assert_same(R.customer_behavior(spark, sf001, snap), sf001, R.CUSTOMER_BEHAVIOR_SQL)
+    assert_same(Q.check_fact_orphans(spark, sf001, snap), sf001, Q.CHECK_FACT_ORPHANS_SQL)
