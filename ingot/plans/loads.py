@@ -180,6 +180,10 @@ def load_bronze_lines(spark: SparkSession, landed: DataFrame, warehouse_dir: str
         .collect()
     }
     failed = any(r["bad_lines"] > 0 for r in stats.values())
+    bad = staged.where(F.col("_reason").isNotNull()).select(
+        "feed", "file_name", "line_no", F.col("_reason").alias("reason")
+    )
+    wh.write(run, "quarantine", "bad_lines", bad)
     audit = []
     if not failed:
         for feed in FEEDS:
@@ -201,6 +205,8 @@ def load_bronze_lines(spark: SparkSession, landed: DataFrame, warehouse_dir: str
             error = f"{r['bad_lines']} bad lines" if r["bad_lines"] else None
             audit.append((run, "bronze", feed, r["data_lines"], 0, 0.0, status, error, None))
     write_audit(wh, run, audit)
+    # The staged parse was made by this run; the quarantine keeps what matters of it.
+    wh.remove_own(staged_path)
     schema = "feed string, files bigint, data_lines bigint, bad_lines bigint, status string"
     return spark.createDataFrame(result, schema)
 
