@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ingot.functions.cleanse import prefer_known
 from ingot.operators.history import current_rows
-from ingot.operators.joins import hot_keys, left_join
+from ingot.operators.joins import BROADCAST_ROW_LIMIT, hot_keys, left_join
 from ingot.operators.keys import sequence_key
 from ingot.plans import silver as S
 from ingot.plans.silver import with_silver_sql
@@ -134,6 +134,8 @@ def build_fact_sales(
     *,
     product_rows: int | None = None,
     customer_rows: int | None = None,
+    broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    skewed_customers: list | None = None,
 ) -> DataFrame:
     """Silver order lines with surrogate keys in place of natural keys.
 
@@ -141,15 +143,23 @@ def build_fact_sales(
     is broadcast when its row count (passed in, or counted) is small; the
     order lines are then never shuffled.  Otherwise customer ids that hold an
     outsized share of the lines are found from a sample of the raw key column
-    and salted.
+    and salted (or given as ``skewed_customers``).  ``broadcast_limit`` is the
+    largest dimension, in rows, that is broadcast.
     """
     products = dim_products.select(F.col("product_number").alias("_pn"), "product_key")
     customers = dim_customers.select(F.col("customer_id").alias("_cid"), "customer_key")
-    with_product = left_join(sales, products, "sls_prd_key", "_pn", right_rows=product_rows)
+    with_product = left_join(
+        sales, products, "sls_prd_key", "_pn",
+        right_rows=product_rows, broadcast_limit=broadcast_limit,
+    )
+    def sampled_hot_customers():
+        return hot_keys(sales, "sls_cust_id")
+
+    # Sampled only if the join actually shuffles.
+    skewed = sampled_hot_customers if skewed_customers is None else skewed_customers
     with_customer = left_join(
         with_product, customers, "sls_cust_id", "_cid",
-        right_rows=customer_rows,
-        skewed_keys=lambda: hot_keys(sales, "sls_cust_id"),
+        right_rows=customer_rows, broadcast_limit=broadcast_limit, skewed_keys=skewed,
     )
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),

@@ -104,3 +104,20 @@ def test_no_python_in_the_star_schema(spark, sf001):
 def test_scans_are_pruned(spark, sf001):
     plan = _plan(S.silver_sales(spark, sf001).select("sls_ord_num"))
     assert "ReadSchema: struct<sls_ord_num:string>" in plan
+
+
+def test_fact_through_the_shuffle_path_matches_sql(spark, sf001):
+    from ingot.plans.snapshot import Snapshot
+    from tests.sql_compare import assert_same
+
+    snap = Snapshot(spark, sf001)
+    star = snap.star
+    # Nothing is broadcast, NULL customer ids are scattered and the reseller account is salted.
+    fact = G.build_fact_sales(
+        snap.silver("crm_sales_details"), star.dim_products, star.dim_customers,
+        broadcast_limit=0, skewed_customers=[1000000],
+    )
+    fact.write.format("noop").mode("overwrite").save()
+    plan = _plan(fact)
+    assert "SortMergeJoin" in plan and "__ingot_salt" in plan
+    assert_same(fact, sf001, G.FACT_SALES_SQL)
