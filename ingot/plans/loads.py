@@ -22,13 +22,26 @@ from ingot.plans import silver as S
 from ingot.plans.checks import QUALITY_QUERIES, row_check_counts
 from ingot.plans.snapshot import Snapshot
 from ingot.operators.joins import bounded_count
-from ingot.sources.feed_lines import latest_deliveries, parse, typed_rows, width_ok
+from ingot.sources.feed_lines import judge_fields, latest_deliveries, parse, split_lines, typed_rows, width_ok
 from ingot.sources.publish import Warehouse, timed
 from ingot.sources.schemas import BRONZE, FEEDS, SILVER, text_columns, text_width
 from ingot.sources.tables import read_bronze, read_feed_lines, read_table
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Landed lines after splitting, as stored by feed for a strict load.
+_SPLIT_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("landed_at", T.TimestampNTZType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("_well_formed", T.BooleanType()),
+        T.StructField("_fields", T.ArrayType(T.StringType())),
+        T.StructField("feed", T.StringType()),
+    ]
+)
+
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("run", T.StringType()),
@@ -156,9 +169,14 @@ def load_bronze_lines(spark: SparkSession, landed: DataFrame, warehouse_dir: str
     wh = Warehouse(spark, warehouse_dir)
     run = wh.new_run()
     lines = latest_deliveries(landed)
+    # Split every landed line once, stored by feed; each feed is then typed
+    # from its own partition instead of rescanning all landed lines.
+    split_path = wh.table_path(run, "staging", "split_lines")
+    split_lines(lines).write.mode("overwrite").partitionBy("feed").parquet(split_path)
+    split = spark.read.schema(_SPLIT_SCHEMA).parquet(split_path)
     width = max(len(BRONZE[f].fields) for f in FEEDS)
     parsed = [
-        parse(lines, feed).select(
+        judge_fields(split, feed, ["feed", "file_name", "line_no"]).select(
             "feed", "file_name", "line_no", "_reason",
             *[F.col(f"_v{i}") if i < len(BRONZE[feed].fields) else F.lit(None).cast("string").alias(f"_v{i}")
               for i in range(width)],
@@ -166,6 +184,7 @@ def load_bronze_lines(spark: SparkSession, landed: DataFrame, warehouse_dir: str
         for feed in FEEDS
     ]
     staged_path = wh.write(run, "staging", "parsed_lines", reduce(DataFrame.unionByName, parsed))
+    wh.remove_own(split_path)
     staged = spark.read.parquet(staged_path)
     files = lines.groupBy("feed").agg(F.count_distinct("file_name").alias("files"))
     counts = staged.groupBy("feed").agg(

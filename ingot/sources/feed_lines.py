@@ -112,22 +112,26 @@ def width_ok(value: Column, width: int) -> Column:
     return (F.length(value) <= width) | ~excess.rlike("[^ ]")
 
 
-def parse(lines: DataFrame, feed: str) -> DataFrame:
-    """Data lines of ``feed`` with a ``_reason`` (NULL when loadable) and ``_v<i>`` field values.
-
-    Header lines (line 1) are dropped.  Input columns are kept.
-    """
-    schema = BRONZE[feed]
-    data = lines.where((F.col("feed") == feed) & (F.col("line_no") > 1))
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Data lines of any feed with ``_well_formed`` and the raw ``_fields`` (header lines dropped)."""
+    data = lines.where(F.col("line_no") > 1)
     text = strip_cr(F.col("line"))
     # Exploding a one-element array makes the split fields a generator output:
     # a later filter on the reason then reads them instead of being pushed
     # below the split and re-running the regular expression once per field.
-    parsed = data.select(
+    return data.select(
         *lines.columns,
         text.rlike(LINE_PATTERN).alias("_well_formed"),
         F.explode(F.array(split_fields(text))).alias("_fields"),
     )
+
+
+def judge_fields(split: DataFrame, feed: str, columns: list[str]) -> DataFrame:
+    """Split lines of ``feed`` with a ``_reason`` (NULL when loadable) and ``_v<i>`` values.
+
+    ``columns`` are the landed-line columns to keep.
+    """
+    schema = BRONZE[feed]
     values = [field_value(F.get(F.col("_fields"), i)) for i in range(len(schema.fields))]
     ints, dates, widths = [], [], []
     for v, f in zip(values, schema.fields):
@@ -144,13 +148,22 @@ def parse(lines: DataFrame, feed: str) -> DataFrame:
         .when(~_all(dates), F.lit("date"))
         .when(~_all(widths), F.lit("width"))
     )
-    return parsed.select(
-        *lines.columns,
+    return split.where(F.col("feed") == feed).select(
+        *columns,
         reason.alias("_reason"),
         *[v.alias(f"_v{i}") for i, v in enumerate(values)],
     )
 
 
+def parse(lines: DataFrame, feed: str) -> DataFrame:
+    """Data lines of ``feed`` with a ``_reason`` (NULL when loadable) and ``_v<i>`` field values.
+
+    Header lines (line 1) are dropped.  Input columns are kept.
+    """
+    split = split_lines(lines.where(F.col("feed") == feed))
+    return judge_fields(split, feed, lines.columns)
+
+
 def typed_rows(parsed: DataFrame, feed: str, *, keep: list[str] | tuple = ()) -> DataFrame:
     """Good lines of ``parse`` output as bronze rows of ``feed``, plus ``file_name``, ``line_no`` and ``keep``."""
     schema = BRONZE[feed]
