@@ -26,7 +26,11 @@ def parsed_feed(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
-    """Every bad data line of every feed in ``lines``, with its reason."""
+    """Every bad data line of every feed in ``lines``, with its reason.
+
+    Each feed is judged in its own branch, which keeps every branch's
+    generated code small enough to compile.
+    """
     return reduce(DataFrame.unionByName, [bad_lines(parse(lines, feed)) for feed in FEEDS])
 
 

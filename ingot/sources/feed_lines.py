@@ -126,15 +126,15 @@ def split_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_fields(split: DataFrame, feed: str, columns: list[str]) -> DataFrame:
-    """Split lines of ``feed`` with a ``_reason`` (NULL when loadable) and ``_v<i>`` values.
+def _values(feed: str) -> list[Column]:
+    return [field_value(F.get(F.col("_fields"), i)) for i in range(len(BRONZE[feed].fields))]
 
-    ``columns`` are the landed-line columns to keep.
-    """
+
+def reason_of(feed: str) -> Column:
+    """The first reason a split line of ``feed`` cannot be loaded, or NULL when it can."""
     schema = BRONZE[feed]
-    values = [field_value(F.get(F.col("_fields"), i)) for i in range(len(schema.fields))]
     ints, dates, widths = [], [], []
-    for v, f in zip(values, schema.fields):
+    for v, f in zip(_values(feed), schema.fields):
         if isinstance(f.dataType, (T.IntegerType, T.LongType)):
             ints.append(v.isNull() | integer_ok(v, f.dataType))
         elif isinstance(f.dataType, T.DateType):
@@ -142,16 +142,23 @@ def judge_fields(split: DataFrame, feed: str, columns: list[str]) -> DataFrame:
         else:
             widths.append(v.isNull() | width_ok(v, text_width(feed, f.name)))
     right_count = F.col("_well_formed") & (F.size("_fields") == len(schema.fields))
-    reason = (
+    return (
         F.when(~right_count, F.lit("field_count"))
         .when(~_all(ints), F.lit("integer"))
         .when(~_all(dates), F.lit("date"))
         .when(~_all(widths), F.lit("width"))
     )
+
+
+def judge_fields(split: DataFrame, feed: str, columns: list[str]) -> DataFrame:
+    """Split lines of ``feed`` with a ``_reason`` (NULL when loadable) and ``_v<i>`` values.
+
+    ``columns`` are the landed-line columns to keep.
+    """
     return split.where(F.col("feed") == feed).select(
         *columns,
-        reason.alias("_reason"),
-        *[v.alias(f"_v{i}") for i, v in enumerate(values)],
+        reason_of(feed).alias("_reason"),
+        *[v.alias(f"_v{i}") for i, v in enumerate(_values(feed))],
     )
 
 
