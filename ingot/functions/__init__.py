@@ -1,0 +1 @@
+"""Column rules for cleansing the feeds, as native Spark expressions."""

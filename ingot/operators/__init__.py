@@ -1,0 +1 @@
+"""General DataFrame operators: history windows, surrogate keys, skew-safe joins, checks, graphs."""

@@ -1,0 +1 @@
+"""The warehouse jobs: silver, gold, checks, reports, analyses, loads and ingest."""
