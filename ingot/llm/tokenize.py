@@ -7,8 +7,11 @@ repeat their words: each worker encodes a word once and looks it up afterwards.
 
 from __future__ import annotations
 
+import json
 import os
+import struct
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +22,9 @@ from pyspark.sql import functions as F
 from ingot.llm.batches import filled, ragged_take, slices
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-# A worker forgets its words when it holds this many; ids do not depend on it.
-CACHED_WORDS = 600_000
+# A worker forgets its words when it holds more than this many; ids do not depend on it.
+CACHED_WORDS = 800_000
+CLOSING_MARKS = ".,;:!?#$%&*"
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -29,29 +33,53 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Encodes batches of texts word by word, remembering the ids of words it has seen."""
+    """Encodes batches of texts word by word, remembering the ids of words it has seen.
+
+    The tokenizer splits a word where letters or digits meet other marks, so a
+    word's closing marks are encoded apart: "end", "end." and "end!!" share an entry.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self.whole = Tokenizer.from_file(path)
+        # Normalising and splitting leave a lower-case word of letters as it is.
+        plain = json.loads(self.whole.to_str())
+        plain["normalizer"] = None
+        plain["pre_tokenizer"] = {
+            "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False
+        }
+        self.letters = Tokenizer.from_str(json.dumps(plain))
         self.known: dict[str, bytes] = {}
 
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of ``words`` as 32-bit integers in byte strings."""
+        plain = [w for w in words if w.isalpha() and w == w.lower() and is_normalized("NFC", w)]
+        other = set(words).difference(plain)
+        for tokenizer, part in ((self.letters, plain), (self.whole, list(other))):
+            for start in range(0, len(part), 10_000):
+                now = part[start : start + 10_000]
+                found = [e.ids for e in tokenizer.encode_batch_fast(now, add_special_tokens=False)]
+                self.known.update(zip(now, (struct.pack(f"<{len(ids)}I", *ids) for ids in found)))
+
     def word_ids(self, words: list[str]) -> list[bytes]:
-        """Each word's ids as 32-bit integers in a byte string."""
-        known = self.known
-        new = [w for w in words if w not in known]
-        if len(known) + len(new) > CACHED_WORDS:
-            known.clear()
-            new = words
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [known[w] for w in words]
+        """Each word's ids."""
+        if len(self.known) > CACHED_WORDS:
+            self.known = {}
+        known, cut = self.known, []
+        for word in words:
+            stem = word.rstrip(CLOSING_MARKS)
+            cut.append((stem, word[len(stem) :]) if stem and stem[-1].isalnum() else (word, ""))
+        new = {part for pair in cut for part in pair if part not in known}
+        if new:
+            self.learn(list(new))
+        return [known[stem] + known[marks] if marks else known[stem] for stem, marks in cut]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and each text's number of ids."""
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():
+            # Special tokens keep their case; all else is lower-cased by the tokenizer anyway.
+            texts = pc.ascii_lower(texts)
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         if not len(words):
