@@ -1,11 +1,16 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Labels are propagated as DataFrame joins and aggregations: each node takes the
-least label among itself and its neighbours, then jumps to the label of its
-label (pointer jumping), until no label changes.  Every round is checkpointed
-to the shared checkpoint folder, so lineage stays short and a lost executor
-only repeats the current round.  A hub node with a huge neighbourhood is
-handled by the map-side partial ``min`` and by adaptive skew-join splitting.
+Every round contracts the graph towards the least node of each component, in
+two steps of one aggregation and one join each: first every node hands its
+greater neighbours its least neighbour, then its smaller ones.  Paths shrink by
+a constant factor a round, so the number of rounds grows with the logarithm of
+the longest path, and the edges of a finished graph are stars around the least
+nodes.
+
+Each round is checkpointed to the shared checkpoint folder, so lineage stays
+short and a lost executor only repeats the current round.  A hub with a huge
+neighbourhood is handled by the map-side partial ``min`` and by adaptive
+skew-join splitting.
 """
 
 from __future__ import annotations
@@ -16,43 +21,45 @@ from pyspark.sql import functions as F
 from ingot.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, a: str = "a", b: str = "b", *, max_rounds: int = 64) -> DataFrame:
-    """``(node, component)`` for every node on an edge; the component is its least node id.
+def _least_neighbour(edges: DataFrame) -> DataFrame:
+    return edges.groupBy(F.col("a").alias("_node")).agg(F.min("b").alias("_least"))
 
-    Edges with a NULL end are ignored.  Raises if labels have not settled after
-    ``max_rounds`` rounds.
-    """
-    checkpoint_root(edges.sparkSession)
-    pairs = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull()
+
+def _contract(edges: DataFrame) -> DataFrame:
+    """One round over distinct edges with ``a > b``; the result has the same form."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = _least_neighbour(both).select("_node", F.least("_node", "_least").alias("_least"))
+    greater = (
+        both.where("b > a")
+        .join(least, F.col("a") == F.col("_node"))
+        .select(F.col("b").alias("a"), F.col("_least").alias("b"))
+        .distinct()
     )
-    both = (
-        pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    handed = greater.join(_least_neighbour(greater), F.col("a") == F.col("_node"))
+    return (
+        handed.select(F.when(F.col("b") == F.col("_least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("_least").alias("b"))
         .distinct()
-        .checkpoint(eager=True)
     )
-    labels = (
-        both.groupBy(F.col("a").alias("node"))
-        .agg(F.least(F.min("a"), F.min("b")).alias("label"))
-        .checkpoint(eager=True)
+
+
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, component)`` for every node on an edge; the component is its least node.
+
+    Edges with a NULL end are ignored.  A node linked only to itself is a
+    component of its own.
+    """
+    checkpoint_root(edges.sparkSession)
+    known = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    known = known.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    nodes = known.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    mark = (F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a")))
+    links, before = known.where("a > b"), None
+    while True:
+        now = links.agg(*mark).first()
+        if now == before or not now[0]:
+            break
+        links, before = _contract(links).checkpoint(), now
+    stars = links.select(F.col("a").alias("_node"), F.col("b").alias("_least"))
+    return nodes.join(stars, F.col("node") == F.col("_node"), "left").select(
+        "node", F.coalesce("_least", "node").alias("component")
     )
-    for _ in range(max_rounds):
-        neighbour = labels.select(F.col("node").alias("b"), F.col("label").alias("_nl"))
-        seen = both.join(neighbour, "b").groupBy(F.col("a").alias("node")).agg(
-            F.min("_nl").alias("_nl")
-        )
-        merged = labels.join(seen, "node", "left").select(
-            "node", F.least("label", F.coalesce("_nl", "label")).alias("label")
-        )
-        target = merged.select(F.col("node").alias("_target"), F.col("label").alias("_jump"))
-        jumped = (
-            merged.join(target, merged["label"] == target["_target"], "left")
-            .select("node", F.least("label", F.coalesce("_jump", "label")).alias("label"))
-            .checkpoint(eager=True)
-        )
-        old = labels.select("node", F.col("label").alias("_old"))
-        changed = jumped.join(old, "node").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
