@@ -89,7 +89,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return stored.select("doc_id", start.alias("start"), "n_tokens", "ids")
 
 
-@F.arrow_udf("bigint")
+@F.arrow_udf(LongType())
 def ids_checksum(ids: pa.Array) -> pa.Array:
     """CRC-32 of each list of ids as little-endian unsigned 32-bit integers."""
     flat = np.asarray(ids.flatten()).astype("<u4").tobytes()
