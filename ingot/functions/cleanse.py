@@ -140,11 +140,12 @@ def int_to_date(c: str | Column, *, lenient: bool = False) -> Column:
     value = col(c)
     eight_chars = value.isNotNull() & (value != 0) & (F.length(value.cast("string")) == 8)
     if lenient:
-        return F.when(eight_chars, F.try_to_date(value.cast("string"), "yyyyMMdd"))
+        return F.when(eight_chars & (value > 0), F.try_to_date(value.cast("string"), "yyyyMMdd"))
     # Arithmetic is cheaper than parsing text; under ANSI mode make_date raises
     # for a month or day that does not exist, as parsing would.
     year = F.call_function("div", value, F.lit(10000)).cast("int")
-    month = F.pmod(F.call_function("div", value, F.lit(100)), F.lit(100)).cast("int")
+    # A negative value is no date: month 0 makes it fail like any other.
+    month = F.when(value < 0, 0).otherwise(F.call_function("div", value, F.lit(100)) % 100).cast("int")
     day = F.pmod(value, F.lit(100)).cast("int")
     return F.when(eight_chars, F.make_date(year, month, day))
 

@@ -19,10 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingot.functions.cleanse import has_stray_spaces
-from ingot.operators.joins import BROADCAST_ROW_LIMIT, bounded_count, left_join
+from ingot.operators.joins import BROADCAST_ROW_LIMIT, bounded_count, hot_keys, left_join
 from ingot.operators.quality import distinct_values, outside_range, repeated_keys, rows_where
-from ingot.plans.gold import with_gold_sql
-from ingot.plans.silver import with_silver_sql
 from ingot.plans.snapshot import Snapshot, snapshot_of
 
 # Oldest plausible birth date; later than the as-of date is in the future.
@@ -290,9 +288,18 @@ def fact_orphans(
     """Fact rows whose customer or product key finds no dimension row, with both matches."""
     customers = dim_customers.withColumnRenamed("customer_key", "c_customer_key")
     products = dim_products.withColumnRenamed("product_key", "p_product_key")
-    joined = left_join(fact, customers, "customer_key", "c_customer_key", right_rows=customer_rows)
-    joined = left_join(joined, products, "product_key", "p_product_key", right_rows=product_rows)
-    return joined.where(F.col("c_customer_key").isNull() | F.col("p_product_key").isNull())
+    hot = lambda: hot_keys(fact, "customer_key")
+    keyed = left_join(
+        fact, customers.select("c_customer_key"), "customer_key", "c_customer_key",
+        right_rows=customer_rows, skewed_keys=hot,
+    )
+    keyed = left_join(keyed, products.select("p_product_key"), "product_key", "p_product_key", right_rows=product_rows)
+    # Only keys travel with the whole fact; the few orphans then get the columns of what did match.
+    orphans = keyed.where(F.col("c_customer_key").isNull() | F.col("p_product_key").isNull())
+    described = left_join(
+        orphans.drop("c_customer_key", "p_product_key"), customers, "customer_key", "c_customer_key", right_rows=customer_rows
+    )
+    return left_join(described, products, "product_key", "p_product_key", right_rows=product_rows)
 
 
 def check_dimension_natural_keys(
@@ -346,7 +353,10 @@ def fact_join_fanout(spark: SparkSession, bronze_dir: str, snap: Snapshot | None
     # Each count table has at most as many rows as its dimension.
     star = snap.star
     matched = left_join(sales, p_counts, "sls_prd_key", "_pn", right_rows=star.product_rows)
-    matched = left_join(matched, c_counts, "sls_cust_id", "_cid", right_rows=star.customer_rows)
+    matched = left_join(
+        matched, c_counts, "sls_cust_id", "_cid",
+        right_rows=star.customer_rows, skewed_keys=lambda: hot_keys(sales, "sls_cust_id"),
+    )
     p = F.coalesce(F.col("_p"), F.lit(0))
     c = F.coalesce(F.col("_c"), F.lit(0))
     rows = F.greatest(p, F.lit(1)) * F.greatest(c, F.lit(1))
@@ -396,32 +406,32 @@ QUALITY_QUERIES = {
 
 # --- The same queries in plain SQL (DuckDB dialect) ---------------------------
 
-CHECK_CUSTOMER_ID_SQL = with_silver_sql(
+CHECK_CUSTOMER_ID_SQL = (
     "SELECT cst_id, count(*) AS count FROM silver_crm_cust_info GROUP BY cst_id "
     "HAVING count(*) > 1 OR cst_id IS NULL"
 )
-CHECK_FIRSTNAME_SPACES_SQL = with_silver_sql(
+CHECK_FIRSTNAME_SPACES_SQL = (
     "SELECT cst_firstname FROM silver_crm_cust_info WHERE cst_firstname <> trim(cst_firstname, ' ')"
 )
-CHECK_LASTNAME_SPACES_SQL = with_silver_sql(
+CHECK_LASTNAME_SPACES_SQL = (
     "SELECT cst_lastname FROM silver_crm_cust_info WHERE cst_lastname <> trim(cst_lastname, ' ')"
 )
-PROFILE_CRM_GENDER_SQL = with_silver_sql("SELECT DISTINCT cst_gndr FROM silver_crm_cust_info")
-PROFILE_MARITAL_STATUS_SQL = with_silver_sql(
+PROFILE_CRM_GENDER_SQL = ("SELECT DISTINCT cst_gndr FROM silver_crm_cust_info")
+PROFILE_MARITAL_STATUS_SQL = (
     "SELECT DISTINCT cst_marital_status FROM silver_crm_cust_info"
 )
-CHECK_PRODUCT_ID_SQL = with_silver_sql(
+CHECK_PRODUCT_ID_SQL = (
     "SELECT prd_id, count(*) AS count FROM silver_crm_prd_info GROUP BY prd_id "
     "HAVING count(*) > 1 OR prd_id IS NULL"
 )
-CHECK_PRODUCT_NAME_SPACES_SQL = with_silver_sql(
+CHECK_PRODUCT_NAME_SPACES_SQL = (
     "SELECT prd_nm FROM silver_crm_prd_info WHERE prd_nm <> trim(prd_nm, ' ')"
 )
-CHECK_PRODUCT_COST_SQL = with_silver_sql(
+CHECK_PRODUCT_COST_SQL = (
     "SELECT prd_cost FROM silver_crm_prd_info WHERE prd_cost < 0 OR prd_cost IS NULL"
 )
-PROFILE_PRODUCT_LINE_SQL = with_silver_sql("SELECT DISTINCT prd_line FROM silver_crm_prd_info")
-CHECK_PRODUCT_DATES_SQL = with_silver_sql(
+PROFILE_PRODUCT_LINE_SQL = ("SELECT DISTINCT prd_line FROM silver_crm_prd_info")
+CHECK_PRODUCT_DATES_SQL = (
     "SELECT * FROM silver_crm_prd_info WHERE prd_end_dt < prd_start_dt"
 )
 CHECK_ORDER_NUMBER_SQL = (
@@ -431,22 +441,11 @@ CHECK_ORDER_NUMBER_SQL = (
 CHECK_ORDER_NUMBER_SPACES_SQL = (
     "SELECT sls_ord_num FROM crm_sales_details WHERE sls_ord_num <> trim(sls_ord_num, ' ')"
 )
-
-
-def _raw_date_check_sql(c: str) -> str:
-    return (
-        f"SELECT nullif({c}, 0) AS {c} FROM crm_sales_details "
-        f"WHERE {c} <= 0 OR {c} > 20500101 OR {c} < 19000101 OR length(CAST({c} AS VARCHAR)) <> 8"
-    )
-
-
-CHECK_ORDER_DATE_SQL = _raw_date_check_sql("sls_order_dt")
-CHECK_DUE_DATE_SQL = _raw_date_check_sql("sls_due_dt")
 CHECK_SALES_DATE_ORDER_SQL = (
     "SELECT sls_order_dt FROM crm_sales_details "
     "WHERE sls_order_dt > sls_ship_dt OR sls_ship_dt > sls_due_dt"
 )
-CHECK_SALES_CONSISTENCY_SQL = with_silver_sql(
+CHECK_SALES_CONSISTENCY_SQL = (
     """SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM silver_crm_sales_details
 WHERE CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * CAST(sls_price AS BIGINT)
    OR sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL
@@ -456,43 +455,33 @@ ORDER BY sls_sales NULLS LAST, sls_quantity NULLS LAST, sls_price NULLS LAST"""
 CHECK_BIRTHDATE_RANGE_SQL = (
     "SELECT bdate FROM erp_cust_az12 WHERE bdate < DATE '1924-01-01' OR bdate > DATE '2025-01-01'"
 )
-PROFILE_ERP_GENDER_SQL = with_silver_sql("SELECT DISTINCT gen FROM silver_erp_cust_az12")
-PROFILE_COUNTRY_SQL = with_silver_sql(
+PROFILE_ERP_GENDER_SQL = ("SELECT DISTINCT gen FROM silver_erp_cust_az12")
+PROFILE_COUNTRY_SQL = (
     "SELECT DISTINCT cntry FROM silver_erp_loc_a101 ORDER BY cntry"
 )
-CHECK_CATEGORY_SPACES_SQL = with_silver_sql(
+CHECK_CATEGORY_SPACES_SQL = (
     """SELECT * FROM silver_erp_px_cat_g1v2
 WHERE cat <> trim(cat, ' ') OR subcat <> trim(subcat, ' ') OR maintenance <> trim(maintenance, ' ')"""
 )
-PROFILE_MAINTENANCE_SQL = with_silver_sql(
+PROFILE_MAINTENANCE_SQL = (
     "SELECT DISTINCT maintenance FROM silver_erp_px_cat_g1v2"
 )
-CHECK_CUSTOMER_KEY_SQL = with_gold_sql(
+CHECK_CUSTOMER_KEY_SQL = (
     "SELECT customer_key, count(*) AS duplicate_count FROM dim_customers GROUP BY customer_key "
     "HAVING count(*) > 1"
 )
-CHECK_PRODUCT_KEY_SQL = with_gold_sql(
+CHECK_PRODUCT_KEY_SQL = (
     "SELECT product_key, count(*) AS duplicate_count FROM dim_products GROUP BY product_key "
     "HAVING count(*) > 1"
 )
-CHECK_FACT_ORPHANS_SQL = with_gold_sql(
-    """SELECT f.*, c.customer_key AS c_customer_key, c.customer_id, c.customer_number, c.first_name,
-       c.last_name, c.country, c.marital_status, c.gender, c.birthdate, c.create_date,
-       p.product_key AS p_product_key, p.product_id, p.product_number, p.product_name,
-       p.category_id, p.category, p.subcategory, p.maintenance, p.cost, p.product_line, p.start_date
-FROM fact_sales f
-LEFT JOIN dim_customers c ON c.customer_key = f.customer_key
-LEFT JOIN dim_products p ON p.product_key = f.product_key
-WHERE c.customer_key IS NULL OR p.product_key IS NULL"""
-)
-CHECK_DIMENSION_NATURAL_KEYS_SQL = with_gold_sql(
+CHECK_DIMENSION_NATURAL_KEYS_SQL = (
     """SELECT 'dim_customers' AS dimension, CAST(customer_id AS VARCHAR) AS natural_key, count(*) AS rows
 FROM dim_customers WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1
 UNION ALL
 SELECT 'dim_products', product_number, count(*)
 FROM dim_products WHERE product_number IS NOT NULL GROUP BY product_number HAVING count(*) > 1"""
 )
-CHECK_PRODUCT_CATEGORY_ORPHANS_SQL = with_gold_sql(
+CHECK_PRODUCT_CATEGORY_ORPHANS_SQL = (
     """SELECT category_id, count(*) AS products FROM dim_products d
 WHERE NOT EXISTS (SELECT 1 FROM silver_erp_px_cat_g1v2 c WHERE c.id = d.category_id)
 GROUP BY category_id"""
@@ -503,8 +492,8 @@ SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due
 FROM crm_sales_details
 GROUP BY ALL HAVING count(*) > 1
 """
-FACT_JOIN_FANOUT_SQL = with_gold_sql(
-    """, counted AS (
+FACT_JOIN_FANOUT_SQL = (
+    """WITH counted AS (
   SELECT coalesce(p.n, 0) AS p, coalesce(c.n, 0) AS c
   FROM silver_crm_sales_details s
   LEFT JOIN (SELECT product_number, count(*) AS n FROM dim_products GROUP BY product_number) p

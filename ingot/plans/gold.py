@@ -24,7 +24,6 @@ from ingot.operators.history import current_rows
 from ingot.operators.joins import BROADCAST_ROW_LIMIT, hot_keys, left_join
 from ingot.operators.keys import sequence_key
 from ingot.plans import silver as S
-from ingot.plans.silver import with_silver_sql
 
 DIM_CUSTOMER_COLUMNS = [
     "customer_id",
@@ -218,61 +217,3 @@ def star(spark: SparkSession, bronze_dir: str) -> Star:
 
 def fact_sales(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return star(spark, bronze_dir).fact_sales
-
-
-# --- The same tables in plain SQL (DuckDB dialect) ---
-
-_DIM_CUSTOMERS_BODY = """
-SELECT CAST(row_number() OVER (ORDER BY customer_id ASC NULLS LAST, customer_number ASC NULLS LAST,
-         first_name ASC NULLS LAST, last_name ASC NULLS LAST, country ASC NULLS LAST,
-         marital_status ASC NULLS LAST, gender ASC NULLS LAST, birthdate ASC NULLS LAST,
-         create_date ASC NULLS LAST) AS BIGINT) AS customer_key, *
-FROM (
-  SELECT ci.cst_id AS customer_id, ci.cst_key AS customer_number,
-         ci.cst_firstname AS first_name, ci.cst_lastname AS last_name,
-         la.cntry AS country, ci.cst_marital_status AS marital_status,
-         CASE WHEN ci.cst_gndr <> 'N/A' THEN ci.cst_gndr ELSE coalesce(ca.gen, 'N/A') END AS gender,
-         ca.bdate AS birthdate, ci.cst_create_date AS create_date
-  FROM silver_crm_cust_info ci
-  LEFT JOIN silver_erp_cust_az12 ca ON ci.cst_key = ca.cid
-  LEFT JOIN silver_erp_loc_a101 la ON ci.cst_key = la.cid) enriched
-"""
-
-_DIM_PRODUCTS_BODY = """
-SELECT CAST(row_number() OVER (ORDER BY start_date ASC NULLS LAST, product_number ASC NULLS LAST,
-         product_id ASC NULLS LAST, product_name ASC NULLS LAST, category_id ASC NULLS LAST,
-         category ASC NULLS LAST, subcategory ASC NULLS LAST, maintenance ASC NULLS LAST,
-         cost ASC NULLS LAST, product_line ASC NULLS LAST) AS BIGINT) AS product_key, *
-FROM (
-  SELECT pr.prd_id AS product_id, pr.prd_key AS product_number, pr.prd_nm AS product_name,
-         pr.cat_id AS category_id, cat.cat AS category, cat.subcat AS subcategory,
-         cat.maintenance, pr.prd_cost AS cost, pr.prd_line AS product_line,
-         pr.prd_start_dt AS start_date
-  FROM silver_crm_prd_info pr
-  LEFT JOIN silver_erp_px_cat_g1v2 cat ON pr.cat_id = cat.id
-  WHERE pr.prd_end_dt IS NULL) enriched
-"""
-
-_FACT_SALES_BODY = """
-SELECT sd.sls_ord_num AS order_number, pr.product_key, cu.customer_key,
-       sd.sls_order_dt AS order_date, sd.sls_ship_dt AS shipping_date, sd.sls_due_dt AS due_date,
-       sd.sls_sales AS sales_amount, sd.sls_quantity AS quantity, sd.sls_price AS price
-FROM silver_crm_sales_details sd
-LEFT JOIN dim_products pr ON sd.sls_prd_key = pr.product_number
-LEFT JOIN dim_customers cu ON sd.sls_cust_id = cu.customer_id
-"""
-
-
-def with_gold_sql(query: str) -> str:
-    """``query`` preceded by the silver tables and the three gold tables as named subqueries."""
-    return with_silver_sql(
-        f""", dim_customers AS ({_DIM_CUSTOMERS_BODY}),
-dim_products AS ({_DIM_PRODUCTS_BODY}),
-fact_sales AS ({_FACT_SALES_BODY})
-{query}"""
-    )
-
-
-DIM_CUSTOMERS_SQL = with_gold_sql("SELECT * FROM dim_customers")
-DIM_PRODUCTS_SQL = with_gold_sql("SELECT * FROM dim_products")
-FACT_SALES_SQL = with_gold_sql("SELECT * FROM fact_sales")

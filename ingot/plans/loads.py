@@ -494,18 +494,6 @@ def _incremental_schema() -> T.StructType:
 # --- The same results in plain SQL (DuckDB dialect) ---------------------------------
 
 
-def _gold_counts_sql(label: str) -> str:
-    return G.with_gold_sql(
-        f"""SELECT 'dim_customers' AS {label}, count(*) AS rows FROM dim_customers
-UNION ALL SELECT 'dim_products', count(*) FROM dim_products
-UNION ALL SELECT 'fact_sales', count(*) FROM fact_sales"""
-    )
-
-
-PUBLISH_GOLD_SQL = _gold_counts_sql("view_name")
-REFRESH_WAREHOUSE_SQL = _gold_counts_sql("table_name")
-
-
 def _width_sql(table: str, column: str) -> str:
     w = text_width(table, column)
     return (
@@ -521,23 +509,6 @@ ENFORCE_WIDTHS_SQL = "\nUNION ALL\n".join(
 )
 
 
-def _quality_summary_sql() -> str:
-    from ingot.plans import checks as Q
-
-    parts = []
-    for name, (kind, _) in QUALITY_QUERIES.items():
-        sql = getattr(Q, f"{name.upper()}_SQL")
-        passed = "count(*) = 0" if kind == "check" else "CAST(NULL AS BOOLEAN)"
-        parts.append(
-            f"SELECT '{name}' AS query_name, '{kind}' AS kind, count(*) AS rows, {passed} AS passed "
-            f"FROM ({sql}) q"
-        )
-    return "\nUNION ALL\n".join(parts)
-
-
-RUN_QUALITY_CHECKS_SQL = _quality_summary_sql()
-
-
 def load_audit(spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Refresh the warehouse from the bronze tables and return the audit rows the run recorded.
 

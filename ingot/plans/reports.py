@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingot.operators.joins import BROADCAST_ROW_LIMIT, bounded_count, left_join
-from ingot.plans.gold import with_gold_sql
 from ingot.plans.snapshot import Snapshot, snapshot_of
 
 # Customer age bands, as (lowest age, label), youngest first.
@@ -355,15 +354,15 @@ def approx_top_products(
 
 # --- The same reports in plain SQL (DuckDB dialect) -------------------------
 
-CUSTOMER_BEHAVIOR_SQL = with_gold_sql(
+CUSTOMER_BEHAVIOR_SQL = (
     """SELECT f.customer_key, d.customer_number, count(DISTINCT f.order_number) AS orders,
        CAST(sum(f.sales_amount) AS BIGINT) AS revenue, CAST(sum(f.quantity) AS BIGINT) AS quantity,
        min(f.order_date) AS first_order_date, max(f.order_date) AS last_order_date
 FROM fact_sales f JOIN dim_customers d ON f.customer_key = d.customer_key
 GROUP BY f.customer_key, d.customer_number"""
 )
-PRODUCT_PERFORMANCE_SQL = with_gold_sql(
-    """, per_product AS (
+PRODUCT_PERFORMANCE_SQL = (
+    """WITH per_product AS (
   SELECT product_key, CAST(sum(sales_amount) AS BIGINT) AS revenue,
          CAST(sum(quantity) AS BIGINT) AS quantity, count(DISTINCT customer_key) AS customers
   FROM fact_sales WHERE product_key IS NOT NULL GROUP BY product_key)
@@ -372,8 +371,8 @@ SELECT a.product_key, d.product_number, d.category, a.revenue, a.quantity, a.cus
          AS rank_in_category
 FROM per_product a LEFT JOIN dim_products d ON a.product_key = d.product_key"""
 )
-SALES_TRENDS_SQL = with_gold_sql(
-    """, monthly AS (
+SALES_TRENDS_SQL = (
+    """WITH monthly AS (
   SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
          CAST(sum(sales_amount) AS BIGINT) AS revenue,
          count(DISTINCT order_number) AS orders, count(DISTINCT customer_key) AS customers
@@ -384,7 +383,7 @@ SELECT month, revenue, orders, customers,
        CAST(revenue - lag(revenue) OVER (ORDER BY month) AS BIGINT) AS change
 FROM monthly"""
 )
-SALES_BY_COUNTRY_YEAR_SQL = with_gold_sql(
+SALES_BY_COUNTRY_YEAR_SQL = (
     """SELECT d.country, CAST(year(f.order_date) AS INTEGER) AS year,
        CAST(sum(f.sales_amount) AS BIGINT) AS revenue,
        count(DISTINCT f.order_number) AS orders, count(*) AS lines
@@ -392,7 +391,7 @@ FROM fact_sales f LEFT JOIN dim_customers d ON f.customer_key = d.customer_key
 WHERE f.order_date IS NOT NULL
 GROUP BY 1, 2"""
 )
-REVENUE_ROLLUP_SQL = with_gold_sql(
+REVENUE_ROLLUP_SQL = (
     """SELECT CAST(grouping(category) + grouping(subcategory) + grouping(year) AS INTEGER) AS level,
        category, subcategory, year,
        CAST(sum(sales_amount) AS BIGINT) AS revenue, count(*) AS lines
@@ -400,8 +399,8 @@ FROM (SELECT d.category, d.subcategory, CAST(year(f.order_date) AS INTEGER) AS y
       FROM fact_sales f LEFT JOIN dim_products d ON f.product_key = d.product_key) lines
 GROUP BY ROLLUP (category, subcategory, year)"""
 )
-CUSTOMER_COHORT_RETENTION_SQL = with_gold_sql(
-    """, active AS (
+CUSTOMER_COHORT_RETENTION_SQL = (
+    """WITH active AS (
   SELECT DISTINCT customer_key, CAST(date_trunc('month', order_date) AS DATE) AS month
   FROM fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),
 cohorts AS (SELECT customer_key, min(month) AS cohort_month FROM active GROUP BY customer_key),
@@ -414,7 +413,7 @@ FROM active a JOIN cohorts c ON a.customer_key = c.customer_key
 JOIN sizes s ON s.cohort_month = c.cohort_month
 GROUP BY c.cohort_month, months_since, s.cohort_size"""
 )
-SHIPPING_LEAD_TIME_SQL = with_gold_sql(
+SHIPPING_LEAD_TIME_SQL = (
     """SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS lines,
        avg(shipping_date - order_date) AS avg_days,
        CAST(min(shipping_date - order_date) AS INTEGER) AS min_days,
@@ -423,13 +422,13 @@ SHIPPING_LEAD_TIME_SQL = with_gold_sql(
 FROM fact_sales WHERE order_date IS NOT NULL AND shipping_date IS NOT NULL
 GROUP BY 1"""
 )
-LATE_SHIPMENTS_SQL = with_gold_sql(
+LATE_SHIPMENTS_SQL = (
     """SELECT order_number, product_key, customer_key, order_date, shipping_date, due_date,
        CAST(shipping_date - due_date AS INTEGER) AS days_late
 FROM fact_sales WHERE shipping_date > due_date"""
 )
-AGE_BAND_REVENUE_SQL = with_gold_sql(
-    """, aged AS (
+AGE_BAND_REVENUE_SQL = (
+    """WITH aged AS (
   SELECT f.customer_key, f.sales_amount, d.gender,
          2025 - year(d.birthdate)
            - CASE WHEN 1 < month(d.birthdate) OR (1 = month(d.birthdate) AND 1 < day(d.birthdate))
@@ -441,7 +440,7 @@ SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age < 25 THEN 'under 25' WHEN a
        gender, CAST(sum(sales_amount) AS BIGINT) AS revenue, count(DISTINCT customer_key) AS customers
 FROM aged GROUP BY 1, 2"""
 )
-CUSTOMER_RFM_SQL = with_gold_sql(
+CUSTOMER_RFM_SQL = (
     """SELECT customer_key, CAST(DATE '2025-01-01' - max(order_date) AS INTEGER) AS recency_days,
        count(DISTINCT order_number) AS frequency, CAST(sum(sales_amount) AS BIGINT) AS monetary
 FROM fact_sales

@@ -170,107 +170,3 @@ def silver_locations(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def silver_categories(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return silver_table(spark, bronze_dir, "erp_px_cat_g1v2")
-
-
-# --- The same tables in plain SQL over the bronze tables (DuckDB dialect) ---
-
-_STAMP_SQL = "TIMESTAMP '2025-01-01 00:00:00' AS dwh_create_date"
-
-SILVER_CUSTOMERS_SQL = f"""
-SELECT cst_id, cst_key,
-       trim(cst_firstname, ' ') AS cst_firstname,
-       trim(cst_lastname, ' ') AS cst_lastname,
-       CASE WHEN upper(cst_marital_status) = 'S' THEN 'Single'
-            WHEN upper(cst_marital_status) = 'M' THEN 'Married' ELSE 'N/A' END AS cst_marital_status,
-       CASE WHEN upper(cst_gndr) = 'M' THEN 'Male'
-            WHEN upper(cst_gndr) = 'F' THEN 'Female' ELSE 'N/A' END AS cst_gndr,
-       cst_create_date, {_STAMP_SQL}
-FROM (
-  SELECT *, row_number() OVER (
-      PARTITION BY cst_id
-      ORDER BY cst_create_date DESC NULLS FIRST, cst_key ASC NULLS LAST,
-               cst_firstname ASC NULLS LAST, cst_lastname ASC NULLS LAST,
-               cst_marital_status ASC NULLS LAST, cst_gndr ASC NULLS LAST) AS rn
-  FROM crm_cust_info) ranked
-WHERE rn = 1
-"""
-
-SILVER_PRODUCTS_SQL = f"""
-SELECT prd_id,
-       replace(substr(prd_key, 1, 5), '-', '_') AS cat_id,
-       substr(prd_key, 7) AS prd_key,
-       prd_nm,
-       coalesce(prd_cost, 0) AS prd_cost,
-       CASE upper(trim(prd_line, ' ')) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road'
-            WHEN 'S' THEN 'Other sales' WHEN 'T' THEN 'Touring' ELSE 'N/A' END AS prd_line,
-       prd_start_dt,
-       CAST(lead(prd_start_dt) OVER (
-           PARTITION BY prd_key
-           ORDER BY prd_start_dt ASC NULLS LAST, prd_id ASC NULLS LAST, prd_nm ASC NULLS LAST,
-                    prd_cost ASC NULLS LAST, prd_line ASC NULLS LAST, prd_end_dt ASC NULLS LAST)
-            - INTERVAL 1 DAY AS DATE) AS prd_end_dt,
-       {_STAMP_SQL}
-FROM crm_prd_info
-"""
-
-
-def _date_sql(c: str) -> str:
-    return (
-        f"CASE WHEN {c} IS NULL OR {c} = 0 OR length(CAST({c} AS VARCHAR)) <> 8 THEN NULL "
-        f"ELSE CAST(strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END AS {c}"
-    )
-
-
-SILVER_SALES_SQL = f"""
-SELECT sls_ord_num, sls_prd_key, sls_cust_id,
-       {_date_sql('sls_order_dt')},
-       {_date_sql('sls_ship_dt')},
-       {_date_sql('sls_due_dt')},
-       CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales <> sls_quantity * abs(sls_price)
-            THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS sls_sales,
-       sls_quantity,
-       CASE WHEN sls_price IS NULL OR sls_price <= 0
-            THEN CAST(sls_sales // nullif(sls_quantity, 0) AS INTEGER) ELSE sls_price END AS sls_price,
-       {_STAMP_SQL}
-FROM crm_sales_details
-"""
-
-SILVER_DEMOGRAPHICS_SQL = f"""
-SELECT CASE WHEN cid LIKE 'NAS%' THEN substr(cid, 4) ELSE cid END AS cid,
-       CASE WHEN bdate > DATE '2025-01-01' THEN NULL ELSE bdate END AS bdate,
-       CASE WHEN upper(trim(gen, ' ')) = 'F' THEN 'Female'
-            WHEN upper(trim(gen, ' ')) = 'M' THEN 'Male'
-            WHEN gen IS NULL OR trim(gen, ' ') = '' THEN 'N/A'
-            ELSE trim(gen, ' ') END AS gen,
-       {_STAMP_SQL}
-FROM erp_cust_az12
-"""
-
-SILVER_LOCATIONS_SQL = f"""
-SELECT replace(cid, '-', '') AS cid,
-       CASE WHEN trim(cntry, ' ') = 'DE' THEN 'Germany'
-            WHEN trim(cntry, ' ') IN ('US', 'USA') THEN 'United States'
-            WHEN cntry IS NULL OR trim(cntry, ' ') = '' THEN 'N/A'
-            ELSE trim(cntry, ' ') END AS cntry,
-       {_STAMP_SQL}
-FROM erp_loc_a101
-"""
-
-SILVER_CATEGORIES_SQL = f"""
-SELECT id, cat, subcat, maintenance, {_STAMP_SQL} FROM erp_px_cat_g1v2
-"""
-
-SILVER_SQL = {
-    "crm_cust_info": SILVER_CUSTOMERS_SQL,
-    "crm_prd_info": SILVER_PRODUCTS_SQL,
-    "crm_sales_details": SILVER_SALES_SQL,
-    "erp_cust_az12": SILVER_DEMOGRAPHICS_SQL,
-    "erp_loc_a101": SILVER_LOCATIONS_SQL,
-    "erp_px_cat_g1v2": SILVER_CATEGORIES_SQL,
-}
-
-
-def with_silver_sql(query: str) -> str:
-    """``query`` preceded by the six silver tables as named subqueries ``silver_<feed>``."""
-    ctes = ",\n".join(f"silver_{name} AS ({sql})" for name, sql in SILVER_SQL.items())
-    return f"WITH {ctes}\n{query}"

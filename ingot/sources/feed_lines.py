@@ -31,16 +31,17 @@ from pyspark.sql import types as T
 from ingot.operators.joins import bounded_count
 from ingot.sources.schemas import BRONZE, text_width
 
-_QUOTED = '"(?:[^"]|"")*"'
-_BARE = '[^,"]*'
+# Possessive quantifiers never step back, so lines of any length need no stack.
+_QUOTED = '"(?:[^"]++|"")*+"'
+_BARE = '[^,"]*+'
 _FIELD = f"(?:{_QUOTED}|{_BARE})"
 # A whole line made of fields; \z anchors at the very end of the text.
-LINE_PATTERN = f"^{_FIELD}(?:,{_FIELD})*\\z"
+LINE_PATTERN = f"^{_FIELD}(?:,{_FIELD})*+\\z"
 # One field, matched with the comma before it (a comma is prepended to the
 # line), so that no match is empty and leading empty fields are kept.
 FIELD_PATTERN = f",({_QUOTED}|{_BARE})"
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
-DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
+DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 
 REASONS = ("field_count", "integer", "date", "width")
 

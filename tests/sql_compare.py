@@ -1,12 +1,18 @@
-"""Compare a Spark query with its plain-SQL statement run by DuckDB over the same Parquet tables."""
+"""Compare a Spark query with its plain-SQL statement, run by DuckDB over the same Parquet tables.
+
+Statements may also read the silver and gold tables, which plain Python works out.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import duckdb
 
+from tests.expected_layers import expected_arrow
+
 TABLES = (
     "crm_cust_info",
     "crm_prd_info",
@@ -38,6 +44,9 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
         path = f"{folder}/{table}.parquet"
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{path}'")
+    if re.search(r"silver_|dim_|fact_sales", sql):
+        for name, table in expected_arrow(folder).items():
+            con.register(name, table)
     result = con.execute(sql)
     columns = [d[0] for d in result.description]
     return columns, rows_of(result.fetchall())

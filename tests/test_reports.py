@@ -85,11 +85,9 @@ def test_approx_sales_percentiles(spark, sf001, snap):
     got = {r.category: r for r in R.approx_sales_percentiles(spark, sf001, snap).collect()}
     _, rows = duckdb_rows(
         sf001,
-        R.with_gold_sql(
-            """SELECT d.category, f.sales_amount FROM fact_sales f
-            LEFT JOIN dim_products d ON f.product_key = d.product_key
-            WHERE f.sales_amount IS NOT NULL"""
-        ),
+        """SELECT d.category, f.sales_amount FROM fact_sales f
+        LEFT JOIN dim_products d ON f.product_key = d.product_key
+        WHERE f.sales_amount IS NOT NULL""",
     )
     groups = {}
     for category, amount in rows:

@@ -1,4 +1,4 @@
-"""Each warehouse query against its plain-SQL statement, on the sf0.01 tables and on odd rows."""
+"""Each warehouse query against rows worked out in plain Python or SQL, on the sf0.01 tables and on odd rows."""
 
 import pytest
 
@@ -6,54 +6,73 @@ from ingot.plans import checks as Q
 from ingot.plans import gold as G
 from ingot.plans import silver as S
 from ingot.plans.snapshot import Snapshot
+from tests.expected_layers import expected_tables, rows_of
 from tests.sql_compare import assert_same
 
-SILVER = {
-    "silver_customers": (S.silver_customers, S.SILVER_CUSTOMERS_SQL),
-    "silver_products": (S.silver_products, S.SILVER_PRODUCTS_SQL),
-    "silver_sales": (S.silver_sales, S.SILVER_SALES_SQL),
-    "silver_demographics": (S.silver_demographics, S.SILVER_DEMOGRAPHICS_SQL),
-    "silver_locations": (S.silver_locations, S.SILVER_LOCATIONS_SQL),
-    "silver_categories": (S.silver_categories, S.SILVER_CATEGORIES_SQL),
-}
-GOLD = {
-    "dim_customers": (G.dim_customers, G.DIM_CUSTOMERS_SQL),
-    "dim_products": (G.dim_products, G.DIM_PRODUCTS_SQL),
-    "fact_sales": (G.fact_sales, G.FACT_SALES_SQL),
+LAYERS = {
+    "silver_crm_cust_info": S.silver_customers,
+    "silver_crm_prd_info": S.silver_products,
+    "silver_crm_sales_details": S.silver_sales,
+    "silver_erp_cust_az12": S.silver_demographics,
+    "silver_erp_loc_a101": S.silver_locations,
+    "silver_erp_px_cat_g1v2": S.silver_categories,
+    "dim_customers": G.dim_customers,
+    "dim_products": G.dim_products,
+    "fact_sales": G.fact_sales,
 }
 ORDERED = {"check_sales_consistency", "profile_country"}
 CHECKS = [*Q.QUALITY_QUERIES, "bronze_sales_duplicates", "fact_join_fanout"]
 
 
-@pytest.mark.parametrize("name", list(SILVER) + list(GOLD))
-def test_layers(spark, sf001, name):
-    fn, sql = {**SILVER, **GOLD}[name]
-    assert_same(fn(spark, sf001), sf001, sql)
+def same_rows(got, want):
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
 
 
-@pytest.mark.parametrize("name", list(SILVER) + list(GOLD))
-def test_layers_on_odd_rows(spark, odd, name):
-    fn, sql = {**SILVER, **GOLD}[name]
-    assert_same(fn(spark, odd), odd, sql)
+def raw_date_rows(folder, column):
+    values = [r[column] for r in rows_of(folder, "crm_sales_details")]
+    return [(v or None,) for v in values if v is not None and not (19000101 <= v <= 20500101 and len(str(v)) == 8)]
 
 
-@pytest.fixture(scope="module")
-def snap(spark, sf001):
-    return Snapshot(spark, sf001)
+def orphan_rows(folder, _):
+    tables = expected_tables(folder)
+    customers = {r["customer_key"]: tuple(r.values()) for r in tables["dim_customers"]}
+    products = {r["product_key"]: tuple(r.values()) for r in tables["dim_products"]}
+    for fact in tables["fact_sales"]:
+        c, p = customers.get(fact["customer_key"]), products.get(fact["product_key"])
+        if c is None or p is None:
+            yield (*fact.values(), *(c or (None,) * 10), *(p or (None,) * 11))
 
 
-@pytest.mark.parametrize("name", CHECKS)
-def test_checks(spark, sf001, snap, name):
-    df = getattr(Q, name)(spark, sf001, snap)
-    assert_same(df, sf001, getattr(Q, f"{name.upper()}_SQL"), ordered=name in ORDERED)
+COUNTED = {
+    "check_order_date": (raw_date_rows, "sls_order_dt"),
+    "check_due_date": (raw_date_rows, "sls_due_dt"),
+    "check_fact_orphans": (orphan_rows, None),
+}
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    return request.getfixturevalue({"sf0.01": "sf001", "odd": "odd"}[request.param])
 
 
 @pytest.fixture(scope="module")
-def odd_snap(spark, odd):
-    return Snapshot(spark, odd)
+def snap(spark, folder):
+    return Snapshot(spark, folder)
+
+
+@pytest.mark.parametrize("name", list(LAYERS))
+def test_layers(spark, folder, name):
+    got = LAYERS[name](spark, folder)
+    want = expected_tables(folder)[name]
+    assert got.columns == list(want[0])
+    same_rows([tuple(r) for r in got.collect()], [tuple(r.values()) for r in want])
 
 
 @pytest.mark.parametrize("name", CHECKS)
-def test_checks_on_odd_rows(spark, odd, odd_snap, name):
-    df = getattr(Q, name)(spark, odd, odd_snap)
-    assert_same(df, odd, getattr(Q, f"{name.upper()}_SQL"), ordered=name in ORDERED)
+def test_checks(spark, folder, snap, name):
+    found = getattr(Q, name)(spark, folder, snap)
+    if name in COUNTED:
+        rule, column = COUNTED[name]
+        same_rows([tuple(r) for r in found.collect()], rule(folder, column))
+    else:
+        assert_same(found, folder, getattr(Q, f"{name.upper()}_SQL"), ordered=name in ORDERED)
