@@ -17,6 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ingot.session import checkpoint_root
 from ingot.sources.tables import read_table
 
 SHARDS = 40
@@ -29,7 +30,7 @@ LEAST_GROUPS = 64
 
 def _permuted(number: Column, rows: int, columns: int, seed: int) -> Column:
     """A permutation of 0 .. rows * columns - 1."""
-    start = F.struct((number / columns).cast("bigint").alias("high"), (number % columns).alias("low"))
+    start = F.struct(F.call_function("div", number, F.lit(columns)).alias("high"), (number % columns).alias("low"))
 
     def turn(state: Column, key: Column) -> Column:
         high = (state["high"] + F.pmod(F.xxhash64(state["low"], key), F.lit(rows))) % rows
@@ -42,12 +43,18 @@ def _permuted(number: Column, rows: int, columns: int, seed: int) -> Column:
 
 def shuffled(spark: SparkSession, number: Column, total: int, seed: int = SEED) -> Column:
     """The position of row ``number`` (a bigint from 0) among ``total`` shuffled rows."""
+    checkpoint_root(spark)
     rows = max(1, math.isqrt(max(total, 1) - 1) + 1)
     columns = -(-max(total, 1) // rows)
-    # The longest walk of any cell outside the rows; there are fewer than `rows` of them.
-    outside, walks = spark.range(total, rows * columns).select("id"), 0
-    while not outside.isEmpty():
+    # The longest walk over the cells outside the rows, of which there are fewer than `rows`.
+    # Cells that only lead to each other are never entered: once no more cells lead back, the walk is known.
+    outside, left, walks = spark.range(total, rows * columns).select("id"), rows * columns - total, 0
+    while left:
         outside = outside.select(_permuted(F.col("id"), rows, columns, seed).alias("id")).where(F.col("id") >= total)
+        outside = outside.checkpoint()
+        before, left = left, outside.count()
+        if left == before:
+            break
         walks += 1
     position = _permuted(number, rows, columns, seed)
     if not walks:
@@ -89,7 +96,7 @@ def sharded(rows: DataFrame, order: list[str], shards: int = SHARDS, seed: int =
     return placed.select(
         *rows.columns,
         (F.col("_position") % shards).cast("int").alias("shard"),
-        (F.col("_position") / shards).cast("bigint").alias("slot"),
+        F.call_function("div", F.col("_position"), F.lit(shards)).alias("slot"),
     )
 
 
