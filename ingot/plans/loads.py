@@ -10,7 +10,8 @@ row counts, elapsed seconds, status and error.  Row counts are taken with
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from collections.abc import Callable
+from functools import cache, reduce
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,7 +23,7 @@ from ingot.plans import silver as S
 from ingot.plans.checks import QUALITY_QUERIES, row_check_counts
 from ingot.plans.snapshot import Snapshot
 from ingot.operators.joins import bounded_count
-from ingot.sources.feed_lines import judge_fields, latest_deliveries, parse, split_lines, typed_rows, width_ok
+from ingot.sources.feed_lines import bad_lines, judge_fields, latest_deliveries, parse, split_lines, typed_rows, width_ok
 from ingot.sources.publish import Warehouse, timed
 from ingot.sources.schemas import BRONZE, FEEDS, SILVER, text_columns, text_width
 from ingot.sources.tables import read_bronze, read_feed_lines, read_table
@@ -63,7 +64,7 @@ def _count(name: str = "rows"):
 
 def _error_fields(exc: Exception) -> tuple[str, str | None]:
     state = exc.getSqlState() if isinstance(exc, PySparkException) else None
-    return str(exc).splitlines()[0][:1000], state
+    return str(exc), state
 
 
 def write_audit(wh: Warehouse, run: str, rows: list[tuple]) -> None:
@@ -258,10 +259,16 @@ def _write_silver(
             )
         else:
             message, state = _error_fields(failure)
+            audit = rolled_back(audit)
             audit.append((run, "silver", table, None, None, t.seconds, "failed", message, state))
     return audit, failure
 
 
+def rolled_back(audit: list[tuple]) -> list[tuple]:
+    """Audit rows of tables that were written but, after a later failure, not published."""
+    return [(*row[:6], "rolled_back", *row[7:]) if row[6] == "ok" else row for row in audit]
+
+
 def load_silver(
     spark: SparkSession,
     bronze_dir: str,
@@ -294,30 +301,44 @@ def load_silver(
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
 
-def _write_gold(wh: Warehouse, run: str, star: G.Star) -> tuple[dict[str, int], list[tuple]]:
-    counts, audit = {}, []
+def _write_gold(wh: Warehouse, run: str, star: Callable[[], G.Star]) -> tuple[dict[str, int], list[tuple], Exception | None]:
+    """Write the star schema; the rows per table, the audit, and what stopped it, if anything did."""
+    counts, audit, failure = {}, [], None
     for name in GOLD_TABLES:
+        if failure is not None:
+            audit.append((run, "gold", name, None, None, 0.0, "rolled_back", None, None))
+            continue
         obs = Observation()
         with timed() as t:
-            wh.write(run, "gold", name, getattr(star, name).observe(obs, _count()))
-        counts[name] = obs.get["rows"]
-        audit.append((run, "gold", name, None, counts[name], t.seconds, "ok", None, None))
-    return counts, audit
+            try:
+                wh.write(run, "gold", name, getattr(star(), name).observe(obs, _count()))
+            except Exception as exc:
+                failure = exc
+        if failure is None:
+            counts[name] = obs.get["rows"]
+            audit.append((run, "gold", name, None, counts[name], t.seconds, "ok", None, None))
+        else:
+            audit = rolled_back(audit)
+            audit.append((run, "gold", name, None, None, t.seconds, "failed", *_error_fields(failure)))
+    return counts, audit, failure
 
 
 def register_gold_views(wh: Warehouse) -> None:
-    """Name the published star schema ``dim_customers``, ``dim_products`` and ``fact_sales``."""
+    """Name the published star schema ``dim_customers``, ``dim_products`` and ``fact_sales``, all of one run."""
+    run = wh.published()["gold"]
     for name in GOLD_TABLES:
-        wh.read("gold", name).createOrReplaceTempView(name)
+        wh.spark.read.parquet(wh.table_path(run, "gold", name)).createOrReplaceTempView(name)
 
 
 def publish_gold(spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the star schema from the bronze tables, publish the three tables together and name them."""
     wh = Warehouse(spark, warehouse_dir)
     run = wh.new_run()
-    star = Snapshot(spark, bronze_dir).star
-    counts, audit = _write_gold(wh, run, star)
+    snap = Snapshot(spark, bronze_dir)
+    counts, audit, failure = _write_gold(wh, run, lambda: snap.star)
     write_audit(wh, run, audit)
+    if failure is not None:
+        raise failure
     wh.publish({"gold": run})
     register_gold_views(wh)
     return spark.createDataFrame(
@@ -392,11 +413,19 @@ def refresh_warehouse(
         write_audit(wh, run, audit)
         raise failure
     silver = {t: spark.read.parquet(wh.table_path(run, "silver", t)) for t in FEEDS}
-    star = G.build_star(silver)
-    counts, gold_audit = _write_gold(wh, run, star)
+    star = cache(lambda: G.build_star(silver))
+    counts, gold_audit, failure = _write_gold(wh, run, star)
+    if failure is not None:
+        write_audit(wh, run, rolled_back(audit) + gold_audit)
+        raise failure
     stored = G.Star(*[spark.read.parquet(wh.table_path(run, "gold", n)) for n in GOLD_TABLES])
     snap = Snapshot(spark, bronze_dir, load_ts=load_ts, as_of=as_of, bronze=bronze, silver=silver, star=stored)
-    run_quality_checks(spark, bronze_dir, f"{wh.root}/runs/{run}/quality", snap)
+    try:
+        run_quality_checks(spark, bronze_dir, f"{wh.root}/runs/{run}/quality", snap)
+    except Exception as exc:
+        checks = (run, "quality", "summary", None, None, 0.0, "failed", *_error_fields(exc))
+        write_audit(wh, run, [*rolled_back(audit + gold_audit), checks])
+        raise
     write_audit(wh, run, audit + gold_audit)
     wh.publish({"silver": run, "gold": run})
     register_gold_views(wh)
@@ -407,11 +436,15 @@ def refresh_warehouse(
 
 # --- incremental sales ------------------------------------------------------------
 
+INCREMENTAL = "incremental"
 INCREMENTAL_COLUMNS = [f.name for f in BRONZE["crm_sales_details"].fields] + [
     "file_name", "line_no", "landed_at",
 ]
 
 
+_DELIVERY = "file_name string, landed_at timestamp_ntz, loaded_at timestamp_ntz"
+
+
 def incremental_sales_load(
     spark: SparkSession,
     landing_dir: str,
@@ -422,73 +455,65 @@ def incremental_sales_load(
 ) -> DataFrame:
     """Append landed sales deliveries to bronze in landing order, each exactly once.
 
-    The table is partitioned by file name.  Each run takes the deliveries not
-    yet in the delivery log, oldest first (at most ``deliveries_per_run``),
-    keeps the latest delivery of each file among them, overwrites those files'
-    partitions in one dynamic-overwrite job, quarantines their bad lines, and
-    only then logs the deliveries.  A run stopped before logging is redone by
-    the next run and overwrites the same partitions, so nothing is loaded twice
-    or skipped.  Returns the table after the last run.
+    Each run takes the deliveries that no published run has taken, oldest first
+    (at most ``deliveries_per_run``), and writes their good lines, bad lines and
+    a log of the deliveries to a folder of its own.  One publication makes them
+    visible together, so a run that stops before it leaves nothing behind.  A
+    reader sees the lines of each file's latest logged delivery: a correction
+    replaces all earlier rows, even if it holds no good line, and an older
+    delivery that turns up late replaces nothing.  Returns the table after the
+    last run.
     """
     wh = Warehouse(spark, warehouse_dir)
-    table_dir = f"{wh.root}/incremental/crm_sales_details"
-    quarantine_dir = f"{wh.root}/incremental/quarantine"
-    log_dir = f"{wh.root}/incremental/delivery_log"
     sales = read_feed_lines(spark, landing_dir).where(F.col("feed") == "crm_sales_details")
     deliveries = sales.select("file_name", "landed_at").distinct()
     runs = 0
     while max_runs is None or runs < max_runs:
-        pending = deliveries
-        if wh.exists(log_dir):
-            done = spark.read.parquet(log_dir).select("file_name", "landed_at")
-            pending = deliveries.join(done, ["file_name", "landed_at"], "left_anti")
+        done = _published_sales(wh, "deliveries", _DELIVERY).select("file_name", "landed_at")
+        pending = deliveries.join(done, ["file_name", "landed_at"], "left_anti")
         # The oldest pending deliveries; with a batch size this is a bounded top-N.
         ordered = pending.orderBy("landed_at", "file_name")
-        batch = (ordered.limit(deliveries_per_run) if deliveries_per_run else pending).checkpoint(
-            eager=True
-        )
+        batch = (ordered.limit(deliveries_per_run) if deliveries_per_run else pending).checkpoint(eager=True)
         if batch.isEmpty():
             break
         # A file delivered twice within the batch: its latest delivery wins.
         chosen = batch.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
         if bounded_count(chosen, 1_000_000) is not None:
             chosen = F.broadcast(chosen)
-        lines = sales.join(chosen, ["file_name", "landed_at"], "left_semi")
-        parsed = parse(lines, "crm_sales_details")
-        good = typed_rows(parsed, "crm_sales_details").join(chosen, "file_name")
-        (
-            good.select(*INCREMENTAL_COLUMNS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_name")
-            .parquet(table_dir)
-        )
-        bad = parsed.where(F.col("_reason").isNotNull()).select(
-            "file_name", "landed_at", "line_no", F.col("_reason").alias("reason")
-        )
-        (
-            bad.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_name")
-            .parquet(quarantine_dir)
-        )
+        parsed = parse(sales.join(chosen, ["file_name", "landed_at"], "left_semi"), "crm_sales_details")
+        run = wh.new_run()
+        good = typed_rows(parsed, "crm_sales_details", keep=["landed_at"])
+        wh.write(run, INCREMENTAL, "crm_sales_details", good.select(*INCREMENTAL_COLUMNS))
+        wh.write(run, INCREMENTAL, "quarantine", bad_lines(parsed).drop("feed"))
         stamp = F.lit(dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-        batch.select("file_name", "landed_at", stamp.alias("loaded_at")).write.mode(
-            "append"
-        ).parquet(log_dir)
+        wh.write(run, INCREMENTAL, "deliveries", batch.select("file_name", "landed_at", stamp.alias("loaded_at")))
+        wh.publish({f"{INCREMENTAL}/{run}": run})
         runs += 1
-    if not wh.exists(table_dir):
-        return spark.createDataFrame([], _incremental_schema())
-    return spark.read.schema(_incremental_schema()).parquet(table_dir).select(*INCREMENTAL_COLUMNS)
+    return incremental_sales(wh)
+
+
+def _published_sales(wh: Warehouse, table: str, schema: str | T.StructType) -> DataFrame:
+    """A table of all published incremental runs together."""
+    runs = [run for layer, run in wh.published().items() if layer.startswith(f"{INCREMENTAL}/")]
+    if not runs:
+        return wh.spark.createDataFrame([], schema)
+    return wh.spark.read.schema(schema).parquet(*[wh.table_path(run, INCREMENTAL, table) for run in runs])
+
+
+def incremental_sales(wh: Warehouse, table: str = "crm_sales_details") -> DataFrame:
+    """The rows, or the ``quarantine``, of the latest loaded delivery of each sales file."""
+    schema = _incremental_schema() if table == "crm_sales_details" else "file_name string, landed_at timestamp_ntz, line_no bigint, reason string"
+    log = _published_sales(wh, "deliveries", _DELIVERY)
+    current = log.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    if bounded_count(current, 1_000_000) is not None:
+        current = F.broadcast(current)
+    rows = _published_sales(wh, table, schema)
+    return rows.join(current, ["file_name", "landed_at"], "left_semi").select(rows.columns)
 
 
 def _incremental_schema() -> T.StructType:
-    fields = list(BRONZE["crm_sales_details"].fields) + [
-        T.StructField("line_no", T.LongType()),
-        T.StructField("landed_at", T.TimestampNTZType()),
-        T.StructField("file_name", T.StringType()),
-    ]
-    return T.StructType(fields)
+    lineage = [("file_name", T.StringType()), ("line_no", T.LongType()), ("landed_at", T.TimestampNTZType())]
+    return T.StructType([*BRONZE["crm_sales_details"].fields, *[T.StructField(n, t) for n, t in lineage]])
 
 
 # --- The same results in plain SQL (DuckDB dialect) ---------------------------------

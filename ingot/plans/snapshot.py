@@ -96,8 +96,11 @@ def published_snapshot(spark: SparkSession, bronze_dir: str, warehouse_dir: str)
     from ingot.sources.publish import Warehouse
 
     wh = Warehouse(spark, warehouse_dir)
-    silver = {t: wh.read("silver", t) for t in FEEDS}
-    star = G.Star(*[wh.read("gold", name) for name in ("dim_customers", "dim_products", "fact_sales")])
+    # One look at the publication log, so that all tables come from the same publication.
+    runs = wh.published()
+    stored = lambda layer, table: spark.read.parquet(wh.table_path(runs[layer], layer, table))
+    silver = {t: stored("silver", t) for t in FEEDS}
+    star = G.Star(*[stored("gold", name) for name in ("dim_customers", "dim_products", "fact_sales")])
     return Snapshot(spark, bronze_dir, silver=silver, star=star)
 
 

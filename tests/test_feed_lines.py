@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ingot.plans import ingest
+from ingot.sources.feed_lines import parse
 from ingot.sources.schemas import BRONZE, FEEDS, text_width
 from pyspark.sql import types as T
 
@@ -141,3 +142,12 @@ def test_typed_rows_match(spark, landed, feed):
     got = [tuple(r) for r in df.collect()]
     assert len(got) == len(set(got))
     assert set(got) == good[feed]
+
+
+def test_lines_of_any_length_are_judged(spark):
+    # Made-up lines: a very long quoted field, very many commas, and an integer before a carriage return.
+    lines = ['1,"' + "x" * 100_000 + '",a,b,S,M,2024-01-01', "," * 100_000, '"12\r",k,a,b,S,M,2024-01-01', "1,k,a,b,S,M,2024-01-01"]
+    rows = [("crm_cust_info", "f.csv", dt.datetime(2024, 1, 1), i, line) for i, line in enumerate(lines, 2)]
+    landed = spark.createDataFrame(rows, "feed string, file_name string, landed_at timestamp_ntz, line_no long, line string")
+    reasons = {r.line_no: r._reason for r in parse(landed, "crm_cust_info").collect()}
+    assert reasons == {2: "width", 3: "field_count", 4: "integer", 5: None}

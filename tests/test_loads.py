@@ -1,5 +1,6 @@
 """Loads: typed layers, strict all-or-nothing bronze, silver and gold publication, resumable increments."""
 
+import datetime as dt
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -120,6 +121,8 @@ def test_load_silver_publishes_all_or_nothing(spark, sf001, scratch):
     assert wh.published()["silver"] == before
     audit = L.read_audit(wh).where(F.col("status") == "failed").collect()
     assert [r.table_name for r in audit] == ["crm_sales_details"]
+    others = L.read_audit(wh).where(F.col("status") == "rolled_back").collect()
+    assert {r.table_name for r in others} == set(FEEDS) - {"crm_sales_details"}
 
 
 def test_publish_gold_and_refresh(spark, sf001, scratch):
@@ -185,8 +188,33 @@ def test_incremental_sales_load_resumes(spark, sf001, scratch):
     # Nothing is pending any more: another run changes nothing.
     again = {tuple(r) for r in L.incremental_sales_load(spark, sf001, f"{scratch}/b").collect()}
     assert again == want
-    log = spark.read.parquet(f"{scratch}/b/incremental/delivery_log")
-    assert log.count() == log.select("file_name", "landed_at").distinct().count()
+
+
+def _landing(spark, path, deliveries):
+    """Made-up sales deliveries: (file name, day it landed, data lines)."""
+    rows = [
+        ("crm_sales_details", name, dt.datetime(2024, 1, day), no, line)
+        for name, day, lines in deliveries
+        for no, line in enumerate(["header", *lines], 1)
+    ]
+    schema = "feed string, file_name string, landed_at timestamp_ntz, line_no long, line string"
+    spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{path}/feed_lines.parquet")
+
+
+def test_incremental_load_follows_the_latest_delivery(spark, scratch):
+    good = "SO1,P-1,7,20240101,20240102,20240103,{},1,{}"
+    landing, wh = f"{scratch}/landing", f"{scratch}/wh"
+    load = lambda: {(r.file_name, r.sls_sales) for r in L.incremental_sales_load(spark, landing, wh).collect()}
+    _landing(spark, landing, [("a.csv", 5, [good.format(5, 5)]), ("b.csv", 5, [good.format(6, 6)])])
+    assert load() == {("a.csv", 5), ("b.csv", 6)}
+    # An older delivery that turns up late replaces nothing.
+    _landing(spark, landing, [("a.csv", 3, [good.format(9, 9)])])
+    assert load() == {("a.csv", 5), ("b.csv", 6)}
+    # A correction without a good line replaces the file's earlier rows.
+    _landing(spark, landing, [("b.csv", 8, ["broken"])])
+    assert load() == {("a.csv", 5)}
+    bad = L.incremental_sales(Warehouse(spark, wh), "quarantine").collect()
+    assert [(r.file_name, r.reason) for r in bad] == [("b.csv", "field_count")]
 
 
 def test_enforce_widths_matches_sql(spark, sf001):

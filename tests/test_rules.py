@@ -209,3 +209,12 @@ def test_repeated_erp_ids_multiply_customers_and_sales(spark):
     assert fact.count() == 4
     assert fact.select("product_key").distinct().count() == 2
     assert fact.select("customer_key").distinct().count() == 2
+
+
+def test_a_negative_date_of_eight_characters_fails(spark):
+    from ingot.functions.cleanse import int_to_date
+
+    values = spark.createDataFrame([(-1239799,)], "v int")
+    with pytest.raises(Exception):
+        values.select(int_to_date("v")).collect()
+    assert values.select(int_to_date("v", lenient=True)).first()[0] is None
