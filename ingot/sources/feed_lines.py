@@ -46,9 +46,9 @@ DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 REASONS = ("field_count", "integer", "date", "width")
 
 # Feeds whose text cells are cut to their declared width when the excess is
-# only spaces (the sales loader stores them that way); other feeds keep text
+# only spaces (sales and customer tables store them that way); other feeds keep text
 # exactly as landed.
-CUT_TRAILING_SPACES = {"crm_sales_details"}
+CUT_TRAILING_SPACES = {"crm_cust_info", "crm_sales_details"}
 
 LINEAGE = ["file_name", "line_no"]
 

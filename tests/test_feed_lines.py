@@ -88,7 +88,7 @@ def judge(feed, line):
             typed.append(dt.date.fromisoformat(v))
         else:
             w = text_width(feed, f.name)
-            typed.append(v[:w] if feed == "crm_sales_details" and len(v) > w else v)
+            typed.append(v[:w] if feed != "crm_prd_info" and len(v) > w else v)
     return None, typed
 
 
