@@ -21,16 +21,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingot.llm.batches import ragged_take
+from ingot.llm.batches import filled, ragged_take, slices
 from ingot.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
 # A worker forgets its stretches when it holds more than this many; ids do not depend on it.
-CACHED_STRETCHES = 600_000
+CACHED_STRETCHES = 500_000
 # Bytes of new stretches that walk the trie at once.
-WALK_BYTES = 1 << 20
+WALK_BYTES = 1 << 19
+# Bytes of text that are split into stretches at once.
+TEXT_BYTES = 4 << 20
 IN_BYTES = -2
 _STRETCH = re.compile(r" *[^ ]+| +")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -221,7 +223,8 @@ def encode_pieces(text: Column, path: str) -> Column:
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(model(path).encode_all([t or "" for t in texts.to_pylist()]), pa.binary())
+        ids = [model(path).encode_all(part.to_pylist()) for part in slices(filled(texts), TEXT_BYTES)]
+        return pa.array([own for part in ids for own in part], pa.binary())
 
     return encode.asNondeterministic()(text)
 
