@@ -24,6 +24,7 @@ from ingot.operators.history import current_rows
 from ingot.operators.joins import BROADCAST_ROW_LIMIT, hot_keys, left_join
 from ingot.operators.keys import sequence_key
 from ingot.plans import silver as S
+from ingot.sources.feed_lines import LINEAGE
 
 DIM_CUSTOMER_COLUMNS = [
     "customer_id",
@@ -170,6 +171,7 @@ def build_fact_sales(
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *[c for c in LINEAGE if c in sales.columns],
     )
 
 

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from ingot.sources.feed_lines import bad_lines, latest_deliveries, parse, typed_rows
+from ingot.sources.publish import Warehouse
 from ingot.sources.schemas import FEEDS
 from ingot.sources.tables import read_feed_lines
 
@@ -39,18 +40,24 @@ def validate_feed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     return quarantine(latest_lines(spark, landing_dir))
 
 
-def ingest_files(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
-    """Good data lines of ``feed`` as typed bronze rows with their file and line number."""
-    return typed_rows(parsed_feed(spark, landing_dir, feed), feed)
+def ingest_files(spark: SparkSession, landing_dir: str, feed: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the good data lines of ``feed`` as typed bronze rows and the bad ones in quarantine.
+
+    Returns the stored rows, with the file and line each came from.
+    """
+    wh = Warehouse(spark, warehouse_dir)
+    parsed = parsed_feed(spark, landing_dir, feed)
+    wh.replace(f"{feed}_quarantine", bad_lines(parsed))
+    return wh.replace(f"{feed}_files", typed_rows(parsed, feed))
 
 
-def ingest_sales_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return ingest_files(spark, landing_dir, "crm_sales_details")
+def ingest_sales_files(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return ingest_files(spark, landing_dir, "crm_sales_details", warehouse_dir)
 
 
-def ingest_customer_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return ingest_files(spark, landing_dir, "crm_cust_info")
+def ingest_customer_files(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return ingest_files(spark, landing_dir, "crm_cust_info", warehouse_dir)
 
 
-def ingest_product_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return ingest_files(spark, landing_dir, "crm_prd_info")
+def ingest_product_files(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return ingest_files(spark, landing_dir, "crm_prd_info", warehouse_dir)

@@ -3,7 +3,7 @@
 Every load writes a whole run first and publishes it in one step (see
 ``ingot.sources.publish``), so a failure leaves the previous layer readable and
 a rerun replaces rather than appends.  Each step records an audit row with its
-row counts, elapsed seconds, status and error.  Row counts are taken with
+row counts, elapsed seconds, status and error.  Rows written are counted with
 ``DataFrame.observe`` during the writes themselves, never by a second pass.
 """
 
@@ -24,6 +24,7 @@ from ingot.plans.checks import QUALITY_QUERIES, row_check_counts
 from ingot.plans.snapshot import Snapshot
 from ingot.operators.joins import bounded_count
 from ingot.sources.feed_lines import bad_lines, judge_fields, latest_deliveries, parse, split_lines, typed_rows, width_ok
+from ingot.session import scratch_path
 from ingot.sources.publish import Warehouse, timed
 from ingot.sources.schemas import BRONZE, FEEDS, SILVER, text_columns, text_width
 from ingot.sources.tables import read_bronze, read_feed_lines, read_table
@@ -58,7 +59,7 @@ AUDIT_SCHEMA = T.StructType(
 )
 
 
-def _count(name: str = "rows"):
+def row_count(name: str = "rows"):
     return F.count(F.lit(1)).alias(name)
 
 
@@ -67,6 +68,11 @@ def _error_fields(exc: Exception) -> tuple[str, str | None]:
     return str(exc), state
 
 
+def audit_failure(run: str, layer: str, table: str, seconds: float, exc: Exception) -> tuple:
+    """The audit row of a table whose step failed."""
+    return (run, layer, table, None, None, seconds, "failed", *_error_fields(exc))
+
+
 def write_audit(wh: Warehouse, run: str, rows: list[tuple]) -> None:
     """Record audit rows of a run (a handful of rows, one per table)."""
     audit = wh.spark.createDataFrame(rows, AUDIT_SCHEMA)
@@ -112,7 +118,8 @@ def create_layers(
             if replace:
                 spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
             spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {layer}.{table} ({', '.join(columns)}) USING parquet"
+                f"CREATE TABLE IF NOT EXISTS {layer}.{table} ({', '.join(columns)}) USING parquet "
+                f"LOCATION '{wh.root}/catalog/{layer}/{table}-{wh.new_run()}'"
             )
     schema = "layer string, table_name string, position int, column_name string, data_type string, max_chars int"
     return spark.createDataFrame(rows, schema)
@@ -128,7 +135,7 @@ def width_violations(df: DataFrame, table: str) -> DataFrame:
     )
     exploded = df.select(F.explode(cells).alias("cell")).select("cell.*")
     bad = exploded.where(F.col("value").isNotNull() & _over_width(table))
-    return bad.groupBy("column_name", "value").agg(_count()).select(
+    return bad.groupBy("column_name", "value").agg(row_count()).select(
         F.lit(table).alias("table_name"),
         "column_name",
         "value",
@@ -154,6 +161,20 @@ def enforce_widths(spark: SparkSession, bronze_dir: str) -> DataFrame:
 # --- bronze ---------------------------------------------------------------------
 
 
+SPLIT_LINES = "split_lines"
+
+
+def staged_lines(wh: Warehouse, run: str, lines: DataFrame) -> DataFrame:
+    """The data lines split into fields, stored by feed.
+
+    Every line is split once; each feed is then typed from its own partition
+    instead of rescanning all landed lines.
+    """
+    path = wh.table_path(run, "staging", SPLIT_LINES)
+    split_lines(lines).write.mode("overwrite").partitionBy("feed").parquet(path)
+    return wh.spark.read.schema(_SPLIT_SCHEMA).parquet(path)
+
+
 def load_bronze(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Strict refresh of the six bronze tables from the latest delivery of every landed file.
 
@@ -170,11 +191,7 @@ def load_bronze_lines(spark: SparkSession, landed: DataFrame, warehouse_dir: str
     wh = Warehouse(spark, warehouse_dir)
     run = wh.new_run()
     lines = latest_deliveries(landed)
-    # Split every landed line once, stored by feed; each feed is then typed
-    # from its own partition instead of rescanning all landed lines.
-    split_path = wh.table_path(run, "staging", "split_lines")
-    split_lines(lines).write.mode("overwrite").partitionBy("feed").parquet(split_path)
-    split = spark.read.schema(_SPLIT_SCHEMA).parquet(split_path)
+    split = staged_lines(wh, run, lines)
     width = max(len(BRONZE[f].fields) for f in FEEDS)
     parsed = [
         judge_fields(split, feed, ["feed", "file_name", "line_no"]).select(
@@ -185,7 +202,7 @@ def load_bronze_lines(spark: SparkSession, landed: DataFrame, warehouse_dir: str
         for feed in FEEDS
     ]
     staged_path = wh.write(run, "staging", "parsed_lines", reduce(DataFrame.unionByName, parsed))
-    wh.remove_own(split_path)
+    wh.remove_own(wh.table_path(run, "staging", SPLIT_LINES))
     staged = spark.read.parquet(staged_path)
     files = lines.groupBy("feed").agg(F.count_distinct("file_name").alias("files"))
     counts = staged.groupBy("feed").agg(
@@ -210,7 +227,7 @@ def load_bronze_lines(spark: SparkSession, landed: DataFrame, warehouse_dir: str
             rows = typed_rows(staged.where(F.col("feed") == feed), feed).drop("file_name", "line_no")
             obs = Observation()
             with timed() as t:
-                wh.write(run, "bronze", feed, rows.observe(obs, _count()))
+                wh.write(run, "bronze", feed, rows.observe(obs, row_count()))
             n = obs.get["rows"]
             audit.append((run, "bronze", feed, n, n, t.seconds, "loaded", None, None))
         wh.publish({"bronze": run})
@@ -234,7 +251,7 @@ def load_bronze_lines(spark: SparkSession, landed: DataFrame, warehouse_dir: str
 # --- silver ---------------------------------------------------------------------
 
 
-def _write_silver(
+def write_silver(
     wh: Warehouse, run: str, bronze: dict[str, DataFrame], load_ts: dt.datetime, as_of: dt.date
 ) -> tuple[list[tuple], Exception | None]:
     audit, failure = [], None
@@ -242,20 +259,21 @@ def _write_silver(
         if failure is not None:
             audit.append((run, "silver", table, None, None, 0.0, "rolled_back", None, None))
             continue
-        read_obs, write_obs = Observation(), Observation()
-        source = bronze[table].observe(read_obs, _count())
+        source, written = bronze[table], Observation()
         if table == "erp_cust_az12":
             cleansed = S.cleanse_demographics(source, load_ts, as_of)
         else:
             cleansed = S.cleanse(table, source, load_ts)
         with timed() as t:
             try:
-                wh.write(run, "silver", table, cleansed.observe(write_obs, _count()))
+                wh.write(run, "silver", table, cleansed.observe(written, row_count()))
+                # Parquet files know their row counts.
+                read = source.count()
             except Exception as exc:
                 failure = exc
         if failure is None:
             audit.append(
-                (run, "silver", table, read_obs.get["rows"], write_obs.get["rows"], t.seconds, "ok", None, None)
+                (run, "silver", table, read, written.get["rows"], t.seconds, "ok", None, None)
             )
         else:
             message, state = _error_fields(failure)
@@ -286,7 +304,7 @@ def load_silver(
     wh = Warehouse(spark, warehouse_dir)
     run = wh.new_run()
     bronze = {t: read_bronze(spark, bronze_dir, t) for t in FEEDS}
-    audit, failure = _write_silver(wh, run, bronze, load_ts, as_of)
+    audit, failure = write_silver(wh, run, bronze, load_ts, as_of)
     write_audit(wh, run, audit)
     if failure is not None:
         raise failure
@@ -301,7 +319,7 @@ def load_silver(
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
 
-def _write_gold(wh: Warehouse, run: str, star: Callable[[], G.Star]) -> tuple[dict[str, int], list[tuple], Exception | None]:
+def write_gold(wh: Warehouse, run: str, star: Callable[[], G.Star]) -> tuple[dict[str, int], list[tuple], Exception | None]:
     """Write the star schema; the rows per table, the audit, and what stopped it, if anything did."""
     counts, audit, failure = {}, [], None
     for name in GOLD_TABLES:
@@ -311,7 +329,7 @@ def _write_gold(wh: Warehouse, run: str, star: Callable[[], G.Star]) -> tuple[di
         obs = Observation()
         with timed() as t:
             try:
-                wh.write(run, "gold", name, getattr(star(), name).observe(obs, _count()))
+                wh.write(run, "gold", name, getattr(star(), name).observe(obs, row_count()))
             except Exception as exc:
                 failure = exc
         if failure is None:
@@ -330,12 +348,36 @@ def register_gold_views(wh: Warehouse) -> None:
         wh.spark.read.parquet(wh.table_path(run, "gold", name)).createOrReplaceTempView(name)
 
 
+def name_layers(wh: Warehouse) -> None:
+    """Point ``bronze.<feed>``, ``silver.<feed>`` and ``gold.<table>`` at the published tables.
+
+    The names are external tables of the session catalog: they outlive the
+    session where the catalog does, and dropping one deletes no data.  Names
+    move one by one; a reader that must not straddle two runs uses
+    ``published_snapshot``.
+    """
+    spark = wh.spark
+    for layer, run in wh.published().items():
+        if layer not in LAYERS:
+            continue
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer} LOCATION '{wh.root}/catalog/{layer}'")
+        for table in GOLD_TABLES if layer == "gold" else FEEDS:
+            name, path = f"{layer}.{table}", wh.table_path(run, layer, table)
+            if spark.catalog.tableExists(name):
+                if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                    raise ValueError(f"{name} is a managed table; it is not replaced")
+                spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                spark.catalog.refreshTable(name)
+            else:
+                spark.catalog.createTable(name, path, "parquet")
+
+
 def publish_gold(spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the star schema from the bronze tables, publish the three tables together and name them."""
     wh = Warehouse(spark, warehouse_dir)
     run = wh.new_run()
     snap = Snapshot(spark, bronze_dir)
-    counts, audit, failure = _write_gold(wh, run, lambda: snap.star)
+    counts, audit, failure = write_gold(wh, run, lambda: snap.star)
     write_audit(wh, run, audit)
     if failure is not None:
         raise failure
@@ -358,32 +400,29 @@ def run_quality_checks(
     """Every check and profile over one snapshot: rows returned, and whether each check passed.
 
     The snapshot's silver tables and fact are checkpointed first, so the checks
-    read stored rows.  With ``out_dir`` each query's rows are written to
-    ``out_dir/<query>`` (offending rows of a failing check are kept) and the
-    summary to ``out_dir/summary``, counting during the same write.
+    read stored rows.  The row checks of a table are counted together in one
+    scan.  The offending rows of each failing check are kept in
+    ``out_dir/<query>`` and the summary in ``out_dir/summary`` (by default in a
+    new scratch folder); a check that passes needs no second scan.
     """
     if snap is None:
         snap = Snapshot(spark, bronze_dir).materialize()
-    # Without an output folder, all row checks of a table are counted in one scan.
-    shared = {} if out_dir else row_check_counts(snap)
+    out_dir = out_dir or scratch_path(spark, "quality")
+    shared = row_check_counts(snap)
     rows = []
     for name, (kind, query) in QUALITY_QUERIES.items():
-        if name in shared:
-            n = shared[name]
-        elif out_dir:
+        n = shared.get(name)
+        if n != 0:
             obs = Observation()
-            query(spark, bronze_dir, snap).observe(obs, _count()).write.mode("overwrite").parquet(
+            query(spark, bronze_dir, snap).observe(obs, row_count()).write.mode("overwrite").parquet(
                 f"{out_dir}/{name}"
             )
             n = obs.get["rows"]
-        else:
-            n = query(spark, bronze_dir, snap).count()
         rows.append((name, kind, n, (n == 0) if kind == "check" else None))
     summary = spark.createDataFrame(
         rows, "query_name string, kind string, rows bigint, passed boolean"
     )
-    if out_dir:
-        summary.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/summary")
+    summary.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/summary")
     return summary
 
 
@@ -408,13 +447,13 @@ def refresh_warehouse(
     wh = Warehouse(spark, warehouse_dir)
     run = wh.new_run()
     bronze = {t: read_bronze(spark, bronze_dir, t) for t in FEEDS}
-    audit, failure = _write_silver(wh, run, bronze, load_ts, as_of)
+    audit, failure = write_silver(wh, run, bronze, load_ts, as_of)
     if failure is not None:
         write_audit(wh, run, audit)
         raise failure
     silver = {t: spark.read.parquet(wh.table_path(run, "silver", t)) for t in FEEDS}
     star = cache(lambda: G.build_star(silver))
-    counts, gold_audit, failure = _write_gold(wh, run, star)
+    counts, gold_audit, failure = write_gold(wh, run, star)
     if failure is not None:
         write_audit(wh, run, rolled_back(audit) + gold_audit)
         raise failure

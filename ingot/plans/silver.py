@@ -5,20 +5,19 @@ Apart from the customer de-duplication and the product validity window, every
 step is one projection of native column expressions (no shuffle).  All six
 share one load stamp and one as-of date, passed in, so that a whole load is
 stamped alike and reruns are reproducible.
-
-Each ``*_SQL`` constant states the same table in plain SQL over the bronze
-tables; the tests run it in DuckDB and compare.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingot.functions import cleanse as C
 from ingot.operators.history import latest_per_key, validity_end
+from ingot.sources.feed_lines import LINEAGE
 from ingot.sources.schemas import AUDIT_COLUMN
 from ingot.sources.tables import read_bronze
 
@@ -31,27 +30,29 @@ def load_stamp(load_ts: dt.datetime = LOAD_TS):
     return F.lit(load_ts.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz").alias(AUDIT_COLUMN)
 
 
-def cleanse_customers(bronze: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
-    """Latest record per customer id, names trimmed, marital status and gender decoded.
+# Of a customer's records with the same date, the one smallest in these columns is kept.
+CUSTOMER_TIES = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
 
-    ``cst_key`` is not trimmed.  This is the only silver step that drops rows.
-    """
-    latest = latest_per_key(
-        bronze,
-        "cst_id",
-        "cst_create_date",
-        ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"],
-    )
-    return latest.select(
+
+def customer_columns() -> list[Column]:
+    """A customer record's id and attributes, cleansed."""
+    return [
         F.col("cst_id").cast("bigint").alias("cst_id"),
-        "cst_key",
+        F.col("cst_key"),
         C.trim_spaces("cst_firstname").alias("cst_firstname"),
         C.trim_spaces("cst_lastname").alias("cst_lastname"),
         C.marital_status("cst_marital_status").alias("cst_marital_status"),
         C.crm_gender("cst_gndr").alias("cst_gndr"),
-        "cst_create_date",
-        load_stamp(load_ts),
-    )
+    ]
+
+
+def cleanse_customers(bronze: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
+    """Latest record per customer id, names trimmed, marital status and gender decoded.
+
+    ``cst_key`` is not trimmed.  This is the only silver step that drops rows.
+    """
+    latest = latest_per_key(bronze, "cst_id", "cst_create_date", CUSTOMER_TIES)
+    return latest.select(*customer_columns(), "cst_create_date", load_stamp(load_ts))
 
 
 def cleanse_products(bronze: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
@@ -83,7 +84,7 @@ def cleanse_sales(
     """Order lines with real dates and repaired amounts; one projection, no shuffle.
 
     Both repairs read the raw amounts, so a repaired line can still be
-    inconsistent.  An eight-digit date that is no calendar date fails the job
+    inconsistent.  The file and line a row came from are kept where known.  An eight-digit date that is no calendar date fails the job
     unless ``lenient_dates``.
     """
     s, q, p = "sls_sales", "sls_quantity", "sls_price"
@@ -99,9 +100,25 @@ def cleanse_sales(
         F.col(q),
         C.repaired_price(s, q, p).alias(p),
         load_stamp(load_ts),
+        *[c for c in LINEAGE if c in bronze.columns],
     )
 
 
+def unusable_sale() -> Column:
+    """Whether ``cleanse_sales`` would fail on a bronze order line: an impossible date or an overflow."""
+    s, q, p = [F.col(c).cast("bigint") for c in ("sls_sales", "sls_quantity", "sls_price")]
+    too_large = lambda value: value.isNotNull() & value.try_cast("int").isNull()
+    dates = [F.col(c) for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")]
+    impossible = [
+        F.coalesce(F.length(d.cast("string")) == 8, F.lit(False)) & C.int_to_date(d, lenient=True).isNull()
+        for d in dates
+    ]
+    quotient = F.when(p.isNull() | (p <= 0), F.call_function("div", s, F.nullif(q, F.lit(0))))
+    # The absolute value of the least integer is itself out of range.
+    overflows = too_large(F.abs(p)) | too_large(q * F.abs(p)) | too_large(quotient)
+    return reduce(lambda a, b: a | b, impossible) | overflows
+
+
 def cleanse_demographics(
     bronze: DataFrame, load_ts: dt.datetime = LOAD_TS, as_of: dt.date = AS_OF
 ) -> DataFrame:

@@ -172,10 +172,16 @@ def parse(lines: DataFrame, feed: str) -> DataFrame:
     return judge_fields(split, feed, lines.columns)
 
 
-def typed_rows(parsed: DataFrame, feed: str, *, keep: list[str] | tuple = ()) -> DataFrame:
-    """Good lines of ``parse`` output as bronze rows of ``feed``, plus ``file_name``, ``line_no`` and ``keep``."""
+def typed_rows(
+    parsed: DataFrame, feed: str, *, keep: list[str] | tuple = (), cut: bool | None = None
+) -> DataFrame:
+    """Good lines of ``parse`` output as bronze rows of ``feed``, plus ``file_name``, ``line_no`` and ``keep``.
+
+    ``cut`` says whether text over its width, which then ends in spaces only,
+    is cut to the width; by default that depends on the feed.
+    """
     schema = BRONZE[feed]
-    cut = feed in CUT_TRAILING_SPACES
+    cut = feed in CUT_TRAILING_SPACES if cut is None else cut
     columns = []
     for i, f in enumerate(schema.fields):
         v = F.col(f"_v{i}")

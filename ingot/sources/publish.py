@@ -97,6 +97,13 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return path
 
+    def replace(self, table: str, df: DataFrame) -> DataFrame:
+        """Write a table of its own, make it current in place of its earlier contents, and return it."""
+        run = self.new_run()
+        path = self.write(run, table, table, df)
+        self.publish({table: run})
+        return self.spark.read.parquet(path)
+
     # --- publication log ---
 
     def _log_dir(self) -> str:
