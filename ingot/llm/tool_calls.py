@@ -62,37 +62,41 @@ def canonical(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
-def checked_call(call_id: str, name: str | None, arguments: str | None, result: str | None, schemas: dict) -> tuple[str | None, str]:
-    """What is wrong with a call, and its message: the call with its arguments and result."""
+def checked_call(call_id: str, name: str | None, arguments: str | None, results: list[str] | None, schemas: dict) -> tuple[str | None, str]:
+    """What is wrong with a call, and its message: the call with its arguments and result.
+
+    Several different results are written as a list.
+    """
     try:
         value = json.loads(arguments or "{}", parse_constant=lambda text: math.nan)
         canonical(value)
         wrong = problem(value, schemas[name]) if name in schemas else "unknown tool"
     except (ValueError, RecursionError):
         value, wrong = arguments, "arguments: not JSON"
-    if wrong is None and result is None:
+    if wrong is None and not results:
         wrong = "no result"
+    result = results if results and len(results) > 1 else results[0] if results else None
     return wrong, canonical({"id": call_id, "name": name, "arguments": value, "result": result})
 
 
 def layers(calls: DataFrame) -> DataFrame:
-    """``(_conv, _call, layer)`` of calls with distinct ids; calls in or behind a circle get none.
+    """``(_row, layer)`` of calls; calls in or behind a circle get none.
 
-    One round of joins for each layer.  Needs that name no call of the
-    conversation are ignored.
+    One round of joins for each layer.  A need is met once all calls of that id
+    are done.  Needs that name no call of the conversation are ignored.
     """
-    ids = calls.select("_conv", "_call")
-    needs = calls.select("_conv", "_call", F.explode("_after").alias("_needs")).distinct()
-    needs = needs.join(ids.withColumnRenamed("_call", "_needs"), ["_conv", "_needs"], "left_semi").checkpoint()
+    ids = calls.select("_row", "_conv", "_call")
+    named = lambda rows: rows.select("_conv", F.col("_call").alias("_needs"))
+    needs = calls.select("_row", "_conv", F.explode("_after").alias("_needs")).distinct()
+    needs = needs.join(named(ids), ["_conv", "_needs"], "left_semi").checkpoint()
     waiting, done, number = ids, None, 0
     while True:
-        ready = waiting.join(needs, ["_conv", "_call"], "left_anti").withColumn("layer", F.lit(number)).checkpoint()
+        ready = waiting.join(needs, "_row", "left_anti").select("_row", F.lit(number).alias("layer")).checkpoint()
         done = ready if done is None else done.unionByName(ready)
         if ready.isEmpty():
             return done
-        settled = ready.select("_conv", "_call")
-        waiting = waiting.join(settled, ["_conv", "_call"], "left_anti").checkpoint()
-        needs = needs.join(settled.withColumnRenamed("_call", "_needs"), ["_conv", "_needs"], "left_anti").checkpoint()
+        waiting = waiting.join(ready, "_row", "left_anti").checkpoint()
+        needs = needs.join(named(waiting), ["_conv", "_needs"], "left_semi").checkpoint()
         number += 1
 
 
@@ -101,18 +105,20 @@ def linked_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, d
 
     ``calls`` has conv_id, call_id, name, arguments (JSON text) and after (ids of
     calls it builds on); ``results`` has conv_id, call_id and content;
-    ``schemas`` maps tool names to the schemas of their arguments.  Calls with
-    the same id count once and the least of them is taken, likewise results.
+    ``schemas`` maps tool names to the schemas of their arguments.  Fully equal
+    calls count once.  Different calls with the same id keep a row each and say
+    so; nothing tells whose their results are, so each has all of them.
     Calls without conversation or id are left out, for nothing can answer them.
     Calls that wait for each other in a circle have no layer and say so.
     """
     checkpoint_root(calls.sparkSession)
-    first = F.min(F.struct(F.col("name"), F.col("arguments"), F.col("after")))
+    conv, call = F.col("conv_id").alias("_conv"), F.col("call_id").alias("_call")
     known = calls.where("conv_id IS NOT NULL AND call_id IS NOT NULL")
-    known = known.groupBy(F.col("conv_id").alias("_conv"), F.col("call_id").alias("_call")).agg(first.alias("_first"))
-    known = known.select("_conv", "_call", "_first.name", "_first.arguments", F.col("_first.after").alias("_after")).checkpoint()
-    answers = results.where("content IS NOT NULL").groupBy(F.col("conv_id").alias("_conv"), F.col("call_id").alias("_call"))
-    answers = answers.agg(F.count(F.lit(1)).alias("n_results"), F.min("content").alias("_content"))
+    known = known.select(conv, call, "name", "arguments", F.col("after").alias("_after")).distinct()
+    known = known.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    repeated = known.groupBy("_conv", "_call").agg(F.count(F.lit(1)).alias("_calls")).where("_calls > 1")
+    answers = results.where("content IS NOT NULL").groupBy(conv, call)
+    answers = answers.agg(F.count(F.lit(1)).alias("n_results"), F.array_sort(F.collect_set("content")).alias("_contents"))
 
     @F.arrow_udf(StructType().add("problem", StringType()).add("message", StringType()))
     def check(ids: pa.Array, names: pa.Array, arguments: pa.Array, contents: pa.Array) -> pa.Array:
@@ -121,13 +127,14 @@ def linked_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, d
         columns = [pa.array([f[i] for f in found], pa.string()) for i in range(2)]
         return pa.StructArray.from_arrays(columns, ["problem", "message"])
 
-    joined = known.join(answers, ["_conv", "_call"], "left").join(layers(known), ["_conv", "_call"], "left")
-    judged = joined.withColumn("_judged", check.asNondeterministic()("_call", "name", "arguments", "_content"))
+    joined = known.join(answers, ["_conv", "_call"], "left").join(repeated, ["_conv", "_call"], "left").join(layers(known), "_row", "left")
+    judged = joined.withColumn("_judged", check.asNondeterministic()("_call", "name", "arguments", "_contents"))
+    wrong = F.when(F.col("layer").isNull(), "waits for itself").otherwise(F.col("_judged.problem"))
     return judged.select(
         F.col("_conv").alias("conv_id"),
         F.col("_call").alias("call_id"),
         "layer",
         F.coalesce("n_results", F.lit(0)).alias("n_results"),
-        F.when(F.col("layer").isNull(), "waits for itself").otherwise(F.col("_judged.problem")).alias("problem"),
+        F.when(F.col("_calls").isNull(), wrong).otherwise(F.concat_ws("; ", F.lit("repeated id"), wrong)).alias("problem"),
         F.col("_judged.message").alias("message"),
     )

@@ -120,4 +120,35 @@ def test_tool_calls(spark):
         (2, "g"): (0, 0, "no result"),
     }
     message = linked.where("conv_id = 1 AND call_id = 'a'").first().message
-    assert message == '{"arguments":{"x":1},"id":"a","name":"add","result":"z"}' and json.loads(message)
+    assert message == '{"arguments":{"x":1},"id":"a","name":"add","result":["z","é"]}' and json.loads(message)
+
+
+def test_calls_that_share_an_id_all_stay(spark):
+    # A made-up chat that names the first call of every turn alike.
+    calls = [
+        (1, "call_0", "add", '{"x": 1}', []),
+        (1, "call_0", "add", '{"x": 1}', []),
+        (1, "call_0", "add", '{"x": 2}', ["call_1"]),
+        (1, "call_0", "sub", '{"x": 1}', None),
+        (1, "call_1", "add", '{"x": 3}', []),
+        (1, "call_2", "add", '{"x": 4}', ["call_0"]),
+        (2, "call_0", "add", '{"x": 1}', []),
+    ]
+    results = [(1, "call_0", "2"), (1, "call_0", "1"), (1, "call_0", "2"), (1, "call_1", "3"), (1, "call_2", "4"), (2, "call_0", "1")]
+    linked = tool_calls.linked_tool_calls(
+        spark.createDataFrame(calls, "conv_id long, call_id string, name string, arguments string, after array<string>"),
+        spark.createDataFrame(results, "conv_id long, call_id string, content string"),
+        {"add": {"type": "object"}},
+    )
+    got = []
+    for r in linked.collect():
+        message = json.loads(r.message)
+        got.append((r.conv_id, r.call_id, message["name"], message["arguments"]["x"], r.layer, r.n_results, r.problem, message["result"]))
+    assert sorted(got) == [
+        (1, "call_0", "add", 1, 0, 3, "repeated id", ["1", "2"]),
+        (1, "call_0", "add", 2, 1, 3, "repeated id", ["1", "2"]),
+        (1, "call_0", "sub", 1, 0, 3, "repeated id; unknown tool", ["1", "2"]),
+        (1, "call_1", "add", 3, 0, 1, None, "3"),
+        (1, "call_2", "add", 4, 2, 1, None, "4"),
+        (2, "call_0", "add", 1, 0, 1, None, "1"),
+    ]
