@@ -20,8 +20,8 @@ from ingot.llm.simhash import without_near_duplicates
 from ingot.session import scratch_path
 from ingot.sources.tables import read_table
 
-# Below this share of the votes a text is in no language: it has hardly a word of any.
-LEAST_LANGUAGE_SCORE = 0.2
+# Below this fit a text is in no learnt language: too few of its n-grams are usual in the closest one.
+LEAST_LANGUAGE_FIT = 0.45
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,7 +32,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def documents_in_a_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text is in one of the languages learnt from the corpus."""
     found = F.col("_language")
-    kept = (found["lang_pred"] != UNKNOWN) & (found["score"] >= LEAST_LANGUAGE_SCORE)
+    kept = (found["lang_pred"] != UNKNOWN) & (found["fit"] >= LEAST_LANGUAGE_FIT)
     return identified_documents(docs).where(kept).drop("_language")
 
 

@@ -9,6 +9,10 @@ largest corrected count decides.
 
 The n-grams are learnt from labelled documents: counted by Spark per language,
 and kept for a language where they are frequent in it, compared with the rest.
+
+Votes only tell languages from each other.  Whether a text is in the language
+found at all shows in the share of its n-grams that are usual there.  A second
+filter holds each language's usual n-grams, whatever other languages there are.
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ SLOT_BITS = 18
 HASHES = 2
 # A language contains an n-gram if its share there is at least this part of the greatest share.
 LEAST_PART = 0.3
+# The most frequent n-grams of a language, up to this part of its text, are usual there.
+USUAL_PART = 0.9
 
 _MIX = tuple(np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
@@ -83,31 +89,51 @@ def slots(grams: np.ndarray) -> list[np.ndarray]:
     return [(m >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for m in mixed]
 
 
+def bit_sliced(grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Slots with a bit for each set of n-gram hashes, and each set's rate of false positives."""
+    masks = np.zeros(1 << SLOT_BITS, np.uint64)
+    for i, own in enumerate(grams):
+        for slot in slots(np.asarray(own).astype(np.int64).view(np.uint64)):
+            masks[slot] |= np.uint64(1 << i)
+    filled_share = [np.mean(masks >> np.uint64(i) & np.uint64(1)) for i in range(len(grams))]
+    return masks, np.array(filled_share) ** HASHES
+
+
 @dataclass
 class LanguageFilter:
-    """Bit-sliced Bloom filters of several languages; bit i of a slot belongs to ``languages[i]``."""
+    """Bit-sliced Bloom filters of several languages; bit i of a slot belongs to ``languages[i]``.
+
+    ``masks`` hold the n-grams that vote, ``usual_masks`` those usual in a
+    language, which make up the share ``expected`` of its texts.
+    """
 
     languages: list[str]
     masks: np.ndarray
     false_rates: np.ndarray
+    usual_masks: np.ndarray
+    usual_false_rates: np.ndarray
+    expected: np.ndarray
 
     @classmethod
-    def of(cls, grams: dict[str, np.ndarray]) -> LanguageFilter:
-        """A filter from each language's n-gram hashes."""
+    def of(cls, grams: dict[str, np.ndarray], usual: dict[str, tuple[np.ndarray, float]] | None = None) -> LanguageFilter:
+        """A filter from the n-gram hashes that vote for each language, and its usual ones with their share of its texts."""
         languages = sorted(grams)
-        masks = np.zeros(1 << SLOT_BITS, np.uint64)
-        for i, language in enumerate(languages):
-            for slot in slots(np.asarray(grams[language]).astype(np.int64).view(np.uint64)):
-                masks[slot] |= np.uint64(1 << i)
-        filled_share = [np.mean(masks >> np.uint64(i) & np.uint64(1)) for i in range(len(languages))]
-        return cls(languages, masks, np.array(filled_share) ** HASHES)
+        usual = usual or {k: (own, 1.0) for k, own in grams.items()}
+        expected = np.array([usual[k][1] for k in languages])
+        return cls(languages, *bit_sliced([grams[k] for k in languages]), *bit_sliced([usual[k][0] for k in languages]), expected)
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Each text's language and the share of the corrected votes that it has."""
+        return self.judge(texts)[:2]
+
+    def judge(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """``predict``, and how usual each text's n-grams are in its language: about 1 for a text in it, near 0 for others."""
         grams, owner, lettered = text_grams(texts)
         found = np.full(len(grams), ~np.uint64(0))
+        usual = found.copy()
         for slot in slots(grams):
             found &= self.masks[slot]
+            usual &= self.usual_masks[slot]
         rows, total = len(texts), np.bincount(owner, minlength=len(texts))
         votes = np.zeros((rows, max(len(self.languages), 1)))
         for i, false_rate in enumerate(self.false_rates):
@@ -117,7 +143,13 @@ class LanguageFilter:
         score = votes[np.arange(rows), best] / np.maximum(votes.sum(1), 1e-9)
         known = lettered & bool(self.languages)
         names = [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
-        return names, np.where(known, np.minimum(score, 1.0), 0.0)
+        if not self.languages:
+            return names, np.zeros(rows), np.zeros(rows)
+        hits = np.bincount(owner[(usual >> best[owner].astype(np.uint64) & np.uint64(1)).astype(bool)], minlength=rows)
+        false_rate = self.usual_false_rates[best]
+        share = np.maximum(0, hits - false_rate * total) / (1 - false_rate) / np.maximum(total, 1)
+        fit = share / np.maximum(self.expected[best], 1e-9)
+        return names, np.where(known, np.minimum(score, 1.0), 0.0), np.where(known, np.minimum(fit, 1.0), 0.0)
 
 
 def learn_languages(labelled: DataFrame, rows: int = ROWS_PER_LANGUAGE, grams: int = GRAMS_PER_LANGUAGE) -> LanguageFilter:
@@ -158,26 +190,37 @@ def learn_languages(labelled: DataFrame, rows: int = ROWS_PER_LANGUAGE, grams: i
     totals = counts.select(*[F.sum(F.coalesce(F.col("n")[k], F.lit(0))) for k in sizes]).first()
     shares = {k: F.coalesce(F.col("n")[k], F.lit(0)) / max(total or 0, 1) for k, total in zip(sizes, totals)}
     greatest = F.greatest(*shares.values(), F.lit(0.0))
-    kept = {}
-    for name, part in shares.items():
+    kept, usual = {}, {}
+    for (name, part), total in zip(shares.items(), totals):
         best = counts.where((part > 0) & (part >= LEAST_PART * greatest)).orderBy(part.desc(), "gram").limit(grams)
         kept[name] = best.select("gram").toPandas()["gram"].to_numpy(np.int64)
-    return LanguageFilter.of(kept)
+        times = F.col("n")[name]
+        frequent = counts.where(times > 0).orderBy(times.desc(), "gram").limit(grams).select("gram", times.alias("n")).toPandas()
+        gram, n = frequent["gram"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
+        within = np.cumsum(n) - n < USUAL_PART * (total or 0)
+        # N-grams seen once tell nothing about how often new texts have them.
+        usual[name] = gram[within], float(n[within & (n > 1)].sum() / max(total or 0, 1))
+    return LanguageFilter.of(kept, usual)
 
 
 def language(text: Column, languages: LanguageFilter) -> Column:
-    """A struct of each text's ``lang_pred`` and ``score``; ``und`` and 0 for a text without letters or NULL."""
+    """A struct of each text's ``lang_pred``, ``score`` and ``fit``; ``und`` and 0 for a text without letters or NULL.
+
+    ``score`` compares the language with the others, ``fit`` tells how far the text is in it.
+    """
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, fit double")
     def predict(texts: pa.Array) -> pa.Array:
         names: list[str] = []
-        scores = [np.zeros(0)]
+        scores, fits = [np.zeros(0)], [np.zeros(0)]
         for part in slices(filled(texts), 4 << 20):
-            found, score = languages.predict(part)
+            found, score, fit = languages.judge(part)
             names += found
             scores.append(score)
+            fits.append(fit)
         return pa.StructArray.from_arrays(
-            [pa.array(names, pa.string()), pa.array(np.concatenate(scores))], ["lang_pred", "score"]
+            [pa.array(names, pa.string()), pa.array(np.concatenate(scores)), pa.array(np.concatenate(fits))],
+            ["lang_pred", "score", "fit"],
         )
 
     return predict.asNondeterministic()(text)

@@ -5,7 +5,9 @@ import re
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
+import corpus_pipeline
 from ingot.llm import language, personal_data, quality
 from ingot.llm.tagger import fit
 
@@ -69,6 +71,25 @@ def test_language_of_held_out_documents(spark):
     assert none.count() == 0
 
 
+@pytest.mark.parametrize("dialects", [1, 7])
+def test_only_documents_in_a_learnt_language_stay(spark, dialects):
+    rng = random.Random(5)
+    syllables = {"aa": ["ka", "lo", "mi", "ta"], "bb": ["str", "end", "ich", "un"]}
+    clean = [(i, sentence(rng, syllables[k], 40), f"{k}{i % dialects}") for i, k in enumerate(rng.choices(list(syllables), k=600))]
+    # Foreign and random texts, made up for the test.
+    foreign = [
+        "Wczoraj wieczorem poszliśmy całą rodziną nad rzekę, żeby zobaczyć zachód słońca.",
+        "Eilen illalla menimme koko perheen kanssa joelle katsomaan auringonlaskua.",
+        *(sentence(rng, "abcdefghijklmnopqrstuvwxyz") for _ in range(20)),
+        "12 %% 3",
+        None,
+    ]
+    docs = spark.createDataFrame(clean + [(1000 + i, t, None) for i, t in enumerate(foreign)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.documents_in_a_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(600))
+
+
 def test_more_than_sixty_languages_share_a_slot():
     grams = {f"l{i:02}": language.text_grams(pa.array([chr(0x4E00 + 9 * i) * 3 + " " + chr(0x4E03 + 9 * i) * 3]))[0].view("i8") for i in range(64)}
     names, scores = language.LanguageFilter.of(grams).predict(pa.array([chr(0x4E00 + 9 * 63) * 3]))
