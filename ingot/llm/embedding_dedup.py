@@ -3,19 +3,24 @@
 1. Unusable vectors are set aside, and equal vectors of a label are folded into
    one row with a count, so copies cost nothing however many there are.
 2. Each label's vectors are dealt to shards by their nearest centroids, every
-   vector to two of them, so close vectors meet although a border runs between
-   them.  Shards that are still too large are split again.  A tight cluster too
+   vector to two of them, so nearly all close vectors meet although a border
+   runs between them.  Shards that are still too large are split again.  A tight cluster too
    large for one shard is cut into parts, with a shard for every pair of parts.
 3. Each shard builds a robust-pruned graph; a vector's neighbour lists from its
    shards are united.
 4. Each shard is searched with the united lists, from its medoid, and the
    search widened where an audit by brute force finds too few links.
-5. Every link is verified by its cosine in double precision, and links are
+5. A sample of vectors is compared with all of their label.  While that shows
+   links that the shards missed, steps 2 to 4 run again with other centroids,
+   whose borders run elsewhere, and all links found are united.
+6. Every link is verified by its cosine in double precision, and links are
    followed to components.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -23,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
-from ingot.llm.vector_graph import audited_links, padded, robust_pruned, with_reverse
+from ingot.llm.vector_graph import ROUNDING, audited_links, padded, robust_pruned, with_reverse
 from ingot.operators.graph import connected_components
 from ingot.session import checkpoint_root
 from ingot.sources.tables import read_table
@@ -40,6 +45,8 @@ CENTROID_COSINE = 0.9
 OVERLAP = 2
 # Splits by centroids before a shard counts as one tight cluster.
 SPLITS = 8
+# Vectors compared with all of their label, to see whether the shards missed links.
+AUDITED = 2_000
 
 
 def usable(vector: Column) -> Column:
@@ -77,13 +84,19 @@ def _nearest(vectors: pa.Array, centroids: pa.Array) -> pa.Array:
     return pa.array(result, pa.list_(pa.int32()))
 
 
-def shards_of(folded: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """``folded`` with a column ``shard``; close vectors share at least one.
+def comparable() -> Column:
+    """A name for the vectors of equal label and length."""
+    return F.concat_ws(".", "label", F.size("embedding"))
+
+
+def shards_of(folded: DataFrame, shard_rows: int = SHARD_ROWS, attempt: int = 0) -> DataFrame:
+    """``folded`` with a column ``shard``; nearly all close vectors share at least one.
 
     Shards start as the groups of equal label and length, and are split until
-    none has more than about ``shard_rows`` vectors.
+    none has more than about ``shard_rows`` vectors.  Each ``attempt`` draws
+    other centroids, so vectors that one parts meet in another.
     """
-    rows = folded.withColumn("shard", F.concat_ws(".", "label", F.size("embedding")))
+    rows = folded.withColumn("shard", comparable())
     finished = None
     for level in range(SPLITS + 1):
         sizes = rows.groupBy(F.col("shard").alias("_large")).agg(F.count(F.lit(1)).alias("_size"))
@@ -93,7 +106,7 @@ def shards_of(folded: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
         finished = small if finished is None else finished.unionByName(small)
         if sizes.isEmpty():
             break
-        draw = F.row_number().over(Window.partitionBy("shard").orderBy(F.xxhash64("shard", "vec_id"), "vec_id"))
+        draw = F.row_number().over(Window.partitionBy("shard").orderBy(F.xxhash64("shard", "vec_id", F.lit(attempt)), "vec_id"))
         centroids = (
             rows.join(sizes, large)
             .select("_large", "_size", "embedding", draw.alias("_draw"))
@@ -149,6 +162,45 @@ def _searched(least: float):
     return search
 
 
+def links_in_shards(folded: DataFrame, least: float, shard_rows: int, attempt: int) -> DataFrame:
+    """Links ``(a, b)``, a < b, between vectors that share a shard."""
+    shards = shards_of(folded, shard_rows, attempt).checkpoint()
+    lists = shards.groupBy("shard").applyInPandas(_built, "node bigint, neighbours array<bigint>")
+    united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
+    ready = shards.join(united, F.col("vec_id") == F.col("node")).select("shard", "vec_id", "embedding", "neighbours")
+    return ready.groupBy("shard").applyInPandas(_searched(least), "a bigint, b bigint")
+
+
+def links_of_sample(folded: DataFrame, least: float, attempt: int) -> DataFrame:
+    """All links ``(a, b)``, a < b, of ``AUDITED`` vectors, from a comparison with their whole label."""
+    rows = folded.select("vec_id", "embedding", comparable().alias("_group"))
+    drawn = rows.orderBy(F.xxhash64("vec_id", F.lit(attempt)), "vec_id").limit(AUDITED).toPandas()
+    queries = {k: (q["vec_id"].to_numpy(), unit_rows(q["embedding"])) for k, q in drawn.groupby("_group")}
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for group, part in batch.groupby("_group"):
+                if group in queries:
+                    own, vectors = queries[group]
+                    query, row = np.nonzero(vectors @ unit_rows(part["embedding"]).T >= least + ROUNDING)
+                    a, b = own[query], part["vec_id"].to_numpy()[row]
+                    yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})[a != b]
+
+    return rows.mapInPandas(compare, "a bigint, b bigint").distinct()
+
+
+def all_links(folded: DataFrame, least: float, shard_rows: int) -> DataFrame:
+    """Links ``(a, b)``, a < b, sharded anew until a sample shows none that was missed."""
+    links, attempt = None, 0
+    while True:
+        found = links_in_shards(folded, least, shard_rows, attempt)
+        links = (found if links is None else links.unionByName(found)).distinct().checkpoint()
+        missed = links_of_sample(folded, least, attempt).join(links, ["a", "b"], "left_anti").checkpoint()
+        if missed.isEmpty():
+            return links
+        links, attempt = links.unionByName(missed), attempt + 1
+
+
 def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors``.
 
@@ -164,12 +216,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSIN
     rows = rows.withColumn("_linkable", linkable)
     found = rows.where("_linkable").drop("_linkable")
     folded = found.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    shards = shards_of(folded.select("vec_id", "label", "embedding"), shard_rows).checkpoint()
-    by_shard = shards.groupBy("shard")
-    lists = by_shard.applyInPandas(_built, "node bigint, neighbours array<bigint>")
-    united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-    ready = shards.join(united, F.col("vec_id") == F.col("node")).select("shard", "vec_id", "embedding", "neighbours")
-    links = ready.groupBy("shard").applyInPandas(_searched(least_cosine), "a bigint, b bigint").distinct().checkpoint()
+    links = all_links(folded.select("vec_id", "label", "embedding"), least_cosine, shard_rows)
 
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     copies = folded.select(F.col("vec_id").alias("_other"), "copies")

@@ -19,9 +19,10 @@ FAR_CANDIDATES = 16
 BEAM = 16
 # Pairs whose neighbours are looked at together: bounds the memory of an expansion.
 PAIRS_AT_ONCE = 1 << 14
-# Brute-force queries that check each shard's search, and the share of their links it has to find.
+# Brute-force queries that check each shard's search: it has to find all of their links.
 AUDIT_QUERIES = 64
-LEAST_RECALL = 0.98
+# Cosines so close to the least one may fall on either side of it, by the order of their sums.
+ROUNDING = 1e-9
 
 
 def robust_pruned(vectors: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -132,15 +133,20 @@ def padded(size: int, source: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 
 def audited_links(vectors: np.ndarray, neighbours: np.ndarray, least: float) -> np.ndarray:
-    """``within_range``, with a wider beam until an audit by brute force finds enough of the links."""
+    """``within_range``, with a wider beam until an audit by brute force misses no link.
+
+    Where even the widest beam misses some, every pair is compared.
+    """
     size = len(vectors)
     chosen = np.unique(np.linspace(0, size - 1, min(AUDIT_QUERIES, size)).astype(int))
-    truth = vectors[chosen] @ vectors.T >= least
+    truth = vectors[chosen] @ vectors.T >= least + ROUNDING
     truth[np.arange(len(chosen)), chosen] = False
     beam = min(BEAM, size)
     while True:
         links = within_range(vectors, neighbours, least, beam)
         got = np.isin(links, chosen).sum()
-        if got >= LEAST_RECALL * truth.sum() or beam >= size:
+        if got >= truth.sum():
             return links
+        if beam >= size:
+            return np.argwhere(np.triu(vectors @ vectors.T >= least, 1))
         beam = min(2 * beam, size)

@@ -33,6 +33,18 @@ def test_vectors_against_brute_force(spark, shard_rows):
     assert embedding_dedup.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_no_link_is_lost_between_shards(spark):
+    rng = np.random.default_rng(4)
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    first = unit(rng.normal(size=(1_000, 64)))
+    vectors = np.concatenate([first, unit(first + 0.19 * unit(rng.normal(size=first.shape)))])
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.component_id for r in embedding_dedup.near_duplicate_vectors(table, shard_rows=100).collect()}
+    near = (first * vectors[1_000:]).sum(1) >= 0.98
+    assert near.sum() > 900
+    assert [i for i in np.flatnonzero(near) if got[1_000 + i] != i] == []
+
+
 @pytest.mark.parametrize("total", [1, 2, 3, 7, 100, 1_000, 1_021])
 def test_shuffle_is_a_permutation(spark, total):
     places = [r[0] for r in spark.range(total).select(sharding.shuffled(spark, F.col("id"), total)).collect()]
