@@ -32,7 +32,7 @@ from xxhash import xxh64_intdigest
 
 from ingot.llm.batches import ragged_take
 from ingot.operators.graph import connected_components
-from ingot.session import checkpoint_root
+from ingot.session import checkpoint_root, scratch_path
 from ingot.sources.tables import read_table
 
 BITS = 64
@@ -238,14 +238,18 @@ def near_duplicate_groups(
 
 
 def without_near_duplicates(docs: DataFrame, radius: int = RADIUS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` with one document of each group: the one with the least doc_id.
+    """``docs`` with exactly one row of each group: one with the least doc_id.
 
-    All columns are kept.  Rows that repeat a kept doc_id stay, as do rows
-    without a doc_id, which nothing tells apart.
+    All columns are kept.  Rows are told apart by a stored key, so rows that
+    share a doc_id, or have none, are judged by their own texts.
     """
-    groups = near_duplicate_groups(docs, radius, shingle_words)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    path = scratch_path(docs.sparkSession, "rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicate_groups(rows.select(key.alias("doc_id"), "text"), radius, shingle_words)
+    dropped = groups.where("doc_id._row != component_id._row").select("doc_id._row")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

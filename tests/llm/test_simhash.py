@@ -77,3 +77,11 @@ def test_documents_with_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 7]
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    text, other = "one two three four five six seven eight nine ten", "alone here"
+    rows = [(1, text, "a"), (2, text, "b"), (2, other, "c"), (3, "twice", "d"), (3, "twice", "d"), (None, text, "e"), (None, "no id", "f"), (None, "no id", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = [tuple(r) for r in simhash.without_near_duplicates(docs).collect()]
+    assert sorted(kept, key=repr) == sorted([rows[0], rows[2], rows[3], rows[6]], key=repr)
