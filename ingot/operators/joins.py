@@ -21,6 +21,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ingot.session import estimated_bytes
 
@@ -30,6 +31,8 @@ _RIGHT_SALT = "__ingot_right_salt"
 BROADCAST_ROW_LIMIT = 1_000_000
 # A side whose estimated size exceeds this is not counted at all: it shuffles.
 COUNTABLE_BYTES = 512 * 1024 * 1024
+# A stored lookup of more bytes than this is not broadcast.
+LOOKUP_BYTES = 64 * 1024 * 1024
 SALT_BUCKETS = 32
 HOT_KEY_SAMPLE = 0.001
 HOT_KEY_ROWS = 2_000_000
@@ -48,6 +51,22 @@ def bounded_count(df: DataFrame, limit: int) -> int | None:
     return n if n <= limit else None
 
 
+def lookup(df: DataFrame, *, row_limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = LOOKUP_BYTES) -> DataFrame:
+    """``df``, stored, and marked for broadcast when it is measured to be small.
+
+    For sides made by aggregation, such as one row per file: the optimizer's
+    estimate for them follows the size of what was aggregated, so it says
+    nothing.  The side is computed once, to the checkpoint folder, and its rows
+    and bytes are then counted from there.
+    """
+    stored = df.checkpoint(eager=True)
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    row_bytes = sum(texts, F.lit(16 * len(df.columns)))
+    rows, size = stored.agg(F.count(F.lit(1)), F.sum(row_bytes.cast("bigint"))).first()
+    small = rows <= row_limit and (size or 0) <= byte_limit
+    return F.broadcast(stored) if small else stored
+
+
 def fits_broadcast(df: DataFrame, limit: int, rows: int | None = None) -> bool:
     """Whether ``df`` has at most ``limit`` rows; ``rows`` may give the count when already known."""
     if rows is not None:

@@ -22,8 +22,8 @@ from ingot.plans import gold as G
 from ingot.plans import silver as S
 from ingot.plans.checks import QUALITY_QUERIES, row_check_counts
 from ingot.plans.snapshot import Snapshot
-from ingot.operators.joins import bounded_count
-from ingot.sources.feed_lines import bad_lines, judge_fields, latest_deliveries, parse, split_lines, typed_rows, width_ok
+from ingot.operators.joins import lookup
+from ingot.sources.feed_lines import LINEAGE, bad_lines, judge_fields, latest_deliveries, parse, split_lines, typed_rows, width_ok
 from ingot.session import scratch_path
 from ingot.sources.publish import Warehouse, timed
 from ingot.sources.schemas import BRONZE, FEEDS, SILVER, text_columns, text_width
@@ -79,6 +79,22 @@ def write_audit(wh: Warehouse, run: str, rows: list[tuple]) -> None:
     audit.coalesce(1).write.mode("overwrite").parquet(f"{wh.root}/audit/run={run}")
 
 
+def publish_audited(wh: Warehouse, run: str, layers: list[str], audit: list[tuple]) -> None:
+    """Publish a run's layers, then record its audit: the tables count as loaded only once they are published."""
+    try:
+        with timed() as t:
+            wh.publish({layer: run for layer in layers})
+    except Exception as exc:
+        write_audit(wh, run, [*rolled_back(audit), audit_failure(run, "publication", ", ".join(layers), t.seconds, exc)])
+        raise
+    write_audit(wh, run, audit)
+
+
+def rolled_back(audit: list[tuple]) -> list[tuple]:
+    """Audit rows of tables that were written but, after a later failure, not published."""
+    return [(*row[:6], "rolled_back", *row[7:]) if row[6] in ("ok", "loaded") else row for row in audit]
+
+
 def read_audit(wh: Warehouse) -> DataFrame:
     return wh.spark.read.parquet(f"{wh.root}/audit")
 
@@ -187,65 +203,58 @@ def load_bronze(spark: SparkSession, landing_dir: str, warehouse_dir: str | None
 
 
 def load_bronze_lines(spark: SparkSession, landed: DataFrame, warehouse_dir: str | None = None) -> DataFrame:
-    """``load_bronze`` over a DataFrame of landed lines (see ``ingot.sources.csv_files``)."""
+    """``load_bronze`` over a DataFrame of landed lines (see ``ingot.sources.csv_files``).
+
+    Lines are split once and stored by feed; each feed is judged and typed from
+    its own part.  The audit has a row per feed, also when a step fails.
+    """
     wh = Warehouse(spark, warehouse_dir)
     run = wh.new_run()
     lines = latest_deliveries(landed)
-    split = staged_lines(wh, run, lines)
-    width = max(len(BRONZE[f].fields) for f in FEEDS)
-    parsed = [
-        judge_fields(split, feed, ["feed", "file_name", "line_no"]).select(
-            "feed", "file_name", "line_no", "_reason",
-            *[F.col(f"_v{i}") if i < len(BRONZE[feed].fields) else F.lit(None).cast("string").alias(f"_v{i}")
-              for i in range(width)],
-        )
-        for feed in FEEDS
-    ]
-    staged_path = wh.write(run, "staging", "parsed_lines", reduce(DataFrame.unionByName, parsed))
+    audit, table = [], FEEDS[0]
+    with timed() as whole:
+        try:
+            split = staged_lines(wh, run, lines)
+            judged = {feed: judge_fields(split, feed, ["feed", *LINEAGE]) for feed in FEEDS}
+            bad = [
+                rows.where(F.col("_reason").isNotNull()).select("feed", *LINEAGE, F.col("_reason").alias("reason"))
+                for rows in judged.values()
+            ]
+            quarantined = spark.read.parquet(wh.write(run, "quarantine", "bad_lines", reduce(DataFrame.unionByName, bad)))
+            # One row per feed each.
+            count = lambda rows, what: {r[0]: r[1] for r in rows.groupBy("feed").agg(what).collect()}
+            files = count(lines, F.count_distinct("file_name"))
+            data_lines, bad_lines_of = count(split, row_count()), count(quarantined, row_count())
+            for table in [] if bad_lines_of else FEEDS:
+                written = Observation()
+                with timed() as t:
+                    wh.write(run, "bronze", table, typed_rows(judged[table], table).drop(*LINEAGE).observe(written, row_count()))
+                n = written.get["rows"]
+                audit.append((run, "bronze", table, n, n, t.seconds, "loaded", None, None))
+        except Exception as exc:
+            failure = exc
+        else:
+            failure = None
+    if failure is not None:
+        reached = [row[2] for row in audit] + [table]
+        missed = [(run, "bronze", t, None, None, 0.0, "rolled_back", None, None) for t in FEEDS if t not in reached]
+        write_audit(wh, run, [*rolled_back(audit), audit_failure(run, "bronze", table, whole.seconds, failure), *missed])
+        raise failure
+    # The split lines were made by this run; the quarantine keeps what matters of them.
     wh.remove_own(wh.table_path(run, "staging", SPLIT_LINES))
-    staged = spark.read.parquet(staged_path)
-    files = lines.groupBy("feed").agg(F.count_distinct("file_name").alias("files"))
-    counts = staged.groupBy("feed").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count_if(F.col("_reason").isNotNull()).alias("bad_lines"),
-    )
-    # At most one row per feed.
-    stats = {
-        r["feed"]: r
-        for r in files.join(counts, "feed", "left")
-        .fillna(0, ["data_lines", "bad_lines"])
-        .collect()
-    }
-    failed = any(r["bad_lines"] > 0 for r in stats.values())
-    bad = staged.where(F.col("_reason").isNotNull()).select(
-        "feed", "file_name", "line_no", F.col("_reason").alias("reason")
-    )
-    wh.write(run, "quarantine", "bad_lines", bad)
-    audit = []
-    if not failed:
-        for feed in FEEDS:
-            rows = typed_rows(staged.where(F.col("feed") == feed), feed).drop("file_name", "line_no")
-            obs = Observation()
-            with timed() as t:
-                wh.write(run, "bronze", feed, rows.observe(obs, row_count()))
-            n = obs.get["rows"]
-            audit.append((run, "bronze", feed, n, n, t.seconds, "loaded", None, None))
-        wh.publish({"bronze": run})
     result = []
-    for feed in FEEDS:
-        if feed not in stats:
-            continue
-        r = stats[feed]
-        status = "loaded" if not failed else ("failed" if r["bad_lines"] else "rolled_back")
-        result.append((feed, r["files"], r["data_lines"], r["bad_lines"], status))
-        if failed:
-            error = f"{r['bad_lines']} bad lines" if r["bad_lines"] else None
-            audit.append((run, "bronze", feed, r["data_lines"], 0, 0.0, status, error, None))
-    write_audit(wh, run, audit)
-    # The staged parse was made by this run; the quarantine keeps what matters of it.
-    wh.remove_own(staged_path)
+    for feed in files:
+        n, bad_n = data_lines.get(feed, 0), bad_lines_of.get(feed, 0)
+        status = "loaded" if not bad_lines_of else ("failed" if bad_n else "rolled_back")
+        result.append((feed, files[feed], n, bad_n, status))
+        if bad_lines_of:
+            audit.append((run, "bronze", feed, n, 0, 0.0, status, f"{bad_n} bad lines" if bad_n else None, None))
+    if bad_lines_of:
+        write_audit(wh, run, audit)
+    else:
+        publish_audited(wh, run, ["bronze"], audit)
     schema = "feed string, files bigint, data_lines bigint, bad_lines bigint, status string"
-    return spark.createDataFrame(result, schema)
+    return spark.createDataFrame(sorted(result), schema)
 
 
 # --- silver ---------------------------------------------------------------------
@@ -282,11 +291,6 @@ def write_silver(
     return audit, failure
 
 
-def rolled_back(audit: list[tuple]) -> list[tuple]:
-    """Audit rows of tables that were written but, after a later failure, not published."""
-    return [(*row[:6], "rolled_back", *row[7:]) if row[6] == "ok" else row for row in audit]
-
-
 def load_silver(
     spark: SparkSession,
     bronze_dir: str,
@@ -305,10 +309,10 @@ def load_silver(
     run = wh.new_run()
     bronze = {t: read_bronze(spark, bronze_dir, t) for t in FEEDS}
     audit, failure = write_silver(wh, run, bronze, load_ts, as_of)
-    write_audit(wh, run, audit)
     if failure is not None:
+        write_audit(wh, run, audit)
         raise failure
-    wh.publish({"silver": run})
+    publish_audited(wh, run, ["silver"], audit)
     rows = [(a[2], a[3], a[4], a[6], a[5]) for a in audit]
     schema = "table_name string, rows_read bigint, rows_written bigint, status string, seconds double"
     return spark.createDataFrame(rows, schema)
@@ -378,10 +382,10 @@ def publish_gold(spark: SparkSession, bronze_dir: str, warehouse_dir: str | None
     run = wh.new_run()
     snap = Snapshot(spark, bronze_dir)
     counts, audit, failure = write_gold(wh, run, lambda: snap.star)
-    write_audit(wh, run, audit)
     if failure is not None:
+        write_audit(wh, run, audit)
         raise failure
-    wh.publish({"gold": run})
+    publish_audited(wh, run, ["gold"], audit)
     register_gold_views(wh)
     return spark.createDataFrame(
         [(name, counts[name]) for name in GOLD_TABLES], "view_name string, rows bigint"
@@ -465,8 +469,7 @@ def refresh_warehouse(
         checks = (run, "quality", "summary", None, None, 0.0, "failed", *_error_fields(exc))
         write_audit(wh, run, [*rolled_back(audit + gold_audit), checks])
         raise
-    write_audit(wh, run, audit + gold_audit)
-    wh.publish({"silver": run, "gold": run})
+    publish_audited(wh, run, ["silver", "gold"], audit + gold_audit)
     register_gold_views(wh)
     return spark.createDataFrame(
         [(name, counts[name]) for name in GOLD_TABLES], "table_name string, rows bigint"
@@ -481,7 +484,7 @@ INCREMENTAL_COLUMNS = [f.name for f in BRONZE["crm_sales_details"].fields] + [
 ]
 
 
-_DELIVERY = "file_name string, landed_at timestamp_ntz, loaded_at timestamp_ntz"
+_DELIVERY = "file_name string, landed_at timestamp_ntz, lines bigint, run string, loaded_at timestamp_ntz"
 
 
 def incremental_sales_load(
@@ -494,9 +497,10 @@ def incremental_sales_load(
 ) -> DataFrame:
     """Append landed sales deliveries to bronze in landing order, each exactly once.
 
-    Each run takes the deliveries that no published run has taken, oldest first
-    (at most ``deliveries_per_run``), and writes their good lines, bad lines and
-    a log of the deliveries to a folder of its own.  One publication makes them
+    Each run takes the deliveries that no published run has taken with all their
+    lines, oldest first (at most ``deliveries_per_run``), and writes their good
+    lines, bad lines and a log of the deliveries to a folder of its own.  A
+    delivery of which more lines have arrived since is loaded again as a whole.  One publication makes them
     visible together, so a run that stops before it leaves nothing behind.  A
     reader sees the lines of each file's latest logged delivery: a correction
     replaces all earlier rows, even if it holds no good line, and an older
@@ -505,27 +509,25 @@ def incremental_sales_load(
     """
     wh = Warehouse(spark, warehouse_dir)
     sales = read_feed_lines(spark, landing_dir).where(F.col("feed") == "crm_sales_details")
-    deliveries = sales.select("file_name", "landed_at").distinct()
+    deliveries = sales.groupBy("file_name", "landed_at").agg(row_count("lines"))
     runs = 0
     while max_runs is None or runs < max_runs:
-        done = _published_sales(wh, "deliveries", _DELIVERY).select("file_name", "landed_at")
-        pending = deliveries.join(done, ["file_name", "landed_at"], "left_anti")
+        done = _published_sales(wh, "deliveries", _DELIVERY).groupBy("file_name", "landed_at").agg(F.max_by("lines", "run").alias("lines"))
+        pending = deliveries.join(done, ["file_name", "landed_at", "lines"], "left_anti")
         # The oldest pending deliveries; with a batch size this is a bounded top-N.
         ordered = pending.orderBy("landed_at", "file_name")
         batch = (ordered.limit(deliveries_per_run) if deliveries_per_run else pending).checkpoint(eager=True)
         if batch.isEmpty():
             break
         # A file delivered twice within the batch: its latest delivery wins.
-        chosen = batch.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-        if bounded_count(chosen, 1_000_000) is not None:
-            chosen = F.broadcast(chosen)
+        chosen = lookup(batch.groupBy("file_name").agg(F.max("landed_at").alias("landed_at")))
         parsed = parse(sales.join(chosen, ["file_name", "landed_at"], "left_semi"), "crm_sales_details")
         run = wh.new_run()
         good = typed_rows(parsed, "crm_sales_details", keep=["landed_at"])
-        wh.write(run, INCREMENTAL, "crm_sales_details", good.select(*INCREMENTAL_COLUMNS))
-        wh.write(run, INCREMENTAL, "quarantine", bad_lines(parsed).drop("feed"))
+        wh.write(run, INCREMENTAL, "crm_sales_details", good.select(*INCREMENTAL_COLUMNS, F.lit(run).alias("run")))
+        wh.write(run, INCREMENTAL, "quarantine", bad_lines(parsed).drop("feed").withColumn("run", F.lit(run)))
         stamp = F.lit(dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-        wh.write(run, INCREMENTAL, "deliveries", batch.select("file_name", "landed_at", stamp.alias("loaded_at")))
+        wh.write(run, INCREMENTAL, "deliveries", batch.select("*", F.lit(run).alias("run"), stamp.alias("loaded_at")))
         wh.publish({f"{INCREMENTAL}/{run}": run})
         runs += 1
     return incremental_sales(wh)
@@ -541,17 +543,16 @@ def _published_sales(wh: Warehouse, table: str, schema: str | T.StructType) -> D
 
 def incremental_sales(wh: Warehouse, table: str = "crm_sales_details") -> DataFrame:
     """The rows, or the ``quarantine``, of the latest loaded delivery of each sales file."""
-    schema = _incremental_schema() if table == "crm_sales_details" else "file_name string, landed_at timestamp_ntz, line_no bigint, reason string"
+    schema = _incremental_schema() if table == "crm_sales_details" else "file_name string, landed_at timestamp_ntz, line_no bigint, reason string, run string"
     log = _published_sales(wh, "deliveries", _DELIVERY)
-    current = log.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-    if bounded_count(current, 1_000_000) is not None:
-        current = F.broadcast(current)
+    latest = F.max(F.struct("landed_at", "run"))
+    current = lookup(log.groupBy("file_name").agg(latest.alias("_latest")).select("file_name", "_latest.*"))
     rows = _published_sales(wh, table, schema)
-    return rows.join(current, ["file_name", "landed_at"], "left_semi").select(rows.columns)
+    return rows.join(current, ["file_name", "landed_at", "run"], "left_semi").select(rows.columns).drop("run")
 
 
 def _incremental_schema() -> T.StructType:
-    lineage = [("file_name", T.StringType()), ("line_no", T.LongType()), ("landed_at", T.TimestampNTZType())]
+    lineage = [("file_name", T.StringType()), ("line_no", T.LongType()), ("landed_at", T.TimestampNTZType()), ("run", T.StringType())]
     return T.StructType([*BRONZE["crm_sales_details"].fields, *[T.StructField(n, t) for n, t in lineage]])
 
 

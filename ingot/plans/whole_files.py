@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ingot.operators.joins import BROADCAST_ROW_LIMIT, bounded_count
+from ingot.operators.joins import lookup
 from ingot.sources.feed_lines import (
     LINEAGE,
     field_value,
@@ -36,11 +36,14 @@ def file_records(files: DataFrame) -> DataFrame:
     """The records of each delivery's ``content``: ``line_no`` counts them, the header being 1, ``line`` is the text."""
     records = F.regexp_extract_all("content", F.lit(RECORD_PATTERN), 1)
     cut = files.select("feed", "file_name", "landed_at", F.posexplode(records).alias("_at", "_record"))
+    count = lambda mark: F.length("_record") - F.length(F.replace("_record", F.lit(mark), F.lit("")))
+    # After a quote that never closes, the last line feed is still text.
+    closed = count('"') % 2 == 0
     return cut.select(
         "feed", "file_name", "landed_at",
         (F.col("_at") + 1).cast("bigint").alias("line_no"),
-        F.regexp_replace("_record", r"\n\z", "").alias("line"),
-        (F.length("_record") - F.length(F.replace("_record", F.lit("\n"), F.lit("")))).alias("line_feeds"),
+        F.when(closed, F.regexp_replace("_record", r"\n\z", "")).otherwise(F.col("_record")).alias("line"),
+        count("\n").alias("line_feeds"),
     )
 
 
@@ -84,13 +87,13 @@ def redelivery_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
     """
     files = read_table(spark, landing_dir, "feed_files")
     in_time = Window.partitionBy("file_name").orderBy("landed_at")
-    deliveries = files.select("file_name", "landed_at").select(
-        "*",
-        F.lead("landed_at").over(in_time).alias("_next"),
-        (F.row_number().over(in_time) > 1).alias("_repeated"),
+    deliveries = lookup(
+        files.select("file_name", "landed_at").select(
+            "*",
+            F.lead("landed_at").over(in_time).alias("_next"),
+            (F.row_number().over(in_time) > 1).alias("_repeated"),
+        )
     )
-    if bounded_count(deliveries, BROADCAST_ROW_LIMIT) is not None:
-        deliveries = F.broadcast(deliveries)
     records = file_records(files).where("line_no > 1").join(deliveries, ["file_name", "landed_at"])
     count = lambda at, before, after: F.struct(
         at.alias("landed_at"), F.lit(before).alias("before"), F.lit(after).alias("after")

@@ -1,12 +1,19 @@
-"""Landed CSV files read as lines, in the layout the loaders take.
-
-Files are read with Spark's text source, so a large file is split into blocks
-read by many tasks.  Line numbers are restored without bringing a file into
-one task: lines are numbered within their block (rows of a block arrive in
-file order), blocks are counted, and each block's lines are shifted by the
-line count of the earlier blocks of the same file.  The block counts are one
-row per file block, a small table.  The file's modification time is taken as
-its landing time.
+"""CSV files on disk read as records, in the layout the loaders take.
+
+A quoted field may hold line breaks, so a record can span lines, and a line can
+only be understood by knowing whether it starts inside quotes.  Large files are
+read in blocks by many tasks, none of which sees what comes before its block:
+
+1. Lines are read block by block, and each block counts its quotes, and its
+   record starts for both cases: starting outside quotes, or inside.
+2. One row per block is enough to decide the case of every block and to number
+   its records: the quotes of all earlier blocks of the file are added up.
+3. Lines that are a record of their own, nearly all, stay where they are; only
+   the lines of longer records are brought together.
+
+A quote that is never closed would make one record of the rest of the file.
+Such a record is broken in any case, so it is kept as its first line only.
+The file's modification time is taken as its landing time.
 """
 
 from __future__ import annotations
@@ -14,15 +21,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ingot.operators.joins import BROADCAST_ROW_LIMIT, bounded_count
-
+from ingot.operators.joins import lookup
 
-def read_csv_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Lines of the CSV files at ``path`` (a file, folder or glob) for ``feed``.
 
-    Returns ``feed, file_name, landed_at, line_no, line`` with 1-based line
-    numbers; line breaks are removed (a carriage return before them stays).
-    """
+def _quoted_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines by file and block, each with the quotes before it in its block and its records so far."""
     raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_name"),
@@ -30,23 +33,68 @@ def read_csv_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.monotonically_increasing_id().alias("_seq"),
     )
-    # Rows of one block come from one task in file order, so their sequence
-    # numbers rank them; the window only sorts within a block.
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+    # Rows of one block come from one task in file order, so their sequence numbers rank them.
     in_block = Window.partitionBy("file_name", "_block").orderBy("_seq")
-    numbered = raw.withColumn("_n", F.row_number().over(in_block)).checkpoint(eager=True)
-    blocks = numbered.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_lines"))
-    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1
+    before = F.sum("_odd").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    lines = raw.withColumn("_odd", quotes % 2).withColumn("_before", F.coalesce(before, F.lit(0)) % 2)
+    return lines.select(
+        "*",
+        F.row_number().over(in_block).alias("_n"),
+        F.count_if(F.col("_before") == 0).over(in_block).alias("_outside"),
+    )
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """One row per block: whether it starts inside quotes, and the lines and records before it in its file."""
+    blocks = lines.groupBy("file_name", "_block").agg(
+        F.count(F.lit(1)).alias("_lines"), (F.sum("_odd") % 2).alias("_odds"), F.max("_outside").alias("_starts")
     )
-    offsets = blocks.select(
-        "file_name", "_block", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset")
+    in_file = Window.partitionBy("file_name").orderBy("_block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    added = lambda column: F.coalesce(F.sum(column).over(earlier), F.lit(0))
+    inside = blocks.withColumn("_inside", added("_odds") % 2)
+    starts = F.when(F.col("_inside") == 0, F.col("_starts")).otherwise(F.col("_lines") - F.col("_starts"))
+    return inside.withColumn("_starts", starts).select(
+        "file_name",
+        "_block",
+        "_inside",
+        added("_lines").alias("_lines_before"),
+        added("_starts").alias("_records_before"),
+        F.sum("_starts").over(Window.partitionBy("file_name")).alias("_last_record"),
+        (F.sum("_odds").over(Window.partitionBy("file_name")) % 2 == 1).alias("_unclosed"),
     )
-    if bounded_count(offsets, BROADCAST_ROW_LIMIT) is not None:
-        offsets = F.broadcast(offsets)
-    return numbered.join(offsets, ["file_name", "_block"]).select(
-        F.lit(feed).alias("feed"),
+
+
+def read_csv_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Records of the CSV files at ``path`` (a file, folder or glob) for ``feed``.
+
+    Returns ``feed, file_name, landed_at, line_no, line``: ``line_no`` counts
+    the records of a file from 1, the header, and ``line`` is the record's text
+    without the line break that ends it (a carriage return before it stays).
+    Where no quoted field holds a line break, records are the file's lines.
+    """
+    lines = _quoted_lines(spark, path).checkpoint(eager=True)
+    placed = lines.join(lookup(_blocks(lines)), ["file_name", "_block"])
+    outside, inside = F.col("_outside"), F.col("_inside")
+    record = F.col("_records_before") + F.when(inside == 0, outside).otherwise(F.col("_n") - outside)
+    starts = F.col("_before") == inside
+    cut_off = F.col("_unclosed") & (record == F.col("_last_record"))
+    lines = placed.select(
         "file_name",
         "landed_at",
-        (F.col("_offset") + F.col("_n")).cast("bigint").alias("line_no"),
+        record.cast("bigint").alias("line_no"),
         "line",
+        (F.col("_lines_before") + F.col("_n")).alias("_at"),
+        starts.alias("_starts"),
+        (starts & ((F.col("_odd") == 0) | cut_off)).alias("_whole"),
+        cut_off.alias("_cut_off"),
+    )
+    ordered = F.array_sort(F.collect_list(F.struct("_at", "line")))
+    longer = (
+        lines.where(~F.col("_whole") & ~F.col("_cut_off"))
+        .groupBy("file_name", "landed_at", "line_no")
+        .agg(F.array_join(F.transform(ordered, lambda part: part["line"]), "\n").alias("line"))
     )
+    whole = lines.where("_whole").select("file_name", "landed_at", "line_no", "line")
+    return whole.unionByName(longer).select(F.lit(feed).alias("feed"), "*")

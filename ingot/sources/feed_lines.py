@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ingot.operators.joins import bounded_count
+from ingot.operators.joins import lookup
 from ingot.sources.schemas import BRONZE, text_width
 
 # Possessive quantifiers never step back, so lines of any length need no stack.
@@ -73,26 +73,24 @@ def field_value(raw: Column) -> Column:
     return F.when(raw.startswith('"'), unquoted).when(raw == "", F.lit(None)).otherwise(raw)
 
 
-def _delivery(lines: DataFrame, pick, broadcast_limit: int) -> DataFrame:
-    chosen = lines.groupBy(F.col("file_name").alias("_file")).agg(pick("landed_at").alias("_at"))
-    if bounded_count(chosen, broadcast_limit) is not None:
-        chosen = F.broadcast(chosen)
+def _delivery(lines: DataFrame, pick) -> DataFrame:
+    chosen = lookup(lines.groupBy(F.col("file_name").alias("_file")).agg(pick("landed_at").alias("_at")))
     cond = (lines["file_name"] == chosen["_file"]) & (lines["landed_at"] == chosen["_at"])
     return lines.join(chosen, cond, "left_semi")
 
 
-def latest_deliveries(lines: DataFrame, *, broadcast_limit: int = 1_000_000) -> DataFrame:
+def latest_deliveries(lines: DataFrame) -> DataFrame:
     """Lines of the latest delivery (greatest ``landed_at``) of each file name.
 
-    The time per file is a small aggregate (one row per file), broadcast when
-    its size is checked to be small and shuffled otherwise.
+    The time per file is one row per file, so the lines themselves are not
+    shuffled as long as the files are few enough to broadcast.
     """
-    return _delivery(lines, F.max, broadcast_limit)
+    return _delivery(lines, F.max)
 
 
-def first_deliveries(lines: DataFrame, *, broadcast_limit: int = 1_000_000) -> DataFrame:
+def first_deliveries(lines: DataFrame) -> DataFrame:
     """Lines of the first delivery (least ``landed_at``) of each file name."""
-    return _delivery(lines, F.min, broadcast_limit)
+    return _delivery(lines, F.min)
 
 
 def _all(conditions: list[Column]) -> Column:

@@ -1,6 +1,9 @@
 """CSV files read as numbered lines across many file blocks, then loaded into bronze."""
 
 import os
+import random
+
+import pytest
 
 from ingot.plans import loads as L
 from ingot.sources.csv_files import read_csv_lines
@@ -53,3 +56,49 @@ def test_csv_files_load_into_bronze(spark, scratch):
     assert customers[7].cst_gndr is None
     cats = {r.id: r.subcat for r in wh.read("bronze", "erp_px_cat_g1v2").collect()}
     assert cats == {"CA_TE": "Tents", "CA_SB": " Sleeping Bags"}
+
+
+def records(text):
+    """The records of a file's text, one character at a time."""
+    found, start, inside = [], 0, False
+    for at, letter in enumerate(text):
+        inside ^= letter == '"'
+        if letter == "\n" and not inside:
+            found.append(text[start:at])
+            start = at + 1
+    rest = text[start:]
+    return found + ([rest.split("\n")[0]] if inside else [rest] if rest else [])
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_records_with_line_breaks_across_blocks(spark, scratch, monkeypatch, seed):
+    rng = random.Random(seed)
+    folder = f"{scratch}/files"
+    os.makedirs(folder)
+    texts = {}
+    for name in ("a.csv", "b.csv", "c.csv"):
+        # Made-up fields with quotes, commas and line breaks inside; the last file ends in a quote that never closes.
+        field = lambda: rng.choice(["x", "", '"a\nb"', '"\n\n"', '"say ""hi"",\n"', '"' + "long\n" * 80 + '"', "é" * 40])
+        lines = [",".join(field() for _ in range(3)) for _ in range(150)]
+        texts[name] = "\n".join(lines) + rng.choice(["", "\n"]) + ('\n1,"open\n2\n3\n' if name == "c.csv" else "")
+        with open(f"{folder}/{name}", "w", newline="") as out:
+            out.write(texts[name])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        found = read_csv_lines(spark, folder, "crm_cust_info").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    for name, text in texts.items():
+        got = sorted((r.line_no, r.line) for r in found if r.file_name.endswith(name))
+        assert got == list(enumerate(records(text), 1))
+
+
+def test_quoted_line_breaks_load_into_bronze(spark, scratch):
+    folder = f"{scratch}/landing"
+    os.makedirs(folder)
+    # Made-up categories, one with a line break in its name.
+    _write(f"{folder}/px.csv", [CATEGORIES[0], 'CA_TE,"Camping\nand more",Tents,Yes'])
+    lines = read_csv_lines(spark, folder, "erp_px_cat_g1v2")
+    assert [r.status for r in L.load_bronze_lines(spark, lines, f"{scratch}/wh").collect()] == ["loaded"]
+    assert [tuple(r) for r in Warehouse(spark, f"{scratch}/wh").read("bronze", "erp_px_cat_g1v2").collect()] == [("CA_TE", "Camping\nand more", "Tents", "Yes")]

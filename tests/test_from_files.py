@@ -109,6 +109,14 @@ def records_by_hand(content):
     return out + ([content[start:]] if start < len(content) else [])
 
 
+def test_a_line_break_after_an_open_quote_is_text(spark, scratch):
+    # Made-up deliveries that differ in their last line break only.
+    rows = [("erp_px_cat_g1v2", "a", day(n), f'h\n1,"open{end}') for n, end in ((1, ""), (2, "\n"))]
+    spark.createDataFrame(rows, FILES).write.parquet(f"{scratch}/feed_files.parquet")
+    changes = whole_files.redelivery_changes(spark, scratch).collect()
+    assert {(r.record, r.records_before, r.records_after) for r in changes} == {('1,"open', 1, 0), ('1,"open\n', 0, 1)}
+
+
 def test_records_end_outside_quotes(spark):
     texts = ["", "\n", "h\n\nx", 'h\r\n"a\nb",c\r\n', 'h\n"open\nto the end', 'a"b\nc"d\ne', '""\n"""\n"\n', 'h\n"' + "x\n" * 50_000 + '"\nz']
     files = spark.createDataFrame([("f", str(i), day(1), t) for i, t in enumerate(texts)], FILES)

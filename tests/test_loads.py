@@ -217,6 +217,46 @@ def test_incremental_load_follows_the_latest_delivery(spark, scratch):
     assert [(r.file_name, r.reason) for r in bad] == [("b.csv", "field_count")]
 
 
+def test_incremental_load_takes_lines_that_arrive_later(spark, scratch):
+    good = "SO1,P-1,7,20240101,20240102,20240103,{},1,{}"
+    landing, wh = f"{scratch}/landing", f"{scratch}/wh"
+    load = lambda: sorted(r.sls_sales for r in L.incremental_sales_load(spark, landing, wh).collect())
+    _landing(spark, landing, [("a.csv", 5, [good.format(5, 5)])])
+    assert load() == [5]
+    # The rest of the same delivery.
+    more = [("crm_sales_details", "a.csv", dt.datetime(2024, 1, 5), no, good.format(no, no)) for no in (3, 4)]
+    schema = "feed string, file_name string, landed_at timestamp_ntz, line_no long, line string"
+    spark.createDataFrame(more, schema).write.mode("append").parquet(f"{landing}/feed_lines.parquet")
+    assert load() == [3, 4, 5]
+    assert load() == [3, 4, 5]
+
+
+def _categories(spark, path):
+    # A made-up category file.
+    rows = [("erp_px_cat_g1v2", "c.csv", dt.datetime(2024, 1, 1), no, line) for no, line in enumerate(["header", "1,a,b,Yes"], 1)]
+    spark.createDataFrame(rows, "feed string, file_name string, landed_at timestamp_ntz, line_no long, line string").write.parquet(f"{path}/feed_lines.parquet")
+    return path
+
+
+@pytest.mark.parametrize("step", ["write", "publish"])
+def test_a_load_that_breaks_off_is_audited(spark, scratch, monkeypatch, step):
+    landing, wh = _categories(spark, f"{scratch}/landing"), Warehouse(spark, f"{scratch}/wh")
+    whole = getattr(Warehouse, step)
+
+    def broken(self, *args):
+        if step == "publish" or args[1:3] == ("bronze", "crm_prd_info"):
+            raise OSError("made up for the test")
+        return whole(self, *args)
+
+    monkeypatch.setattr(Warehouse, step, broken)
+    with pytest.raises(OSError):
+        L.load_bronze(spark, landing, wh.root)
+    assert wh.published() == {}
+    status = {r.table_name: r.status for r in L.read_audit(wh).collect()}
+    assert status.pop("crm_prd_info" if step == "write" else "bronze") == "failed"
+    assert set(status.values()) == {"rolled_back"} and set(status) | {"crm_prd_info"} == set(FEEDS)
+
+
 def test_enforce_widths_matches_sql(spark, sf001):
     from tests.sql_compare import assert_same
 
