@@ -25,16 +25,24 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingot.session import checkpoint_root, input_bytes
 
 _ROW_ID = "__ingot_row_id"
+_RANGE = "__ingot_range"
+_OFFSET = "__ingot_offset"
 _POSITION_BITS = 33
 RANGE_BYTES = 128 * 1024 * 1024
 
 
+def _range_of_row() -> Column:
+    return F.shiftright(F.col(_ROW_ID), _POSITION_BITS)
+
+
 def range_count(df: DataFrame) -> int:
     """Ranges for ``df``: the shuffle partition count, or more when its inputs are large."""
     spark = df.sparkSession
@@ -55,31 +63,26 @@ def sequence_key(
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    columns = df.columns
     tagged = (
         df.repartitionByRange(ranges or range_count(df), *order)
         .sortWithinPartitions(*order)
         .withColumn(_ROW_ID, F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    range_of_row = F.shiftright(F.col(_ROW_ID), _POSITION_BITS)
-    counts = dict(
-        (r[0], r[1]) for r in tagged.groupBy(range_of_row).agg(F.count(F.lit(1))).collect()
-    )
-    # Offsets of ranges 0..last, as one literal array: its length is the number
-    # of ranges, not of rows, and applying it needs no join.
-    offsets, total = [], 0
-    for index in range(max(counts, default=-1) + 1):
-        offsets.append(total)
-        total += counts.get(index, 0)
-    if offsets:
-        table = F.expr(f"CAST(array({', '.join(map(str, offsets))}) AS array<bigint>)")
-        offset = F.element_at(table, range_of_row.cast("int") + 1)
-    else:
-        offset = F.lit(0)
+    return numbered(tagged, key)
+
+
+def numbered(tagged: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """Rows tagged with range and position, numbered 1..N by ``key`` instead, and N."""
+    counts = tagged.groupBy(_range_of_row()).agg(F.count(F.lit(1))).toPandas().to_numpy(dtype=np.int64).reshape(-1, 2)
+    counts = counts[np.argsort(counts[:, 0])]
+    ends = np.cumsum(counts[:, 1])
+    # One row per range, however many there are, so the plan doesn't grow with them.
+    offsets = tagged.sparkSession.createDataFrame(pa.table({_RANGE: counts[:, 0], _OFFSET: ends - counts[:, 1]}))
     position = F.col(_ROW_ID).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    key_value = (offset + position + F.lit(1)).cast("bigint")
-    return tagged.select(key_value.alias(key), *[F.col(c) for c in columns]), total
+    rows = tagged.join(F.broadcast(offsets), _range_of_row() == F.col(_RANGE))
+    columns = [c for c in tagged.columns if c != _ROW_ID]
+    return rows.select((F.col(_OFFSET) + position + 1).cast("bigint").alias(key), *columns), int(counts[:, 1].sum())
 
 
 def with_sequence_key(

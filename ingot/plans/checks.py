@@ -15,13 +15,15 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ingot.functions.cleanse import has_stray_spaces
 from ingot.operators.joins import BROADCAST_ROW_LIMIT, bounded_count, hot_keys, left_join
 from ingot.operators.quality import distinct_values, outside_range, repeated_keys, rows_where
 from ingot.plans.snapshot import Snapshot, snapshot_of
+from ingot.sources.schemas import BRONZE, SILVER
 
 # Oldest plausible birth date; later than the as-of date is in the future.
 OLDEST_BIRTHDATE = dt.date(1924, 1, 1)
@@ -48,7 +50,7 @@ def _bad_raw_date(column: str):
 
 # Checks that flag single rows: name -> (layer, table, predicate of the snapshot,
 # output columns, or a function building them).  Each is one filter; a summary
-# counts all of a table's row checks in one pass with count_if.
+# judges all of a table's row checks in one pass.
 ROW_CHECKS = {
     "check_firstname_spaces": ("silver", "crm_cust_info", lambda snap: _padded("cst_firstname"), ["cst_firstname"]),
     "check_lastname_spaces": ("silver", "crm_cust_info", lambda snap: _padded("cst_lastname"), ["cst_lastname"]),
@@ -95,20 +97,41 @@ def row_check(name: str, spark: SparkSession, bronze_dir: str, snap: Snapshot |
     return rows_where(_table(snap, layer, table), predicate(snap), columns)
 
 
-def row_check_counts(snap: Snapshot) -> dict[str, int]:
-    """Offending row counts of every row check, one scan per table."""
+def failing_rows(table: DataFrame, checks: list[str], snap: Snapshot) -> DataFrame:
+    """Rows of ``table`` that fail some of ``checks``, once for each, named in ``query_name``; all in one pass."""
+    failed = F.array_compact(F.array(*[F.when(ROW_CHECKS[name][2](snap), F.lit(name)) for name in checks]))
+    return table.withColumn("query_name", F.explode(failed))
+
+
+def store_row_checks(snap: Snapshot, out_dir: str) -> dict[str, int]:
+    """Keep the failing rows of every row check, one scan per table, and return how many there are.
+
+    Rows are stored whole, in one folder per check; ``stored_failures`` reads them.
+    """
     by_table: dict[tuple[str, str], list[str]] = {}
     for name, (layer, table, _, _) in ROW_CHECKS.items():
         by_table.setdefault((layer, table), []).append(name)
     counts = {}
     for (layer, table), names in by_table.items():
-        row = _table(snap, layer, table).agg(
-            *[F.count_if(ROW_CHECKS[n][2](snap)).alias(n) for n in names]
-        ).first()
-        counts.update({n: row[n] for n in names})
+        found = Observation()
+        rows = _table(snap, layer, table).observe(found, *[F.count_if(ROW_CHECKS[n][2](snap)).alias(n) for n in names])
+        failing_rows(rows, names, snap).write.mode("overwrite").partitionBy("query_name").parquet(f"{out_dir}/row_checks/{layer}/{table}")
+        counts.update({n: found.get[n] for n in names})
     return counts
 
 
+def stored_failures(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The offending rows of a failing check, or the values of a profile, as ``run_quality_checks`` kept them."""
+    if name not in ROW_CHECKS:
+        return spark.read.parquet(f"{out_dir}/{name}")
+    layer, table, _, columns = ROW_CHECKS[name]
+    # Where no row fails there are no files to take the columns from.
+    schema = T.StructType([*(BRONZE if layer == "bronze" else SILVER)[table].fields, T.StructField("query_name", T.StringType())])
+    stored = spark.read.schema(schema).parquet(f"{out_dir}/row_checks/{layer}/{table}")
+    rows = stored.where(F.col("query_name") == name).drop("query_name")
+    return rows.select(*(columns() if callable(columns) else columns or rows.columns))
+
+
 # --- silver customers -------------------------------------------------------
 
 
@@ -445,13 +468,6 @@ CHECK_SALES_DATE_ORDER_SQL = (
     "SELECT sls_order_dt FROM crm_sales_details "
     "WHERE sls_order_dt > sls_ship_dt OR sls_ship_dt > sls_due_dt"
 )
-CHECK_SALES_CONSISTENCY_SQL = (
-    """SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM silver_crm_sales_details
-WHERE CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * CAST(sls_price AS BIGINT)
-   OR sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL
-   OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0
-ORDER BY sls_sales NULLS LAST, sls_quantity NULLS LAST, sls_price NULLS LAST"""
-)
 CHECK_BIRTHDATE_RANGE_SQL = (
     "SELECT bdate FROM erp_cust_az12 WHERE bdate < DATE '1924-01-01' OR bdate > DATE '2025-01-01'"
 )

@@ -18,6 +18,7 @@ from ingot.plans.loads import (
     GOLD_TABLES,
     audit_failure,
     name_layers,
+    publish_audited,
     rolled_back,
     row_count,
     staged_lines,
@@ -45,7 +46,14 @@ def gold_from_files(spark: SparkSession, landing_dir: str, warehouse_dir: str |
     and the audit still has a row for every table.
     """
     wh = Warehouse(spark, warehouse_dir)
-    run = wh.new_run()
+    run = load_files(wh, read_feed_lines(spark, landing_dir))
+    name_layers(wh)
+    return spark.read.parquet(wh.table_path(run, "gold", "fact_sales"))
+
+
+def load_files(wh: Warehouse, landed: DataFrame) -> str:
+    """Write the fifteen tables of a new run from landed lines and publish them; returns the run."""
+    spark, run = wh.spark, wh.new_run()
     audit: list[tuple] = []
 
     def stop(failure: Exception):
@@ -54,7 +62,7 @@ def gold_from_files(spark: SparkSession, landing_dir: str, warehouse_dir: str |
         write_audit(wh, run, rolled_back(audit) + missed)
         raise failure
 
-    bronze, failure = _write_bronze(wh, run, read_feed_lines(spark, landing_dir), audit)
+    bronze, failure = _write_bronze(wh, run, landed, audit)
     if failure is not None:
         stop(failure)
     usable = {**bronze, SALES: bronze[SALES].where(~S.unusable_sale())}
@@ -67,10 +75,8 @@ def gold_from_files(spark: SparkSession, landing_dir: str, warehouse_dir: str |
     audit += rows
     if failure is not None:
         stop(failure)
-    write_audit(wh, run, audit)
-    wh.publish({"bronze": run, "silver": run, "gold": run})
-    name_layers(wh)
-    return spark.read.parquet(wh.table_path(run, "gold", "fact_sales"))
+    publish_audited(wh, run, ["bronze", "silver", "gold"], audit)
+    return run
 
 
 def _write_bronze(

@@ -20,12 +20,13 @@ from pyspark.sql import types as T
 
 from ingot.plans import gold as G
 from ingot.plans import silver as S
-from ingot.plans.checks import QUALITY_QUERIES, row_check_counts
+from ingot.plans.checks import QUALITY_QUERIES, store_row_checks
 from ingot.plans.snapshot import Snapshot
 from ingot.operators.joins import lookup
 from ingot.sources.feed_lines import LINEAGE, bad_lines, judge_fields, latest_deliveries, parse, split_lines, typed_rows, width_ok
 from ingot.session import scratch_path
 from ingot.sources.publish import Warehouse, timed
+from ingot.sources.readers import use_published
 from ingot.sources.schemas import BRONZE, FEEDS, SILVER, text_columns, text_width
 from ingot.sources.tables import read_bronze, read_feed_lines, read_table
 
@@ -345,20 +346,13 @@ def write_gold(wh: Warehouse, run: str, star: Callable[[], G.Star]) -> tuple[dic
     return counts, audit, failure
 
 
-def register_gold_views(wh: Warehouse) -> None:
-    """Name the published star schema ``dim_customers``, ``dim_products`` and ``fact_sales``, all of one run."""
-    run = wh.published()["gold"]
-    for name in GOLD_TABLES:
-        wh.spark.read.parquet(wh.table_path(run, "gold", name)).createOrReplaceTempView(name)
-
-
 def name_layers(wh: Warehouse) -> None:
     """Point ``bronze.<feed>``, ``silver.<feed>`` and ``gold.<table>`` at the published tables.
 
     The names are external tables of the session catalog: they outlive the
     session where the catalog does, and dropping one deletes no data.  Names
     move one by one; a reader that must not straddle two runs uses
-    ``published_snapshot``.
+    ``ingot.sources.readers``.
     """
     spark = wh.spark
     for layer, run in wh.published().items():
@@ -370,14 +364,20 @@ def name_layers(wh: Warehouse) -> None:
             if spark.catalog.tableExists(name):
                 if spark.catalog.getTable(name).tableType != "EXTERNAL":
                     raise ValueError(f"{name} is a managed table; it is not replaced")
-                spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-                spark.catalog.refreshTable(name)
-            else:
-                spark.catalog.createTable(name, path, "parquet")
+                if spark.table(name).schema == spark.read.parquet(path).schema:
+                    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                    spark.catalog.refreshTable(name)
+                    continue
+                # Other columns need a new definition; the files of an external table stay.
+                spark.sql(f"DROP TABLE {name}")
+            spark.catalog.createTable(name, path, "parquet")
 
 
 def publish_gold(spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build the star schema from the bronze tables, publish the three tables together and name them."""
+    """Build the star schema from the bronze tables, publish the three tables together and name them.
+
+    The session's plain names ``dim_customers``, ``dim_products`` and ``fact_sales`` move in one step.
+    """
     wh = Warehouse(spark, warehouse_dir)
     run = wh.new_run()
     snap = Snapshot(spark, bronze_dir)
@@ -386,7 +386,7 @@ def publish_gold(spark: SparkSession, bronze_dir: str, warehouse_dir: str | None
         write_audit(wh, run, audit)
         raise failure
     publish_audited(wh, run, ["gold"], audit)
-    register_gold_views(wh)
+    use_published(wh)
     return spark.createDataFrame(
         [(name, counts[name]) for name in GOLD_TABLES], "view_name string, rows bigint"
     )
@@ -404,19 +404,19 @@ def run_quality_checks(
     """Every check and profile over one snapshot: rows returned, and whether each check passed.
 
     The snapshot's silver tables and fact are checkpointed first, so the checks
-    read stored rows.  The row checks of a table are counted together in one
-    scan.  The offending rows of each failing check are kept in
-    ``out_dir/<query>`` and the summary in ``out_dir/summary`` (by default in a
-    new scratch folder); a check that passes needs no second scan.
+    read stored rows.  One scan per table counts and keeps the rows that fail its
+    row checks.  ``checks.stored_failures`` reads the offending rows of each
+    check from ``out_dir`` (by default a new scratch folder); the summary is in
+    ``out_dir/summary``.
     """
     if snap is None:
         snap = Snapshot(spark, bronze_dir).materialize()
     out_dir = out_dir or scratch_path(spark, "quality")
-    shared = row_check_counts(snap)
+    counted = store_row_checks(snap, out_dir)
     rows = []
     for name, (kind, query) in QUALITY_QUERIES.items():
-        n = shared.get(name)
-        if n != 0:
+        n = counted.get(name)
+        if n is None:
             obs = Observation()
             query(spark, bronze_dir, snap).observe(obs, row_count()).write.mode("overwrite").parquet(
                 f"{out_dir}/{name}"
@@ -440,6 +440,8 @@ def refresh_warehouse(
     *,
     load_ts: dt.datetime = S.LOAD_TS,
     as_of: dt.date = S.AS_OF,
+    bronze: dict[str, DataFrame] | None = None,
+    keep_replaced: dt.timedelta | None = None,
 ) -> DataFrame:
     """Silver load, gold star schema and quality checks in one run, published together.
 
@@ -447,10 +449,19 @@ def refresh_warehouse(
     checks see exactly the stored snapshot.  Silver and gold are published in
     one log entry only after every step has succeeded; until then readers see
     the previous snapshot, and a stopped run is simply redone by the next one.
+
+    ``bronze`` may give the bronze tables; they are then stored and published
+    as part of the run.  With ``keep_replaced``, runs that were replaced longer
+    ago and that nobody reads are removed after publication.
     """
     wh = Warehouse(spark, warehouse_dir)
     run = wh.new_run()
-    bronze = {t: read_bronze(spark, bronze_dir, t) for t in FEEDS}
+    layers = ["silver", "gold"]
+    if bronze is None:
+        bronze = {t: read_bronze(spark, bronze_dir, t) for t in FEEDS}
+    else:
+        bronze = {t: spark.read.parquet(wh.write(run, "bronze", t, bronze[t])) for t in FEEDS}
+        layers.insert(0, "bronze")
     audit, failure = write_silver(wh, run, bronze, load_ts, as_of)
     if failure is not None:
         write_audit(wh, run, audit)
@@ -469,8 +480,10 @@ def refresh_warehouse(
         checks = (run, "quality", "summary", None, None, 0.0, "failed", *_error_fields(exc))
         write_audit(wh, run, [*rolled_back(audit + gold_audit), checks])
         raise
-    publish_audited(wh, run, ["silver", "gold"], audit + gold_audit)
-    register_gold_views(wh)
+    publish_audited(wh, run, layers, audit + gold_audit)
+    use_published(wh)
+    if keep_replaced is not None:
+        wh.retire_runs(keep_replaced)
     return spark.createDataFrame(
         [(name, counts[name]) for name in GOLD_TABLES], "table_name string, rows bigint"
     )

@@ -12,6 +12,11 @@ Log entries are tiny JSON files created under a temporary name and renamed
 into place, which the Hadoop file system API makes atomic on HDFS and local
 disks; on object stores a single small object write is atomic as well.  The
 log is read on the driver; it holds one entry per publication, never table data.
+
+Replaced runs take space until ``retire_runs`` removes them.  It keeps what the
+newest entry names, what a reader still holds (``ingot.sources.readers``) and
+what was replaced only lately, and it removes only runs that this process made;
+those of earlier processes are listed for the warehouse's owner.
 """
 
 from __future__ import annotations
@@ -26,9 +31,21 @@ from pyspark.sql import DataFrame, SparkSession
 from ingot.session import scratch_path
 
 
+LEASES = "readers"
+# A reader that has not closed after this time counts as gone.
+LEASE_TIME = dt.timedelta(days=2)
+
+
+def now_text() -> str:
+    return dt.datetime.now(dt.timezone.utc).isoformat()
+
+
 class Warehouse:
     """Run folders and the publication log of one warehouse folder."""
 
+    # Folders of the runs and leases that this process made, the only ones it may remove.
+    _made: set[str] = set()
+
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or scratch_path(spark, "warehouse")).rstrip("/")
@@ -41,7 +58,7 @@ class Warehouse:
     def _fs(self, path: str):
         return self._path(path).getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _write_text(self, path: str, text: str) -> None:
+    def write_text(self, path: str, text: str) -> None:
         tmp = f"{path}.{uuid.uuid4().hex}.tmp"
         fs = self._fs(path)
         out = fs.create(self._path(tmp), False)
@@ -77,17 +94,44 @@ class Warehouse:
     def exists(self, path: str) -> bool:
         return bool(self._fs(path).exists(self._path(path)))
 
-    def remove_own(self, path: str) -> None:
-        """Delete a folder this process created in the same run (never a caller's path)."""
-        if not path.startswith(f"{self.root}/runs/"):
-            raise ValueError(f"refusing to delete {path}: not a run folder of this warehouse")
+    def _remove(self, path: str) -> None:
         self._fs(path).delete(self._path(path), True)
 
+    def remove_own(self, path: str) -> None:
+        """Delete a folder of a run that this process made (never a caller's path)."""
+        run = path.removeprefix(f"{self.root}/runs/").split("/")[0]
+        if f"{self.root}/runs/{run}" not in self._made or not f"{path}/".startswith(f"{self.root}/runs/{run}/"):
+            raise ValueError(f"refusing to delete {path}: not in a run that this process made")
+        self._remove(path)
+
+    def add_lease(self, runs: dict[str, str]) -> str:
+        """Note that a reader holds ``runs``; returns the note's path."""
+        path = f"{self.root}/{LEASES}/{uuid.uuid4().hex}.json"
+        self._made.add(path)
+        self.write_text(path, json.dumps({"runs": sorted(set(runs.values())), "opened_at": now_text()}))
+        return path
+
+    def remove_lease(self, path: str) -> None:
+        """Delete the lease of a reader that this process opened; it may be gone already."""
+        if path in self._made:
+            self._remove(path)
+            self._made.discard(path)
+
+    def stored_bytes(self, path: str) -> int:
+        """Bytes that a file or folder takes, 0 if there is none."""
+        return int(self._fs(path).getContentSummary(self._path(path)).getLength()) if self.exists(path) else 0
+
     # --- runs ---
 
     def new_run(self) -> str:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        return f"{stamp}-{uuid.uuid4().hex[:8]}"
+        run = f"{stamp}-{uuid.uuid4().hex[:8]}"
+        self._made.add(f"{self.root}/runs/{run}")
+        return run
+
+    def tables(self, run: str, layer: str) -> list[str]:
+        """The tables that a run holds of a layer."""
+        return self._list(f"{self.root}/runs/{run}/{layer}")
 
     def table_path(self, run: str, layer: str, table: str) -> str:
         return f"{self.root}/runs/{run}/{layer}/{table}"
@@ -121,8 +165,53 @@ class Warehouse:
         layers = {**self.published(), **runs_by_layer}
         entries = [n for n in self._list(self._log_dir()) if n.endswith(".json")]
         version = int(entries[-1].split(".")[0]) + 1 if entries else 1
-        body = json.dumps({"layers": layers, "published_at": dt.datetime.now(dt.timezone.utc).isoformat()})
-        self._write_text(f"{self._log_dir()}/{version:012d}.json", body)
+        body = json.dumps({"layers": layers, "published_at": now_text()})
+        self.write_text(f"{self._log_dir()}/{version:012d}.json", body)
+
+    def _replaced(self) -> dict[str, dt.datetime]:
+        """Runs that were published but are no longer, and when they were replaced."""
+        replaced, before = {}, set()
+        for name in [n for n in self._list(self._log_dir()) if n.endswith(".json")]:
+            entry = json.loads(self._read_text(f"{self._log_dir()}/{name}"))
+            now = set(entry["layers"].values())
+            replaced.update(dict.fromkeys(before - now, dt.datetime.fromisoformat(entry["published_at"])))
+            before = now
+        return {run: at for run, at in replaced.items() if run not in before}
+
+    def _held(self) -> set[str]:
+        """Runs that open readers hold."""
+        held, oldest = set(), dt.datetime.now(dt.timezone.utc) - LEASE_TIME
+        for name in [n for n in self._list(f"{self.root}/{LEASES}") if n.endswith(".json")]:
+            try:
+                lease = json.loads(self._read_text(f"{self.root}/{LEASES}/{name}"))
+            except Exception:
+                # Closed since it was listed.
+                if self.exists(f"{self.root}/{LEASES}/{name}"):
+                    raise
+                continue
+            if dt.datetime.fromisoformat(lease["opened_at"]) > oldest:
+                held.update(lease["runs"])
+        return held
+
+    def retire_runs(self, grace: dt.timedelta = dt.timedelta(0)) -> list[str]:
+        """Remove the replaced runs that no reader holds; return those left to the owner.
+
+        A run goes as a whole, ``grace`` after a newer one replaced it.  The log
+        and the load audit stay.  A removal that breaks off is finished by the
+        next call.  Runs of earlier processes are returned, not removed.
+        """
+        latest, left = dt.datetime.now(dt.timezone.utc) - grace, []
+        replaced = self._replaced()
+        held = self._held()
+        for run, at in sorted(replaced.items()):
+            path = f"{self.root}/runs/{run}"
+            if run in held or at > latest or not self.exists(path):
+                continue
+            if path in self._made:
+                self.remove_own(path)
+            else:
+                left.append(run)
+        return left
 
     def current_path(self, layer: str, table: str) -> str | None:
         run = self.published().get(layer)

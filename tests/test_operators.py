@@ -121,3 +121,17 @@ def test_fact_through_the_shuffle_path_matches_sql(spark, sf001):
     plan = _plan(fact)
     assert "SortMergeJoin" in plan and "__ingot_salt" in plan
     assert_same(fact, sf001, "SELECT * FROM fact_sales")
+
+
+def test_keys_over_many_ranges(spark):
+    from ingot.operators import keys
+
+    # Every third range holds no row, every other one as many as its last digit.
+    rows = spark.range(100_000).where("id % 3 > 0").selectExpr("id AS r", "explode(sequence(0L, id % 10)) AS p")
+    tagged = rows.selectExpr(f"(r << {keys._POSITION_BITS}) + p AS {keys._ROW_ID}", "r", "p")
+    found, total = keys.numbered(tagged, "n")
+    assert len(found._jdf.queryExecution().optimizedPlan().toString()) < 10_000
+    want = [(r, p) for r in range(100_000) if r % 3 for p in range(r % 10 + 1)]
+    assert total == len(want)
+    assert [(x.r, x.p) for x in found.orderBy("n").collect()] == want
+    assert found.selectExpr("min(n)", "max(n)").first() == (1, total)

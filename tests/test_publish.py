@@ -1,8 +1,11 @@
 """The publication log: readers see only published runs, and entries are never overwritten."""
 
+import datetime as dt
+
 import pytest
 
 from ingot.sources.publish import Warehouse
+from ingot.sources.readers import Reader, use_published
 
 
 def test_publication_log(spark, scratch):
@@ -41,7 +44,71 @@ def test_only_own_run_folders_are_removed(spark, scratch):
 
 def test_existing_log_entry_is_not_replaced(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/wh")
-    wh._write_text(f"{wh.root}/published/000000000001.json", '{"layers": {"silver": "a"}}')
+    wh.write_text(f"{wh.root}/published/000000000001.json", '{"layers": {"silver": "a"}}')
     with pytest.raises(RuntimeError):
-        wh._write_text(f"{wh.root}/published/000000000001.json", '{"layers": {"silver": "b"}}')
+        wh.write_text(f"{wh.root}/published/000000000001.json", '{"layers": {"silver": "b"}}')
     assert wh.published() == {"silver": "a"}
+
+
+def publish_state(spark, wh, rows):
+    """A run whose two gold tables have as many rows."""
+    run = wh.new_run()
+    for table in ("a", "b"):
+        wh.write(run, "gold", table, spark.range(rows))
+    wh.publish({"gold": run})
+    return run
+
+
+def test_replaced_runs_go_once_nobody_reads_them(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    there = lambda run: wh.exists(f"{wh.root}/runs/{run}")
+    first = publish_state(spark, wh, 1)
+    reader = Reader(wh)
+    held = reader.table("gold", "a")
+    second, third = publish_state(spark, wh, 2), publish_state(spark, wh, 3)
+    assert wh.retire_runs(dt.timedelta(hours=1)) == []
+    assert [there(r) for r in (first, second, third)] == [True] * 3
+    wh.retire_runs()
+    assert [there(r) for r in (first, second, third)] == [True, False, True]
+    assert held.count() == 1
+    reader.close()
+    wh.retire_runs()
+    assert [there(r) for r in (first, second, third)] == [False, False, True]
+    assert wh.read("gold", "a").count() == 3
+
+
+def test_runs_of_other_processes_are_left(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    first = publish_state(spark, wh, 1)
+    publish_state(spark, wh, 2)
+    monkeypatch.setattr(Warehouse, "_made", set())
+    assert wh.retire_runs() == [first]
+    assert wh.exists(f"{wh.root}/runs/{first}")
+
+
+def test_names_move_together(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    names = lambda session: [session.table(t).count() for t in ("a", "b")]
+    try:
+        publish_state(spark, wh, 1)
+        use_published(wh)
+        with Reader(wh) as reader:
+            assert names(spark) == names(reader.session) == [1, 1]
+            publish_state(spark, wh, 2)
+            register = type(spark.catalog).createTable
+
+            def breaks_off(catalog, name, *args):
+                if name.endswith(".b"):
+                    raise OSError("made up for the test")
+                return register(catalog, name, *args)
+
+            monkeypatch.setattr(type(spark.catalog), "createTable", breaks_off)
+            with pytest.raises(OSError):
+                use_published(wh)
+            assert names(spark) == [1, 1]
+            monkeypatch.undo()
+            use_published(wh)
+            assert names(spark) == [2, 2]
+            assert names(reader.session) == [1, 1]
+    finally:
+        spark.catalog.setCurrentDatabase("default")

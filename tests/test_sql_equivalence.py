@@ -6,7 +6,7 @@ from ingot.plans import checks as Q
 from ingot.plans import gold as G
 from ingot.plans import silver as S
 from ingot.plans.snapshot import Snapshot
-from tests.expected_layers import expected_tables, rows_of
+from tests.expected_layers import expected_tables, order_key, rows_of
 from tests.sql_compare import assert_same
 
 LAYERS = {
@@ -43,7 +43,18 @@ def orphan_rows(folder, _):
             yield (*fact.values(), *(c or (None,) * 10), *(p or (None,) * 11))
 
 
+def inconsistent_sales(folder, _):
+    """The distinct amounts that are not the product of two positive numbers, NULLs last."""
+    found = set()
+    for r in expected_tables(folder)["silver_crm_sales_details"]:
+        triple = amount, quantity, price = r["sls_sales"], r["sls_quantity"], r["sls_price"]
+        if None in triple or min(triple) <= 0 or amount != quantity * price:
+            found.add(triple)
+    return sorted(found, key=lambda triple: order_key(*triple))
+
+
 COUNTED = {
+    "check_sales_consistency": (inconsistent_sales, None),
     "check_order_date": (raw_date_rows, "sls_order_dt"),
     "check_due_date": (raw_date_rows, "sls_due_dt"),
     "check_fact_orphans": (orphan_rows, None),
@@ -73,6 +84,8 @@ def test_checks(spark, folder, snap, name):
     found = getattr(Q, name)(spark, folder, snap)
     if name in COUNTED:
         rule, column = COUNTED[name]
-        same_rows([tuple(r) for r in found.collect()], rule(folder, column))
+        got, want = [tuple(r) for r in found.collect()], rule(folder, column)
+        same_rows(got, want)
+        assert name not in ORDERED or got == want
     else:
         assert_same(found, folder, getattr(Q, f"{name.upper()}_SQL"), ordered=name in ORDERED)
