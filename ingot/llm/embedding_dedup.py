@@ -4,17 +4,21 @@
    one row with a count, so copies cost nothing however many there are.
 2. Each label's vectors are dealt to shards by their nearest centroids, every
    vector to two of them, so nearly all close vectors meet although a border
-   runs between them.  Shards that are still too large are split again.  A tight cluster too
-   large for one shard is cut into parts, with a shard for every pair of parts.
+   runs between them.  Shards that are still too large are split again, and a
+   vector keeps the two nearest of the parts it could go to.  A tight cluster
+   too large for one shard is cut into parts, with a shard for every pair of parts.
 3. Each shard builds a robust-pruned graph; a vector's neighbour lists from its
    shards are united.
 4. Each shard is searched with the united lists, from its medoid, and the
-   search widened where an audit by brute force finds too few links.
-5. A sample of vectors is compared with all of their label.  While that shows
-   links that the shards missed, steps 2 to 4 run again with other centroids,
-   whose borders run elsewhere, and all links found are united.
-6. Every link is verified by its cosine in double precision, and links are
-   followed to components.
+   search widened where an audit by brute force finds too few links.  Links are
+   verified by their cosine in double precision.  A shard returns no pairs: only how many links each
+   vector has, counted in the first shard that both ends share, and the least
+   vector that it reaches.
+5. A sample of vectors is compared with all of their label.  Where that finds a
+   link whose ends share no shard, the two shards at that border are searched
+   together.  If the sample's recall is below ``LEAST_RECALL``, all vectors are
+   also dealt to shards around other centroids.
+6. What the shards reached is followed to components.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from ingot.llm.vector_graph import ROUNDING, audited_links, padded, robust_pruned, with_reverse
 from ingot.operators.graph import connected_components
@@ -47,6 +51,8 @@ OVERLAP = 2
 SPLITS = 8
 # Vectors compared with all of their label, to see whether the shards missed links.
 AUDITED = 2_000
+# Share of the sample's links that one dealing to shards must find.
+LEAST_RECALL = 0.99
 
 
 def usable(vector: Column) -> Column:
@@ -74,14 +80,21 @@ def _spread(drawn: pa.Array) -> pa.Array:
     return pa.array(result, pa.list_(pa.list_(pa.float64())))
 
 
-@F.arrow_udf(ArrayType(IntegerType()))
-def _nearest(vectors: pa.Array, centroids: pa.Array) -> pa.Array:
-    """The indices of each vector's ``OVERLAP`` nearest centroids."""
-    result = []
-    for vector, centres in zip(vectors, centroids):
-        centres = np.asarray(centres.values.flatten()).reshape(len(centres), -1)
-        result.append(np.argsort(-(centres @ np.asarray(vector.values)), kind="stable")[:OVERLAP].astype(np.int32))
-    return pa.array(result, pa.list_(pa.int32()))
+@F.arrow_udf(ArrayType(StructType().add("part", IntegerType()).add("closeness", DoubleType())))
+def _nearest(shards: pa.Array, vectors: pa.Array, centroids: pa.Array) -> pa.Array:
+    """The ``OVERLAP`` centroids of its shard that are nearest to each vector, with their cosines."""
+    coded = shards.dictionary_encode()
+    codes = coded.indices.to_numpy(zero_copy_only=False)
+    parts, closeness = np.zeros((len(codes), OVERLAP), np.int32), np.zeros((len(codes), OVERLAP))
+    for code in range(len(coded.dictionary)):
+        own = np.flatnonzero(codes == code)
+        centres = np.array(centroids[int(own[0])].as_py())
+        rows = vectors.take(pa.array(own))
+        alike = unit_rows(pd.Series(list(rows.flatten().to_numpy(zero_copy_only=False).reshape(len(own), -1)))) @ centres.T
+        parts[own] = np.argsort(-alike, 1, kind="stable")[:, :OVERLAP]
+        closeness[own] = np.take_along_axis(alike, parts[own], 1)
+    cells = pa.StructArray.from_arrays([pa.array(parts.ravel()), pa.array(closeness.ravel())], ["part", "closeness"])
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(codes) + 1) * OVERLAP, pa.int32()), cells)
 
 
 def comparable() -> Column:
@@ -90,22 +103,20 @@ def comparable() -> Column:
 
 
 def shards_of(folded: DataFrame, shard_rows: int = SHARD_ROWS, attempt: int = 0) -> DataFrame:
-    """``folded`` with a column ``shard``; nearly all close vectors share at least one.
+    """``(vec_id, shard)``: ``OVERLAP`` shards for each vector, so that nearly all close vectors share one.
 
     Shards start as the groups of equal label and length, and are split until
     none has more than about ``shard_rows`` vectors.  Each ``attempt`` draws
     other centroids, so vectors that one parts meet in another.
     """
-    rows = folded.withColumn("shard", comparable())
+    rows = folded.select("vec_id", "embedding", comparable().alias("shard"), F.lit(1.0).alias("closeness"))
     finished = None
     for level in range(SPLITS + 1):
         sizes = rows.groupBy(F.col("shard").alias("_large")).agg(F.count(F.lit(1)).alias("_size"))
         sizes = sizes.where(F.col("_size") > shard_rows).checkpoint()
-        large = F.col("shard") == F.col("_large")
-        small = rows.join(sizes, large, "left_anti")
-        finished = small if finished is None else finished.unionByName(small)
         if sizes.isEmpty():
             break
+        large = F.col("shard") == F.col("_large")
         draw = F.row_number().over(Window.partitionBy("shard").orderBy(F.xxhash64("shard", "vec_id", F.lit(attempt)), "vec_id"))
         centroids = (
             rows.join(sizes, large)
@@ -124,19 +135,25 @@ def shards_of(folded: DataFrame, shard_rows: int = SHARD_ROWS, attempt: int = 0)
             F.filter(F.sequence(F.lit(0), F.col("_parts") - 1), lambda j: j != own),
             lambda j: F.concat_ws("-", F.least(own, j), F.greatest(own, j)),
         )
-        finished = finished.unionByName(
+        paired = (
             tight.withColumn("_parts", parts)
             .withColumn("_own", F.pmod(F.xxhash64("vec_id"), F.col("_parts")).cast("int"))
-            .select(*folded.columns, F.col("shard").alias("_of"), F.explode(pairs).alias("_pair"))
-            .select(*folded.columns, F.concat_ws(".", "_of", "_pair").alias("shard"))
+            .select("vec_id", F.col("shard").alias("_of"), F.explode(pairs).alias("_pair"))
+            .select("vec_id", F.concat_ws(".", "_of", "_pair").alias("shard"))
         )
-        rows = (
+        finished = paired if finished is None else finished.unionByName(paired)
+        split = (
             rows.join(centroids.where(loose), large)
-            .select(*folded.columns, "shard", F.explode(_nearest("embedding", "_centroids")).alias("_part"))
-            .select(*folded.columns, F.concat_ws(".", "shard", "_part").alias("shard"))
-            .checkpoint()
+            .select("vec_id", "embedding", "shard", F.explode(_nearest("shard", "embedding", "_centroids")).alias("_cell"))
+            .select("vec_id", "embedding", F.concat_ws(".", "shard", "_cell.part").alias("shard"), "_cell.closeness")
         )
-    return finished
+        rows = rows.join(sizes, large, "left_anti").unionByName(split)
+        if level:
+            nearest = Window.partitionBy("vec_id").orderBy(F.desc("closeness"), "shard")
+            rows = rows.withColumn("_rank", F.row_number().over(nearest)).where(F.col("_rank") <= OVERLAP).drop("_rank")
+        rows = rows.checkpoint()
+    rows = rows.select("vec_id", "shard")
+    return rows if finished is None else rows.unionByName(finished)
 
 
 def _built(shard: pd.DataFrame) -> pd.DataFrame:
@@ -146,10 +163,30 @@ def _built(shard: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": ids, "neighbours": [ids[own[own >= 0]] for own in lists]})
 
 
+def least_reached(size: int, links: np.ndarray) -> np.ndarray:
+    """Per row, the least row that it reaches by links."""
+    least = np.arange(size)
+    while True:
+        before = least.copy()
+        np.minimum.at(least, links[:, 0], least[links[:, 1]])
+        np.minimum.at(least, links[:, 1], least[links[:, 0]])
+        least = least[least]
+        if (least == before).all():
+            return least
+
+
+def counted_here(shard: str, shards: pd.Series, links: np.ndarray) -> np.ndarray:
+    """Whether ``shard`` is the first one that both ends of each link share."""
+    codes, lists = pd.factorize(shards.map(tuple))
+    earlier = [{s for s in own if s < shard} for own in lists]
+    kinds, kind = np.unique(codes[links[:, 0]] * len(lists) + codes[links[:, 1]], return_inverse=True)
+    return np.array([earlier[k // len(lists)].isdisjoint(earlier[k % len(lists)]) for k in kinds.tolist()], bool)[kind]
+
+
 def _searched(least: float):
-    def search(shard: pd.DataFrame) -> pd.DataFrame:
+    def search(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("vec_id")
-        ids = shard["vec_id"].to_numpy()
+        ids, copies = shard["vec_id"].to_numpy(), shard["copies"].to_numpy()
         near = [np.asarray(n, np.int64) for n in shard["neighbours"]]
         source = np.repeat(np.arange(len(ids)), [len(n) for n in near])
         target = np.concatenate(near)
@@ -157,56 +194,95 @@ def _searched(least: float):
         here = ids[place] == target
         vectors = unit_rows(shard["embedding"])
         links = audited_links(vectors, padded(len(ids), source[here], place[here]), least)
-        return pd.DataFrame({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
+        reached = ids[least_reached(len(ids), links)]
+        new = links[counted_here(key[0], shard["shards"], links)] if len(links) else links
+        others = np.zeros(len(ids), np.int64)
+        np.add.at(others, new[:, 0], copies[new[:, 1]])
+        np.add.at(others, new[:, 1], copies[new[:, 0]])
+        linked = np.zeros(len(ids), bool)
+        linked[links.ravel()] = True
+        return pd.DataFrame({"vec_id": ids, "others": others, "reached": reached})[linked]
 
     return search
 
 
-def links_in_shards(folded: DataFrame, least: float, shard_rows: int, attempt: int) -> DataFrame:
-    """Links ``(a, b)``, a < b, between vectors that share a shard."""
-    shards = shards_of(folded, shard_rows, attempt).checkpoint()
-    lists = shards.groupBy("shard").applyInPandas(_built, "node bigint, neighbours array<bigint>")
+def links_in_shards(known: DataFrame, new: str, least: float) -> DataFrame:
+    """``(vec_id, others, reached)`` from the shards whose names begin with ``new``.
+
+    ``known`` has the vectors with all ``shards`` they were ever dealt to.
+    """
+    own = F.filter("shards", lambda s: s.startswith(new))
+    rows = known.withColumn("shard", F.explode(own))
+    lists = rows.select("shard", "vec_id", "embedding").groupBy("shard").applyInPandas(_built, "node bigint, neighbours array<bigint>")
     united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-    ready = shards.join(united, F.col("vec_id") == F.col("node")).select("shard", "vec_id", "embedding", "neighbours")
-    return ready.groupBy("shard").applyInPandas(_searched(least), "a bigint, b bigint")
+    ready = rows.join(united, F.col("vec_id") == F.col("node")).select("shard", "vec_id", "embedding", "copies", "shards", "neighbours")
+    return ready.groupBy("shard").applyInPandas(_searched(least), "vec_id bigint, others bigint, reached bigint")
+
 
+def borders_of_sample(known: DataFrame, least: float, attempt: int) -> tuple[float, list[tuple[str, str]]]:
+    """The share of a sample's links whose ends share a shard, and the pairs of shards between which others run.
 
-def links_of_sample(folded: DataFrame, least: float, attempt: int) -> DataFrame:
-    """All links ``(a, b)``, a < b, of ``AUDITED`` vectors, from a comparison with their whole label."""
-    rows = folded.select("vec_id", "embedding", comparable().alias("_group"))
+    ``AUDITED`` vectors are compared with all of their label.
+    """
+    rows = known.select("vec_id", "embedding", "shards", comparable().alias("_group"))
     drawn = rows.orderBy(F.xxhash64("vec_id", F.lit(attempt)), "vec_id").limit(AUDITED).toPandas()
-    queries = {k: (q["vec_id"].to_numpy(), unit_rows(q["embedding"])) for k, q in drawn.groupby("_group")}
+    queries = {k: (q["vec_id"].to_numpy(), unit_rows(q["embedding"]), [set(s) for s in q["shards"]]) for k, q in drawn.groupby("_group")}
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for group, part in batch.groupby("_group"):
-                if group in queries:
-                    own, vectors = queries[group]
-                    query, row = np.nonzero(vectors @ unit_rows(part["embedding"]).T >= least + ROUNDING)
-                    a, b = own[query], part["vec_id"].to_numpy()[row]
-                    yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})[a != b]
-
-    return rows.mapInPandas(compare, "a bigint, b bigint").distinct()
+                if group not in queries:
+                    continue
+                own, vectors, homes = queries[group]
+                query, row = np.nonzero(vectors @ unit_rows(part["embedding"]).T >= least + ROUNDING)
+                ids, shards = part["vec_id"].to_numpy(), part["shards"].to_list()
+                links = [(homes[q], shards[r]) for q, r in zip(query.tolist(), row.tolist()) if own[q] != ids[r]]
+                parted = [(min(home), min(other)) for home, other in links if home.isdisjoint(other)]
+                yield pd.DataFrame({"a": [None, *(min(p) for p in parted)], "b": [None, *(max(p) for p in parted)], "n": [len(links) - len(parted), *[1] * len(parted)]})
+
+    found = rows.mapInPandas(compare, "a string, b string, n bigint").groupBy("a", "b").agg(F.sum("n").alias("n")).collect()
+    borders = [(r.a, r.b) for r in found if r.a is not None]
+    total = sum(r.n for r in found)
+    return (sum(r.n for r in found if r.a is None) / total if total else 1.0), borders
+
+
+def all_links(folded: DataFrame, least: float, shard_rows: int) -> tuple[DataFrame, float]:
+    """``(vec_id, others, reached)`` from all shards, and the recall that a sample showed before its borders were mended."""
+    spark = folded.sparkSession
+    dealt, found, attempt = None, None, 0
+
+    def searched(new: DataFrame, name: str) -> DataFrame:
+        nonlocal dealt, found
+        # Names ascend with the order in which shards are made.
+        new = new.select("vec_id", F.concat(F.lit(name), "shard").alias("shard"))
+        dealt = (new if dealt is None else dealt.unionByName(new)).checkpoint()
+        shards = dealt.groupBy(F.col("vec_id").alias("_dealt")).agg(F.array_sort(F.collect_set("shard")).alias("shards"))
+        known = folded.join(shards, F.col("vec_id") == F.col("_dealt")).drop("_dealt").checkpoint()
+        links = links_in_shards(known, name, least)
+        found = (links if found is None else found.unionByName(links)).checkpoint()
+        return known
 
-
-def all_links(folded: DataFrame, least: float, shard_rows: int) -> DataFrame:
-    """Links ``(a, b)``, a < b, sharded anew until a sample shows none that was missed."""
-    links, attempt = None, 0
     while True:
-        found = links_in_shards(folded, least, shard_rows, attempt)
-        links = (found if links is None else links.unionByName(found)).distinct().checkpoint()
-        missed = links_of_sample(folded, least, attempt).join(links, ["a", "b"], "left_anti").checkpoint()
-        if missed.isEmpty():
-            return links
-        links, attempt = links.unionByName(missed), attempt + 1
+        known = searched(shards_of(folded, shard_rows, attempt), f"{2 * attempt:04d}:")
+        recall, borders = borders_of_sample(known, least, attempt)
+        if borders:
+            pairs = spark.createDataFrame(borders, "a string, b string")
+            both = F.array_contains(F.array("a", "b"), F.col("shard"))
+            # A few shards: at most as many as the sample has links.
+            border = dealt.join(F.broadcast(pairs), both).select("vec_id", F.concat_ws("+", "a", "b").alias("shard")).distinct()
+            searched(border, f"{2 * attempt + 1:04d}:")
+        if recall >= LEAST_RECALL:
+            return found, recall
+        attempt += 1
 
 
 def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors``.
+    """``(vec_id, n_links, component_id, kept, recall)`` for every row of ``vectors``.
 
     Two vectors are linked when their labels are equal and their cosine is at
     least ``least_cosine``; ``component_id`` is the least vec_id reached by
-    links, and ``kept`` marks that row.  Rows without a label, and vectors that
+    links, and ``kept`` marks that row.  ``recall`` is the share of all links
+    that a comparison of a sample with all vectors showed to be found.  Rows without a label, and vectors that
     are NULL, zero or not finite, are linked with nothing.  Other columns are
     ignored, repeated rows count as copies, an empty table gives no rows.
     """
@@ -216,14 +292,12 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSIN
     rows = rows.withColumn("_linkable", linkable)
     found = rows.where("_linkable").drop("_linkable")
     folded = found.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    links = all_links(folded.select("vec_id", "label", "embedding"), least_cosine, shard_rows)
-
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    copies = folded.select(F.col("vec_id").alias("_other"), "copies")
-    others = both.join(copies, F.col("b") == F.col("_other")).groupBy("a").agg(F.sum("copies").alias("_others"))
+    links, recall = all_links(folded, least_cosine, shard_rows)
+    others = links.groupBy(F.col("vec_id").alias("a")).agg(F.sum("others").alias("_others"))
+    reached = links.select(F.col("vec_id").alias("a"), F.col("reached").alias("b"))
     named = (
         folded.join(others, F.col("vec_id") == F.col("a"), "left")
-        .join(connected_components(links), F.col("vec_id") == F.col("node"), "left")
+        .join(connected_components(reached), F.col("vec_id") == F.col("node"), "left")
         .select(
             F.col("label").alias("_label"),
             F.col("embedding").alias("_embedding"),
@@ -234,7 +308,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSIN
     same = (F.col("label") == F.col("_label")) & (F.col("embedding") == F.col("_embedding"))
     linked = found.join(named, same).select("vec_id", "n_links", "component_id")
     alone = rows.where("NOT _linkable").select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return linked.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return linked.unionByName(alone).select("*", (F.col("vec_id") == F.col("component_id")).alias("kept"), F.lit(recall).alias("recall"))
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,6 +51,13 @@ class WordEncoder:
         }
         self.letters = Tokenizer.from_str(json.dumps(plain))
         self.known: dict[str, bytes] = {}
+        self.closes: dict[str, bool] = {}
+
+    def ends_a_word(self, letter: str) -> bool:
+        """Whether marks after ``letter`` are encoded apart: not if normalising leaves it with a mark of its own."""
+        if letter not in self.closes:
+            self.closes[letter] = letter.isalnum() and self.whole.normalizer.normalize_str(letter)[-1:].isalnum()
+        return self.closes[letter]
 
     def learn(self, words: list[str]) -> None:
         """Remember the ids of ``words`` as 32-bit integers in byte strings."""
@@ -69,7 +76,7 @@ class WordEncoder:
         known, cut = self.known, []
         for word in words:
             stem = word.rstrip(CLOSING_MARKS)
-            cut.append((stem, word[len(stem) :]) if stem and stem[-1].isalnum() else (word, ""))
+            cut.append((stem, word[len(stem) :]) if stem and self.ends_a_word(stem[-1]) else (word, ""))
         new = {part for pair in cut for part in pair if part not in known}
         if new:
             self.learn(list(new))

@@ -102,3 +102,19 @@ def test_query_over_tables(spark, sf0001):
         mine = rows[rows.doc_id == doc_id].sort_values("piece")
         want = [zlib.crc32(ids[i : i + 2048].tobytes()) for i in range(0, len(ids), 2048)]
         assert mine.ids_crc32.tolist() == want
+
+
+def test_every_letter_before_closing_marks():
+    import sys
+
+    from ingot.llm.tokenize import CLOSING_MARKS, encoder
+
+    words = encoder(tokenizer_path())
+    letters = [chr(c) for c in range(sys.maxunicode + 1) if chr(c).isalnum()]
+    composed = [c for c in letters if not words.ends_a_word(c)]
+    assert {"\u0130", "\u0958"} <= set(composed)
+    texts = [f"a{c}." for c in letters] + [f"a{c}{mark}" for c in composed for mark in CLOSING_MARKS]
+    ids, counts = words.encode(pa.array(texts, pa.large_string()))
+    direct = words.whole.encode_batch_fast(texts, add_special_tokens=False)
+    assert counts.tolist() == [len(d.ids) for d in direct]
+    assert ids.tolist() == [i for d in direct for i in d.ids]
