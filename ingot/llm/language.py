@@ -23,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingot.llm.batches import filled, slices
@@ -34,7 +34,6 @@ UNKNOWN = "und"
 ROWS_PER_LANGUAGE = 4_000
 # N-grams kept for each language, the most frequent first.
 GRAMS_PER_LANGUAGE = 20_000
-MAX_LANGUAGES = 64
 SLOT_BITS = 18
 HASHES = 2
 # A language contains an n-gram if its share there is at least this part of the greatest share.
@@ -90,18 +89,18 @@ def slots(grams: np.ndarray) -> list[np.ndarray]:
 
 
 def bit_sliced(grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Slots with a bit for each set of n-gram hashes, and each set's rate of false positives."""
-    masks = np.zeros(1 << SLOT_BITS, np.uint64)
+    """Slots with a bit for each set of n-gram hashes, in as many words as the sets need, and each set's rate of false positives."""
+    masks = np.zeros((-(-len(grams) // 64), 1 << SLOT_BITS), np.uint64)
     for i, own in enumerate(grams):
         for slot in slots(np.asarray(own).astype(np.int64).view(np.uint64)):
-            masks[slot] |= np.uint64(1 << i)
-    filled_share = [np.mean(masks >> np.uint64(i) & np.uint64(1)) for i in range(len(grams))]
+            masks[i // 64, slot] |= np.uint64(1 << i % 64)
+    filled_share = [np.mean(masks[i // 64] >> np.uint64(i % 64) & np.uint64(1)) for i in range(len(grams))]
     return masks, np.array(filled_share) ** HASHES
 
 
 @dataclass
 class LanguageFilter:
-    """Bit-sliced Bloom filters of several languages; bit i of a slot belongs to ``languages[i]``.
+    """Bit-sliced Bloom filters of several languages; bit i of a slot, 64 to a word, belongs to ``languages[i]``.
 
     ``masks`` hold the n-grams that vote, ``usual_masks`` those usual in a
     language, which make up the share ``expected`` of its texts.
@@ -129,15 +128,14 @@ class LanguageFilter:
     def judge(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """``predict``, and how usual each text's n-grams are in its language: about 1 for a text in it, near 0 for others."""
         grams, owner, lettered = text_grams(texts)
-        found = np.full(len(grams), ~np.uint64(0))
-        usual = found.copy()
-        for slot in slots(grams):
-            found &= self.masks[slot]
-            usual &= self.usual_masks[slot]
+        places = slots(grams)
+        held_by = lambda masks: np.bitwise_and.reduce([masks[slot] for slot in places])
         rows, total = len(texts), np.bincount(owner, minlength=len(texts))
         votes = np.zeros((rows, max(len(self.languages), 1)))
         for i, false_rate in enumerate(self.false_rates):
-            hits = np.bincount(owner[(found >> np.uint64(i) & np.uint64(1)).astype(bool)], minlength=rows)
+            if i % 64 == 0:
+                found = held_by(self.masks[i // 64])
+            hits = np.bincount(owner[(found >> np.uint64(i % 64) & np.uint64(1)).astype(bool)], minlength=rows)
             votes[:, i] = np.maximum(0, hits - false_rate * total) / (1 - false_rate)
         best = votes.argmax(1)
         score = votes[np.arange(rows), best] / np.maximum(votes.sum(1), 1e-9)
@@ -145,7 +143,11 @@ class LanguageFilter:
         names = [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
         if not self.languages:
             return names, np.zeros(rows), np.zeros(rows)
-        hits = np.bincount(owner[(usual >> best[owner].astype(np.uint64) & np.uint64(1)).astype(bool)], minlength=rows)
+        hits = np.zeros(rows, np.int64)
+        for word, masks in enumerate(self.usual_masks):
+            own = best[owner]
+            usual = (held_by(masks) >> (own % 64).astype(np.uint64) & np.uint64(1)).astype(bool) & (own // 64 == word)
+            hits += np.bincount(owner[usual], minlength=rows)
         false_rate = self.usual_false_rates[best]
         share = np.maximum(0, hits - false_rate * total) / (1 - false_rate) / np.maximum(total, 1)
         fit = share / np.maximum(self.expected[best], 1e-9)
@@ -157,12 +159,10 @@ def learn_languages(labelled: DataFrame, rows: int = ROWS_PER_LANGUAGE, grams: i
 
     About ``rows`` documents of each language are read, chosen by a hash of
     their doc_id, and ``grams`` n-grams of each are kept.  Rows without text or
-    language teach nothing.  More than ``MAX_LANGUAGES`` languages fail.
+    language teach nothing.  Any number of languages can be learnt.
     """
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    sizes = {r[0]: r[1] for r in usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()}
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    sizes = {r[0]: r[1] for r in usable.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageFilter.of({})
     share = F.create_map(*[F.lit(v) for k, n in sizes.items() for v in (k, min(1.0, rows / n))])
@@ -185,21 +185,28 @@ def learn_languages(labelled: DataFrame, rows: int = ROWS_PER_LANGUAGE, grams: i
                     )
 
     counted = sample.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("gram", "lang").agg(F.sum("n").alias("n"))
-    by_language = F.map_from_entries(F.collect_list(F.struct("lang", "n")))
-    counts = counted.groupBy("gram").agg(by_language.alias("n")).checkpoint()
-    totals = counts.select(*[F.sum(F.coalesce(F.col("n")[k], F.lit(0))) for k in sizes]).first()
-    shares = {k: F.coalesce(F.col("n")[k], F.lit(0)) / max(total or 0, 1) for k, total in zip(sizes, totals)}
-    greatest = F.greatest(*shares.values(), F.lit(0.0))
-    kept, usual = {}, {}
-    for (name, part), total in zip(shares.items(), totals):
-        best = counts.where((part > 0) & (part >= LEAST_PART * greatest)).orderBy(part.desc(), "gram").limit(grams)
-        kept[name] = best.select("gram").toPandas()["gram"].to_numpy(np.int64)
-        times = F.col("n")[name]
-        frequent = counts.where(times > 0).orderBy(times.desc(), "gram").limit(grams).select("gram", times.alias("n")).toPandas()
-        gram, n = frequent["gram"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
-        within = np.cumsum(n) - n < USUAL_PART * (total or 0)
+    counted = counted.checkpoint()
+    totals = {r[0]: r[1] for r in counted.groupBy("lang").agg(F.sum("n")).collect()}
+    total = F.create_map(*[F.lit(v) for k in sizes for v in (k, totals.get(k, 0))])
+    part = F.col("n") / total[F.col("lang")]
+    greatest = counted.groupBy(F.col("gram").alias("_gram")).agg(F.max(part).alias("_greatest"))
+    voting = counted.join(greatest, F.col("gram") == F.col("_gram")).where(part >= LEAST_PART * F.col("_greatest"))
+    best = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
+
+    def first(rows: DataFrame) -> dict:
+        top = rows.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= grams)
+        found = top.select("lang", "gram", "n", "_rank").toPandas().sort_values("_rank")
+        none = found.iloc[:0]
+        own = dict(iter(found.groupby("lang")))
+        return {k: own.get(k, none) for k in sizes}
+
+    kept = {k: own["gram"].to_numpy(np.int64) for k, own in first(voting).items()}
+    usual = {}
+    for name, own in first(counted).items():
+        gram, n = own["gram"].to_numpy(np.int64), own["n"].to_numpy(np.int64)
+        within = np.cumsum(n) - n < USUAL_PART * totals.get(name, 0)
         # N-grams seen once tell nothing about how often new texts have them.
-        usual[name] = gram[within], float(n[within & (n > 1)].sum() / max(total or 0, 1))
+        usual[name] = gram[within], float(n[within & (n > 1)].sum() / max(totals.get(name, 0), 1))
     return LanguageFilter.of(kept, usual)
 
 

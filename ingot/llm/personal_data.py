@@ -4,14 +4,17 @@ E-mail addresses, IP addresses, card numbers and international phone numbers
 follow fixed patterns with checks of their digits.  The tagger, a conditional
 random field over word shapes, adds what only its form and surroundings give
 away: passwords, access tokens, and phone numbers without a country code.  It
-reads the surroundings of every word that holds a digit, ``@`` or ``=``; its
-finds never replace or cut those of the patterns.
+reads the surroundings of every word that holds a digit, ``@``, ``=`` or a cue
+such as "password", wherever it stands in the text; its finds hold such a
+character or are announced by a cue, and never replace or cut those of the
+patterns.
 """
 
 from __future__ import annotations
 
 import random
 import re
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -34,6 +37,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TELLING = re.compile(r"[0-9@=]")
+_CUES = "pass(?:word|wd|phrase|code)|pwd|secret|token|api[_-]?key"
+_TELLING_WORD = re.compile(f"[0-9@=]|{_CUES}", re.IGNORECASE)
+# What stands before a secret of letters only: "password: ", "the token is ".
+_ANNOUNCED = re.compile(rf"(?:{_CUES})(?:\s*[:=]|\s+is:?)\s*[\"'<]?\Z", re.IGNORECASE)
 _WORD = re.compile(r"\S+")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -80,7 +87,7 @@ def surroundings(text: str) -> list[list[tuple[int, int]]]:
     found: list[list[tuple[int, int]]] = []
     upto = 0
     for i, (start, end) in enumerate(words):
-        if _TELLING.search(text, start, end):
+        if _TELLING_WORD.search(text, start, end):
             first = max(i - CONTEXT, upto)
             if not found or first > upto or not upto:
                 found.append([])
@@ -90,7 +97,7 @@ def surroundings(text: str) -> list[list[tuple[int, int]]]:
 
 
 def tagged_spans(text: str, places: list[tuple[int, int]], kinds: list[str]) -> Iterator[tuple[str, int, int]]:
-    """Runs of equally tagged words with a telling character, without the marks around them."""
+    """Runs of equally tagged words, telling or announced, without the marks around them."""
     i = 0
     while i < len(places):
         j = i + 1
@@ -102,14 +109,14 @@ def tagged_spans(text: str, places: list[tuple[int, int]], kinds: list[str]) ->
                 start += 1
             while start < end and text[end - 1] in "\"'>]}.,;:!?":
                 end -= 1
-            if _TELLING.search(text, start, end):
+            if _TELLING.search(text, start, end) or start < end and _ANNOUNCED.search(text[max(0, start - 30) : start]):
                 yield kinds[i], start, end
         i = j
 
 
 def all_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, int, bool]]]:
     """For each text its spans ``(kind, start, end, by_pattern)``, by kind and start."""
-    telling = [i for i, text in enumerate(texts) if _TELLING.search(text)]
+    telling = [i for i, text in enumerate(texts) if _TELLING_WORD.search(text)]
     found: list[list[tuple[str, int, int, bool]]] = [[] for _ in texts]
     owners, places = [], []
     for i in telling:
@@ -133,9 +140,13 @@ def example_table(spark: SparkSession, rows: int = 1_500, seed: int = 5) -> Data
     hexadecimal, capitals = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
     plain = lambda: pick("aeionrstlü", rng.randint(1, 11)).capitalize()[rng.random() > 0.2 :] + rng.choice(["", "", "", ",", "."])
     secret = lambda: pick(rng.choice([hexadecimal, hexadecimal + capitals]), rng.randint(14, 44))
+    cue = lambda: rng.choice(["password", "Password", "passwd", "secret", "api_key", "token"])
+    letters = lambda: pick(string.ascii_lowercase + rng.choice(["", string.ascii_uppercase]), rng.randint(6, 20))
     findings = (
         lambda: [(rng.choice(["password", "passwd", "secret", "api_key", "token"]) + "=" + secret(), "secret")],
         lambda: [(rng.choice(["password", "token", "secret", "api_key"]), NOTHING), ("=", NOTHING), (f'"{secret()}"', "secret")],
+        lambda: [(cue() + rng.choice(":="), NOTHING), (letters(), "secret")],
+        lambda: [(cue(), NOTHING), (rng.choice(["is", "is:", ":", "="]), NOTHING), (letters(), "secret")],
         lambda: [("AKIA" + pick(capitals, 16), "secret")],
         lambda: [(pick("abcdefgh", rng.randint(3, 9)) + f".{digits(2)}@mail{digits(1)}.example.com", "email")],
         lambda: [(".".join(str(rng.randint(1, 255)) for _ in range(4)), "ip")],
@@ -146,6 +157,7 @@ def example_table(spark: SparkSession, rows: int = 1_500, seed: int = 5) -> Data
         lambda: [(f"{digits(3)}-{digits(3)}-{digits(4)}", "phone")],
     )
     ordinary = (
+        lambda: [(cue(), NOTHING), (plain(), NOTHING), (plain(), NOTHING)],
         lambda: [("version", NOTHING), (f"{digits(1)}.", NOTHING)],
         lambda: [("Version", NOTHING), (f"{digits(1)}.{digits(1)}.", NOTHING)],
         lambda: [(plain() + rng.choice(["%%%", "###", "$$$", "!!"]), NOTHING) for _ in range(3)],

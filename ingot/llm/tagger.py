@@ -25,7 +25,7 @@ _EDGES = ".,;:!?\"'()[]{}<>"
 
 @lru_cache(maxsize=100_000)
 def shape(word: str) -> tuple[str, str, str]:
-    """The order of character runs, the same with digit counts, and the cue word in it, if any."""
+    """The order of character runs, the same with digit counts, and the cue word in it, if any, with a mark that announces a value."""
     core = word.strip(_EDGES)
     coarse = core
     for run, mark in _RUNS:
@@ -34,6 +34,8 @@ def shape(word: str) -> tuple[str, str, str]:
     fine = re.sub(r"[0-9]+", lambda m: f"<{min(len(m[0]), 20)}>", core) if len(core) < 40 else "long"
     fine = re.sub(r"[^\W\d_]+", "a", fine)
     cue = next((c for c in re.split(r"[^a-z_]+", word.lower()) if c in CUES), "")
+    if cue and word[-1] in ":=":
+        cue += ":"
     return coarse[:20], fine[:40], cue
 
 

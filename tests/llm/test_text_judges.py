@@ -96,6 +96,16 @@ def test_more_than_sixty_languages_share_a_slot():
     assert names == ["l63"] and scores[0] > 0.5
 
 
+def test_two_hundred_languages(spark):
+    rng = random.Random(7)
+    # Each made-up language has letters of its own beside two that all share.
+    syllables = [[chr(0x4E00 + 5 * i + j) + rng.choice("ab") for j in range(5)] for i in range(200)]
+    rows = [(6 * i + j, sentence(rng, own, 25), f"l{i:03}") for i, own in enumerate(syllables) for j in range(6)]
+    found = language.identified_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert len({r.lang for r in found}) == 200
+    assert sum(r._language.lang_pred == r.lang for r in found) >= 0.99 * len(found)
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -137,3 +147,14 @@ def test_tagger_finds_what_patterns_miss(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     clean = [r[0] for r in docs.select(personal_data.redacted(docs.text, tagger)).collect()]
     assert clean == ["the [secret] is old", "call [phone] now", "write to [email], ok", None, "", "version 3.", texts[-1]]
+
+
+def test_secrets_of_letters_after_a_cue(spark):
+    tagger = personal_data.fit_tagger(personal_data.example_table(spark))
+    far = "plain words " * 500
+    # Made-up credentials.
+    texts = [f"{far}my password: correcthorse, {far}", "The token is QwertyAsdf.", 'secret = "opensesame"', "Password reset page", "a secret garden is open", "the password is", f"{far}token of thanks {far}"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    clean = [r[0] for r in docs.orderBy("doc_id").select(personal_data.redacted(docs.text, tagger)).collect()]
+    assert clean == [f"{far}my password: [secret], {far}", "The token is [secret].", 'secret = "[secret]"', *texts[3:]]
+    assert docs.limit(0).select(personal_data.redacted(docs.text, tagger)).count() == 0
