@@ -238,13 +238,13 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def identified_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with a last column ``_language``, learnt from the rows that are not held out.
+def identified_documents(docs: DataFrame, name: str = "_language") -> DataFrame:
+    """``docs`` with a last column ``name``, learnt from the rows that are not held out.
 
     Only ``text`` decides a row's language.  Without any labelled row, and in
     an empty table, every prediction is ``und``.
     """
-    return docs.withColumn("_language", language(F.col("text"), learn_languages(docs.where(~held_out()))))
+    return docs.withColumn(name, language(F.col("text"), learn_languages(docs.where(~held_out()))))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -154,13 +154,13 @@ def quality(text: Column, model: QualityModel) -> Column:
     return judge.asNondeterministic()(text)
 
 
-def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with a last column ``_quality`` (see ``quality``).
+def judged_documents(docs: DataFrame, labels: DataFrame, name: str = "_quality") -> DataFrame:
+    """``docs`` with a last column ``name`` (see ``quality``).
 
     A NULL or empty text has no words and fails the rules.  Without labels of
     both kinds only the rules reject.  Every row is judged, repeated ones alike.
     """
-    return docs.withColumn("_quality", quality(F.col("text"), fit_quality(docs, labels)))
+    return docs.withColumn(name, quality(F.col("text"), fit_quality(docs, labels)))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ingot.llm.columns import unused_name
 from ingot.session import checkpoint_root
 from ingot.sources.tables import read_table
 
@@ -71,14 +72,14 @@ def numbered(rows: DataFrame, order: list[str], name: str, total: int) -> DataFr
     swap numbers.
     """
     groups = max(LEAST_GROUPS, -(-total // GROUP_ROWS))
-    grouped = rows.withColumn("_group", F.pmod(F.xxhash64(*order), F.lit(groups)))
-    sizes = grouped.groupBy(F.col("_group").alias("_of")).agg(F.count(F.lit(1)).alias("_n"))
-    before = sizes.select("_of", (F.sum("_n").over(Window.orderBy("_of")) - F.col("_n")).alias("_before"))
-    within = F.row_number().over(Window.partitionBy("_group").orderBy(*order))
+    group, of, count, before, within = (unused_name(rows, c) for c in ("_group", "_of", "_n", "_before", "_within"))
+    grouped = rows.withColumn(group, F.pmod(F.xxhash64(*order), F.lit(groups)))
+    sizes = grouped.groupBy(F.col(group).alias(of)).agg(F.count(F.lit(1)).alias(count))
+    starts = sizes.select(of, (F.sum(count).over(Window.orderBy(of)) - F.col(count)).alias(before))
     return (
-        grouped.withColumn("_within", within)
-        .join(before, F.col("_group") == F.col("_of"))
-        .select(*rows.columns, (F.col("_before") + F.col("_within") - 1).alias(name))
+        grouped.withColumn(within, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+        .join(starts, F.col(group) == F.col(of))
+        .select(*rows.columns, (F.col(before) + F.col(within) - 1).alias(name))
     )
 
 
@@ -87,16 +88,18 @@ def sharded(rows: DataFrame, order: list[str], shards: int = SHARDS, seed: int =
 
     Slots count from 0 without gaps in each shard.  NULLs in ``order`` count as
     values, repeated rows get places of their own, and an empty table stays empty.
+    Columns of ``rows`` named ``shard`` or ``slot`` are replaced.
     """
     total = rows.count()
     if not total:
         return rows.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("bigint")})
-    position = shuffled(rows.sparkSession, F.col("_row_number"), total, seed)
-    placed = numbered(rows, order, "_row_number", total).withColumn("_position", position)
+    number, place = unused_name(rows, "_row_number"), unused_name(rows, "_position")
+    position = shuffled(rows.sparkSession, F.col(number), total, seed)
+    placed = numbered(rows, order, number, total).withColumn(place, position)
     return placed.select(
-        *rows.columns,
-        (F.col("_position") % shards).cast("int").alias("shard"),
-        F.call_function("div", F.col("_position"), F.lit(shards)).alias("slot"),
+        *[c for c in rows.columns if c.lower() not in ("shard", "slot")],
+        (F.col(place) % shards).cast("int").alias("shard"),
+        F.call_function("div", F.col(place), F.lit(shards)).alias("slot"),
     )
 
 

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ingot.llm.batches import ragged_take
+from ingot.llm.columns import unused_name
 from ingot.operators.graph import connected_components
 from ingot.session import checkpoint_root, scratch_path
 from ingot.sources.tables import read_table
@@ -244,12 +245,13 @@ def without_near_duplicates(docs: DataFrame, radius: int = RADIUS, shingle_words
     share a doc_id, or have none, are judged by their own texts.
     """
     path = scratch_path(docs.sparkSession, "rows")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    row = unused_name(docs, "_row")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
     rows = docs.sparkSession.read.parquet(path)
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("_row"))
     groups = near_duplicate_groups(rows.select(key.alias("doc_id"), "text"), radius, shingle_words)
-    dropped = groups.where("doc_id._row != component_id._row").select("doc_id._row")
-    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
+    dropped = groups.where("doc_id._row != component_id._row").select(F.col("doc_id._row").alias(row))
+    return rows.join(dropped, row, "left_anti").select(docs.columns)
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

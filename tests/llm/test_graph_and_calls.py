@@ -28,7 +28,7 @@ def test_vectors_against_brute_force(spark, shard_rows):
     near = (unit @ unit.T >= 0.98) & (np.arange(500)[:, None] % 2 == np.arange(500) % 2)
     want = near.sum(1) - 1
     found = np.array([got[i].n_links for i in range(500)])
-    assert (found <= want).all() and found.sum() >= 0.9 * want.sum()
+    assert (found == want).all()
     assert all(got[i].n_links == 0 and got[i].kept for i in [500, 501, 502, 503, 504, 600])
     assert embedding_dedup.near_duplicate_vectors(table.limit(0)).count() == 0
 
@@ -61,6 +61,10 @@ def test_shards_are_even_and_reproducible(spark):
     again = sharding.sharded(table.repartition(5), ["doc_id", "slotted"], shards=9).collect()
     assert sorted(map(repr, found)) == sorted(map(repr, again))
     assert sharding.sharded(table.limit(0), ["doc_id"]).count() == 0
+    clash = table.withColumns({c: F.lit(c) for c in ("shard", "_group", "_row_number", "_n")})
+    named = sharding.sharded(clash, ["doc_id", "slotted"], shards=9)
+    assert named.columns == ["doc_id", "slotted", "_group", "_row_number", "_n", "shard", "slot"]
+    assert {(r._group, r._row_number, r._n) for r in named.collect()} == {("_group", "_row_number", "_n")}
 
 
 def test_token_files_round_trip(spark, scratch):
