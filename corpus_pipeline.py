@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingot.llm.columns import unused_name
 from ingot.llm.language import UNKNOWN, identified_documents
 from ingot.llm.packing import pack_documents
 from ingot.llm.personal_data import example_table, fit_tagger, redacted
@@ -25,31 +26,49 @@ LEAST_LANGUAGE_FIT = 0.45
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules and do not look unusual."""
-    return judged_documents(docs, read_table(spark, folder, "labels")).where("_quality.kept").drop("_quality")
+    """Documents that pass the quality rules and do not look unusual.
+
+    A NULL or empty text fails the rules.  Repeated rows are judged alike and all stay or go.
+    """
+    judged = unused_name(docs, "_quality")
+    return judged_documents(docs, read_table(spark, folder, "labels"), judged).where(F.col(judged)["kept"]).select(docs.columns)
 
 
 def documents_in_a_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose text is in one of the languages learnt from the corpus."""
-    found = F.col("_language")
+    """Documents whose text is in one of the languages learnt from the corpus.
+
+    A text without letters, or NULL, is in none.  Where no row has a language,
+    none can be learnt and no document stays.
+    """
+    name = unused_name(docs, "_language")
+    found = F.col(name)
     kept = (found["lang_pred"] != UNKNOWN) & (found["fit"] >= LEAST_LANGUAGE_FIT)
-    return identified_documents(docs).where(kept).drop("_language")
+    return identified_documents(docs, name).where(kept).select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates.
+
+    Of repeated rows one stays, also where their ids are NULL.  Texts without words, or NULL, are copies of each other.
+    """
     return without_near_duplicates(docs)
 
 
 def documents_without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with personal data in their texts replaced by its kind."""
+    """All documents, with personal data in their texts replaced by its kind.
+
+    A NULL text stays NULL; every row stays, and ``n_chars`` follows the new text.
+    """
     text = redacted(F.col("text"), fit_tagger(example_table(spark)))
     clean = docs.withColumn("text", text)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' token ids in sequences of equal capacity."""
+    """The documents' token ids in sequences of equal capacity.
+
+    A NULL or empty text is its end id alone; repeated rows are packed each.
+    """
     return pack_documents(docs)
 
 
