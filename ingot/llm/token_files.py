@@ -79,14 +79,11 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     number a file.
     """
     stored = spark.read.parquet(path)
-    totals = {r[0]: r[1] for r in stored.groupBy("shard").agg(F.sum("n_tokens")).collect()}
-    before, starts = 0, []
-    for shard in range(max(totals, default=-1) + 1):
-        starts.append(before)
-        before += totals.get(shard, 0)
-    table = F.expr(f"CAST(array({', '.join(map(str, starts)) or '0'}) AS array<bigint>)")
-    start = F.element_at(table, F.col("shard") + 1) + F.col("shard_start")
-    return stored.select("doc_id", start.alias("start"), "n_tokens", "ids")
+    files = stored.groupBy("shard").agg(F.sum("n_tokens").alias("n")).toPandas().sort_values("shard")
+    before = files["n"].cumsum() - files["n"]
+    starts = spark.createDataFrame(pa.table({"_shard": files["shard"].astype("int32"), "_before": before.astype("int64")}))
+    placed = stored.join(F.broadcast(starts), F.col("shard") == F.col("_shard"))
+    return placed.select("doc_id", (F.col("_before") + F.col("shard_start")).alias("start"), "n_tokens", "ids")
 
 
 @F.arrow_udf(LongType())

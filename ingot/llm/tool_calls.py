@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from ingot.session import checkpoint_root
 
@@ -57,6 +58,10 @@ def problem(value: object, schema: dict, at: str = "arguments") -> str | None:
     return None
 
 
+# Calls of a conversation that are put in order by one task, at most.
+ORDINARY_CALLS = 10_000
+
+
 def canonical(value: object) -> str:
     """JSON with sorted keys and no blanks; equal values give equal text."""
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
@@ -79,12 +84,57 @@ def checked_call(call_id: str, name: str | None, arguments: str | None, results:
     return wrong, canonical({"id": call_id, "name": name, "arguments": value, "result": result})
 
 
+def call_layers(calls: list[tuple[int, str, list[str] | None]]) -> dict[int, int]:
+    """The layer of each call ``(row, id, needed ids)`` of one conversation, by the rules of ``layers``."""
+    open_calls = Counter(call for _, call, _ in calls)
+    name = {row: call for row, call, _ in calls}
+    needs = {row: {need for need in after or () if need in open_calls} for row, _, after in calls}
+    waiting: dict[str, list[int]] = {}
+    for row, ids in needs.items():
+        for need in ids:
+            waiting.setdefault(need, []).append(row)
+    missing = {row: len(ids) for row, ids in needs.items()}
+    found, ready, number = {}, [row for row, n in missing.items() if not n], 0
+    while ready:
+        found.update(dict.fromkeys(ready, number))
+        open_calls.subtract(name[row] for row in ready)
+        after = []
+        for call in {name[row] for row in ready}:
+            for row in waiting.get(call, ()) if not open_calls[call] else ():
+                missing[row] -= 1
+                if not missing[row]:
+                    after.append(row)
+        ready, number = after, number + 1
+    return found
+
+
+@F.arrow_udf(ArrayType(StructType().add("_row", LongType()).add("layer", IntegerType())))
+def _conversation_layers(conversations: pa.Array) -> pa.Array:
+    found = [call_layers([(c["_row"], c["_call"], c["_after"]) for c in calls]) for calls in conversations.to_pylist()]
+    kind = pa.list_(pa.struct([("_row", pa.int64()), ("layer", pa.int32())]))
+    return pa.array([[{"_row": row, "layer": layer} for row, layer in own.items()] for own in found], kind)
+
+
 def layers(calls: DataFrame) -> DataFrame:
     """``(_row, layer)`` of calls; calls in or behind a circle get none.
 
-    One round of joins for each layer.  A need is met once all calls of that id
-    are done.  Needs that name no call of the conversation are ignored.
+    A need is met once all calls of that id are done.  Needs that name no call
+    of the conversation are ignored.  Each conversation of up to
+    ``ORDINARY_CALLS`` calls is ordered by itself; longer ones, which may not
+    fit one task, are ordered by joins.
     """
+    sizes = calls.groupBy(F.col("_conv").alias("_long")).agg(F.count(F.lit(1)).alias("_size"))
+    long = sizes.where(F.col("_size") > ORDINARY_CALLS).select("_long").checkpoint()
+    ordinary = calls.join(long, F.col("_conv") == F.col("_long"), "left_anti")
+    whole = ordinary.groupBy("_conv").agg(F.collect_list(F.struct("_row", "_call", "_after")).alias("_calls"))
+    ordered = whole.select(F.inline(_conversation_layers("_calls")))
+    if long.isEmpty():
+        return ordered
+    return ordered.unionByName(joined_layers(calls.join(long, F.col("_conv") == F.col("_long"), "left_semi")))
+
+
+def joined_layers(calls: DataFrame) -> DataFrame:
+    """``layers`` with one round of joins for each layer, for conversations of any length."""
     ids = calls.select("_row", "_conv", "_call")
     named = lambda rows: rows.select("_conv", F.col("_call").alias("_needs"))
     needs = calls.select("_row", "_conv", F.explode("_after").alias("_needs")).distinct()

@@ -168,3 +168,38 @@ def test_calls_that_share_an_id_all_stay(spark):
         (1, "call_2", "add", 4, 2, 1, None, "4"),
         (2, "call_0", "add", 1, 0, 1, None, "1"),
     ]
+
+
+def test_layers_by_conversation_and_by_joins(spark):
+    rng = random.Random(8)
+    rows = []
+    for conv in range(60):
+        size = rng.randint(1, 12)
+        for call in range(size):
+            # Mostly earlier calls; some circles, unknown ids and ids that several calls share.
+            after = [f"c{rng.randrange(max(call, 1) if rng.random() < 0.9 else size + 2)}" for _ in range(rng.randint(0, 3))]
+            rows.append((len(rows), conv, f"c{call if rng.random() < 0.9 else 0}", after if after or call % 2 else None))
+    # A chain that would need a thousand rounds of joins.
+    chain = [(10_000 + i, 99, f"c{i}", [f"c{i - 1}"]) for i in range(1_000)]
+    schema = "_row long, _conv long, _call string, _after array<string>"
+    calls = spark.createDataFrame(rows, schema).checkpoint()
+    by_joins = {tuple(r) for r in tool_calls.joined_layers(calls).collect()}
+    assert {tuple(r) for r in tool_calls.layers(calls).collect()} == by_joins and len(by_joins) > 100
+    assert {r.layer for r in tool_calls.layers(spark.createDataFrame(chain, schema)).collect()} == set(range(1_000))
+
+
+def test_long_conversations_are_ordered_by_joins(spark, monkeypatch):
+    monkeypatch.setattr(tool_calls, "ORDINARY_CALLS", 2)
+    rows = [(1, 1, "a", None), (2, 1, "b", ["a"]), (3, 1, "c", ["b"]), (4, 2, "a", ["a"]), (5, 2, "b", None)]
+    calls = spark.createDataFrame(rows, "_row long, _conv long, _call string, _after array<string>")
+    assert {tuple(r) for r in tool_calls.layers(calls).collect()} == {(1, 0), (2, 1), (3, 2), (5, 0)}
+    assert tool_calls.layers(calls.limit(0)).count() == 0
+
+
+def test_token_files_of_odd_tables(spark, scratch):
+    table = spark.createDataFrame([(None, "a"), (7, None), (7, ""), (7, "b"), (None, "a")], "doc_id long, text string")
+    token_files.write_tokens(table, f"{scratch}/odd", tokenizer_path())
+    found = sorted((r.start, r.doc_id, r.n_tokens) for r in token_files.read_tokens(spark, f"{scratch}/odd").collect())
+    assert found == [(0, None, 2), (2, None, 2), (4, 7, 1), (5, 7, 1), (6, 7, 2)]
+    token_files.write_tokens(table.limit(0), f"{scratch}/none", tokenizer_path())
+    assert token_files.read_tokens(spark, f"{scratch}/none").count() == 0
