@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from ingot.llm.batches import filled, slices
-from ingot.llm.tokenize import encoder, tokenizer_path, with_end
+from ingot.llm.tokenize import SLICE_BYTES, encoder, tokenizer_path, with_end
 from ingot.operators.keys import range_count
 from ingot.session import scratch_path
 from ingot.sources.tables import read_table
@@ -49,7 +49,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
         shard, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             done = 0
-            for part in slices(filled(batch["text"])):
+            for part in slices(filled(batch["text"]), SLICE_BYTES):
                 ids, counts = with_end(*encoder(tokenizer).encode(part), end_id)
                 ends = np.cumsum(counts)
                 yield pa.RecordBatch.from_arrays(

@@ -23,7 +23,9 @@ from ingot.llm.batches import filled, ragged_take, slices
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 # A worker forgets its words when it holds more than this many; ids do not depend on it.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 500_000
+# Texts are encoded in slices of about this many bytes.
+SLICE_BYTES = 8 << 20
 CLOSING_MARKS = ".,;:!?#$%&*"
 
 
@@ -124,7 +126,7 @@ def token_bytes(text: Column, end_id: int, path: str) -> Column:
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         parts = []
-        for part in slices(filled(texts)):
+        for part in slices(filled(texts), SLICE_BYTES):
             ids, counts = with_end(*encoder(path).encode(part), end_id)
             offsets = np.concatenate([[0], np.cumsum(counts)]) * 4
             parts.append(
