@@ -41,6 +41,9 @@ LEAST_PART = 0.3
 # The most frequent n-grams of a language, up to this part of its text, are usual there.
 USUAL_PART = 0.9
 
+# N-grams take some 60 times the memory of their text, so texts are read in slices of about this many bytes.
+SLICE_BYTES = 1 << 20
+
 _MIX = tuple(np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 
@@ -129,7 +132,13 @@ class LanguageFilter:
         """``predict``, and how usual each text's n-grams are in its language: about 1 for a text in it, near 0 for others."""
         grams, owner, lettered = text_grams(texts)
         places = slots(grams)
-        held_by = lambda masks: np.bitwise_and.reduce([masks[slot] for slot in places])
+
+        def held_by(masks: np.ndarray) -> np.ndarray:
+            found = masks[places[0]]
+            for slot in places[1:]:
+                found &= masks[slot]
+            return found
+
         rows, total = len(texts), np.bincount(owner, minlength=len(texts))
         votes = np.zeros((rows, max(len(self.languages), 1)))
         for i, false_rate in enumerate(self.false_rates):
@@ -173,7 +182,7 @@ def learn_languages(labelled: DataFrame, rows: int = ROWS_PER_LANGUAGE, grams: i
         for batch in batches:
             langs = np.array(batch["lang"].to_pylist(), object)
             done = 0
-            for part in slices(filled(batch["text"])):
+            for part in slices(filled(batch["text"]), SLICE_BYTES):
                 found, owner, _ = text_grams(part)
                 names, codes = np.unique(langs[done : done + len(part)], return_inverse=True)
                 done += len(part)
@@ -220,7 +229,7 @@ def language(text: Column, languages: LanguageFilter) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         names: list[str] = []
         scores, fits = [np.zeros(0)], [np.zeros(0)]
-        for part in slices(filled(texts), 4 << 20):
+        for part in slices(filled(texts), SLICE_BYTES):
             found, score, fit = languages.judge(part)
             names += found
             scores.append(score)
