@@ -442,6 +442,8 @@ def refresh_warehouse(
     as_of: dt.date = S.AS_OF,
     bronze: dict[str, DataFrame] | None = None,
     keep_replaced: dt.timedelta | None = None,
+    run: str | None = None,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
     """Silver load, gold star schema and quality checks in one run, published together.
 
@@ -452,11 +454,12 @@ def refresh_warehouse(
 
     ``bronze`` may give the bronze tables; they are then stored and published
     as part of the run.  With ``keep_replaced``, runs that were replaced longer
-    ago and that nobody reads are removed after publication.
+    ago and that nobody reads are removed after publication.  ``also`` names
+    layers that the caller has written to ``run``, to be published with it.
     """
     wh = Warehouse(spark, warehouse_dir)
-    run = wh.new_run()
-    layers = ["silver", "gold"]
+    run = run or wh.new_run()
+    layers = ["silver", "gold", *also]
     if bronze is None:
         bronze = {t: read_bronze(spark, bronze_dir, t) for t in FEEDS}
     else:

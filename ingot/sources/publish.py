@@ -129,6 +129,10 @@ class Warehouse:
         self._made.add(f"{self.root}/runs/{run}")
         return run
 
+    def runs(self) -> list[str]:
+        """The runs that are stored, published or not."""
+        return self._list(f"{self.root}/runs")
+
     def tables(self, run: str, layer: str) -> list[str]:
         """The tables that a run holds of a layer."""
         return self._list(f"{self.root}/runs/{run}/{layer}")
@@ -141,6 +145,36 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return path
 
+    def join_parts(self, folder: str, path: str, head: str) -> None:
+        """Make one file at ``path`` of the text ``head`` and the part files of a run's folder; the folder goes.
+
+        File systems that can join files, such as HDFS, move no data; for
+        others the bytes are copied part by part.
+        """
+        fs, hadoop = self._fs(folder), self.spark._jvm.org.apache.hadoop
+        first = self._path(f"{folder}/head")
+        self.write_text(str(first), head)
+        stored = {s.getPath().getName(): s.getPath() for s in fs.listStatus(self._path(folder)) if s.getLen() > 0}
+        parts = [stored[name] for name in sorted(stored) if name.startswith("part-")]
+        if parts and fs.hasPathCapability(first, "fs.capability.paths.concat"):
+            joined = self.spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(parts))
+            for i, part in enumerate(parts):
+                joined[i] = part
+            fs.concat(first, joined)
+        elif parts:
+            whole = self._path(f"{folder}/whole")
+            out = fs.create(whole, False)
+            for part in [first, *parts]:
+                stream = fs.open(part)
+                hadoop.io.IOUtils.copyBytes(stream, out, 1 << 20, False)
+                stream.close()
+            out.close()
+            first = whole
+        fs.mkdirs(self._path(path).getParent())
+        if not fs.rename(first, self._path(path)):
+            raise RuntimeError(f"could not write {path}: it already exists")
+        self.remove_own(folder)
+
     def replace(self, table: str, df: DataFrame) -> DataFrame:
         """Write a table of its own, make it current in place of its earlier contents, and return it."""
         run = self.new_run()
@@ -160,9 +194,12 @@ class Warehouse:
             return {}
         return json.loads(self._read_text(f"{self._log_dir()}/{entries[-1]}"))["layers"]
 
-    def publish(self, runs_by_layer: dict[str, str]) -> None:
-        """Atomically make the given runs current for their layers; other layers stay as they are."""
-        layers = {**self.published(), **runs_by_layer}
+    def publish(self, runs_by_layer: dict[str, str | None]) -> None:
+        """Atomically make the given runs current for their layers; other layers stay as they are.
+
+        A layer given without a run is no longer published.
+        """
+        layers = {layer: run for layer, run in {**self.published(), **runs_by_layer}.items() if run}
         entries = [n for n in self._list(self._log_dir()) if n.endswith(".json")]
         version = int(entries[-1].split(".")[0]) + 1 if entries else 1
         body = json.dumps({"layers": layers, "published_at": now_text()})
@@ -193,15 +230,21 @@ class Warehouse:
                 held.update(lease["runs"])
         return held
 
-    def retire_runs(self, grace: dt.timedelta = dt.timedelta(0)) -> list[str]:
+    def retire_runs(self, grace: dt.timedelta = dt.timedelta(0), *, unpublished: bool = False) -> list[str]:
         """Remove the replaced runs that no reader holds; return those left to the owner.
 
         A run goes as a whole, ``grace`` after a newer one replaced it.  The log
         and the load audit stay.  A removal that breaks off is finished by the
-        next call.  Runs of earlier processes are returned, not removed.
+        next call.  Runs of earlier processes are returned, not removed.  With
+        ``unpublished``, runs that never were published go too: those of failed
+        loads, but also of a load still at work, so none may be.
         """
         latest, left = dt.datetime.now(dt.timezone.utc) - grace, []
         replaced = self._replaced()
+        if unpublished:
+            current = set(self.published().values())
+            never = [run for run in self.runs() if run not in current and run not in replaced]
+            replaced.update(dict.fromkeys(never, latest))
         held = self._held()
         for run, at in sorted(replaced.items()):
             path = f"{self.root}/runs/{run}"
