@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from ingot.functions.cleanse import has_stray_spaces
 from ingot.operators.joins import BROADCAST_ROW_LIMIT, bounded_count, hot_keys, left_join
-from ingot.operators.quality import distinct_values, outside_range, repeated_keys, rows_where
+from ingot.operators.quality import distinct_values, outside_range, repeated_keys, row_copies, rows_where
 from ingot.plans.snapshot import Snapshot, snapshot_of
 from ingot.sources.schemas import BRONZE, SILVER
 
@@ -359,8 +359,7 @@ def check_product_category_orphans(
 def bronze_sales_duplicates(spark: SparkSession, bronze_dir: str, snap: Snapshot | None = None) -> DataFrame:
     """Raw order lines delivered more than once as exact copies, with their number of copies."""
     b = snapshot_of(spark, bronze_dir, snap).bronze("crm_sales_details")
-    counts = b.groupBy(*b.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return counts.where(F.col("copies") > 1)
+    return row_copies(b).where(F.col("copies") > 1)
 
 
 def fact_join_fanout(spark: SparkSession, bronze_dir: str, snap: Snapshot | None = None) -> DataFrame:
