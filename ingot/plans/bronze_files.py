@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ingot.operators.quality import row_copies
 from ingot.plans.whole_files import file_records
 from ingot.sources.csv_files import read_csv_lines
 from ingot.sources.feed_lines import LINEAGE, judge_fields, latest_deliveries, parse, split_lines, typed_rows
@@ -52,10 +53,18 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     Text may be longer than its declared width, as it may in the bronze layer.
     Any other record that can't be loaded fails the job when it is read.
     """
-    judged = judge_fields(split_lines(read_csv_lines(spark, path, table)), table, LINEAGE)
+    lines = read_csv_lines(spark, path, table)
+    # Spark's CSV parser types records without quotes and the like, nearly all, in one go; what it leaves is judged field by field.
+    special = F.col("line").rlike(r'["\\\x00\r\n]|^$')
+    options = {"columnNameOfCorruptRecord": "_broken", "dateFormat": "yyyy-MM-dd"}
+    typed = F.when(~special, F.from_csv("line", f"{BRONZE[table].toDDL()}, _broken STRING", options))
+    # A generator output, so that the filters below don't parse a record once more.
+    tried = lines.where(F.col("line_no") > 1).select("*", F.explode(F.array(typed)).alias("_row"))
+    done = F.col("_row").isNotNull() & F.col("_row._broken").isNull()
+    judged = judge_fields(split_lines(tried.where(~done).select(lines.columns)), table, LINEAGE)
     broken = F.raise_error(F.concat(F.lit(f"{table}, record "), F.col("line_no").cast("string"), F.lit(": "), F.col("_reason")))
     reason = F.when(F.col("_reason") != "width", broken.cast("string"))
-    return typed_rows(judged.withColumn("_reason", reason), table, cut=False)
+    return tried.where(done).select("_row.*", *LINEAGE).drop("_broken").unionByName(typed_rows(judged.withColumn("_reason", reason), table, cut=False))
 
 
 def export_bronze(wh: Warehouse, bronze: dict[str, DataFrame]) -> dict[str, str]:
@@ -91,8 +100,8 @@ def restore_bronze(spark: SparkSession, folder: str, warehouse_dir: str | None =
     restored = import_bronze(wh, export_bronze(wh, bronze))
     counted = None
     for table, rows in restored.items():
+        # Typed values are shorter than their text, so that is made last.
         fields = F.array(*[F.col(f.name).cast("string") for f in BRONZE[table].fields])
-        part = rows.groupBy(fields.alias("fields")).agg(F.count(F.lit(1)).alias("copies"))
-        part = part.select(F.lit(table).alias("table_name"), "fields", "copies")
+        part = row_copies(rows).select(F.lit(table).alias("table_name"), fields.alias("fields"), "copies")
         counted = part if counted is None else counted.unionByName(part)
     return counted

@@ -24,25 +24,38 @@ from pyspark.sql import functions as F
 from ingot.operators.joins import lookup
 
 
-def _quoted_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines by file and block, each with the quotes before it in its block and its records so far."""
-    raw = spark.read.option("lineSep", "\n").text(path).select(
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines by file and block, numbered in order; ``_odd`` is 1 if a line opens or closes a quoted part it doesn't hold whole."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return spark.read.option("lineSep", "\n").text(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.monotonically_increasing_id().alias("_seq"),
+        (quotes % 2).alias("_odd"),
     )
-    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
-    # Rows of one block come from one task in file order, so their sequence numbers rank them.
-    in_block = Window.partitionBy("file_name", "_block").orderBy("_seq")
+
+
+def _lines_in_blocks(lines: DataFrame) -> DataFrame:
+    """Stored lines, each with its number and the quotes before it in its block, and the block's records so far.
+
+    Rows of one block come from one task in file order, so their sequence
+    numbers follow each other.  Where no quoted part spans lines, that says it
+    all; only the lines of other blocks are brought together and sorted.
+    """
+    block = ["file_name", "_block"]
+    firsts = lookup(lines.groupBy(*block).agg(F.min("_seq").alias("_first"), (F.max("_odd") == 1).alias("_spans")))
+    numbered = lines.join(firsts, block).withColumn("_n", F.col("_seq") - F.col("_first") + 1)
+    plain = numbered.where(~F.col("_spans")).select(*lines.columns, "_n", F.lit(0).cast("bigint").alias("_before"), F.col("_n").alias("_outside"))
+    in_block = Window.partitionBy(*block).orderBy("_seq")
     before = F.sum("_odd").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
-    lines = raw.withColumn("_odd", quotes % 2).withColumn("_before", F.coalesce(before, F.lit(0)) % 2)
-    return lines.select(
-        "*",
-        F.row_number().over(in_block).alias("_n"),
-        F.count_if(F.col("_before") == 0).over(in_block).alias("_outside"),
+    spanning = (
+        numbered.where("_spans")
+        .select(*lines.columns, "_n", (F.coalesce(before, F.lit(0)) % 2).alias("_before"))
+        .withColumn("_outside", F.count_if(F.col("_before") == 0).over(in_block))
     )
+    return plain.unionByName(spanning.checkpoint(eager=True))
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
@@ -74,7 +87,7 @@ def read_csv_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
     without the line break that ends it (a carriage return before it stays).
     Where no quoted field holds a line break, records are the file's lines.
     """
-    lines = _quoted_lines(spark, path).checkpoint(eager=True)
+    lines = _lines_in_blocks(_text_lines(spark, path).checkpoint(eager=True))
     placed = lines.join(lookup(_blocks(lines)), ["file_name", "_block"])
     outside, inside = F.col("_outside"), F.col("_inside")
     record = F.col("_records_before") + F.when(inside == 0, outside).otherwise(F.col("_n") - outside)
