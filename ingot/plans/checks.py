@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingot.functions.cleanse import has_stray_spaces
-from ingot.operators.joins import BROADCAST_ROW_LIMIT, bounded_count, hot_keys, left_join
+from ingot.operators.joins import BROADCAST_ROW_LIMIT, bounded_count, hot_keys, left_join, with_key_found
 from ingot.operators.quality import distinct_values, outside_range, repeated_keys, row_copies, rows_where
 from ingot.plans.snapshot import Snapshot, snapshot_of
 from ingot.sources.schemas import BRONZE, SILVER
@@ -311,16 +311,12 @@ def fact_orphans(
     """Fact rows whose customer or product key finds no dimension row, with both matches."""
     customers = dim_customers.withColumnRenamed("customer_key", "c_customer_key")
     products = dim_products.withColumnRenamed("product_key", "p_product_key")
-    hot = lambda: hot_keys(fact, "customer_key")
-    keyed = left_join(
-        fact, customers.select("c_customer_key"), "customer_key", "c_customer_key",
-        right_rows=customer_rows, skewed_keys=hot,
-    )
-    keyed = left_join(keyed, products.select("p_product_key"), "product_key", "p_product_key", right_rows=product_rows)
-    # Only keys travel with the whole fact; the few orphans then get the columns of what did match.
-    orphans = keyed.where(F.col("c_customer_key").isNull() | F.col("p_product_key").isNull())
+    # The whole fact is only held against the keys; the few orphans then get the columns of what did match.
+    keyed = with_key_found(fact, "customer_key", customers, "c_customer_key", "_customer")
+    keyed = with_key_found(keyed, "product_key", products, "p_product_key", "_product")
+    orphans = keyed.where(~F.col("_customer") | ~F.col("_product")).drop("_customer", "_product")
     described = left_join(
-        orphans.drop("c_customer_key", "p_product_key"), customers, "customer_key", "c_customer_key", right_rows=customer_rows
+        orphans, customers, "customer_key", "c_customer_key", right_rows=customer_rows
     )
     return left_join(described, products, "product_key", "p_product_key", right_rows=product_rows)
 
