@@ -403,7 +403,7 @@ def run_quality_checks(
 ) -> DataFrame:
     """Every check and profile over one snapshot: rows returned, and whether each check passed.
 
-    The snapshot's silver tables and fact are checkpointed first, so the checks
+    The snapshot's silver tables and fact are stored first, so the checks
     read stored rows.  One scan per table counts and keeps the rows that fail its
     row checks.  ``checks.stored_failures`` reads the offending rows of each
     check from ``out_dir`` (by default a new scratch folder); the summary is in
