@@ -218,13 +218,21 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
 
 
+def _encoded(texts: pa.Array, path: str) -> pa.Array:
+    ids = [pa.array(model(path).encode_all(part.to_pylist()), pa.binary()) for part in slices(filled(texts), TEXT_BYTES)]
+    return pa.concat_arrays(ids) if ids else pa.array([], pa.binary())
+
+
+def _decoded(values: pa.Array, path: str) -> pa.Array:
+    return pa.array((model(path).decode(v.as_py()) if v.is_valid else None for v in values), pa.string())
+
+
 def encode_pieces(text: Column, path: str) -> Column:
     """Each text's piece ids as little-endian unsigned 32-bit integers; none for a NULL or empty text."""
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [model(path).encode_all(part.to_pylist()) for part in slices(filled(texts), TEXT_BYTES)]
-        return pa.array([own for part in ids for own in part], pa.binary())
+        return _encoded(texts, path)
 
     return encode.asNondeterministic()(text)
 
@@ -234,19 +242,31 @@ def decode_pieces(ids: Column, path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(values: pa.Array) -> pa.Array:
-        return pa.array([None if v is None else model(path).decode(v) for v in values.to_pylist()], pa.string())
+        return _decoded(values, path)
 
     return decode.asNondeterministic()(ids)
 
 
+def encode_and_restore(text: Column, path: str) -> Column:
+    """Each text's piece ids as by ``encode_pieces``, and the text that ``decode_pieces`` makes of them.
+
+    One worker does both, so a task holds the model and a batch of texts once.
+    """
+
+    @F.arrow_udf("ids binary, text string")
+    def restore(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, path)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, path)], ["ids", "text"])
+
+    return restore.asNondeterministic()(text)
+
+
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of pieces, a checksum of their ids, and whether decoding restores the text."""
-    path = model_path()
-    encoded = read_table(spark, folder, "documents").select("doc_id", "text", encode_pieces(F.col("text"), path).alias("_ids"))
-    restored = decode_pieces(F.col("_ids"), path)
-    return encoded.select(
+    coded = encode_and_restore(F.col("text"), model_path()).alias("_coded")
+    return read_table(spark, folder, "documents").select("doc_id", "text", coded).select(
         "doc_id",
-        (F.length("_ids") / 4).cast("bigint").alias("n_pieces"),
-        F.crc32("_ids").alias("ids_crc32"),
-        (restored == F.coalesce("text", F.lit(""))).alias("restored"),
+        (F.length("_coded.ids") / 4).cast("bigint").alias("n_pieces"),
+        F.crc32("_coded.ids").alias("ids_crc32"),
+        (F.col("_coded.text") == F.coalesce("text", F.lit(""))).alias("restored"),
     )

@@ -203,3 +203,13 @@ def test_token_files_of_odd_tables(spark, scratch):
     assert found == [(0, None, 2), (2, None, 2), (4, 7, 1), (5, 7, 1), (6, 7, 2)]
     token_files.write_tokens(table.limit(0), f"{scratch}/none", tokenizer_path())
     assert token_files.read_tokens(spark, f"{scratch}/none").count() == 0
+
+
+def test_texts_are_encoded_and_restored_by_one_worker(spark, scratch):
+    texts = [None, "", "Two  blanks and wörds", "an unknown \U0001f9ea"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = unigram.document_pieces(spark, scratch)
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    model = unigram.model(unigram.model_path())
+    assert [r.n_pieces for r in found.orderBy("doc_id").collect()] == [len(model.encode(t or "")) // 4 for t in texts]
+    assert all(r.restored for r in found.collect())
