@@ -99,8 +99,10 @@ def row_check(name: str, spark: SparkSession, bronze_dir: str, snap: Snapshot |
 
 def failing_rows(table: DataFrame, checks: list[str], snap: Snapshot) -> DataFrame:
     """Rows of ``table`` that fail some of ``checks``, once for each, named in ``query_name``; all in one pass."""
-    failed = F.array_compact(F.array(*[F.when(ROW_CHECKS[name][2](snap), F.lit(name)) for name in checks]))
-    return table.withColumn("query_name", F.explode(failed))
+    found = {name: ROW_CHECKS[name][2](snap) for name in checks}
+    failed = F.array_compact(F.array(*[F.when(bad, F.lit(name)) for name, bad in found.items()]))
+    # Most rows pass; only the others get a list of what they fail.
+    return table.where(reduce(lambda a, b: a | b, found.values())).withColumn("query_name", F.explode(failed))
 
 
 def store_row_checks(snap: Snapshot, out_dir: str) -> dict[str, int]:
@@ -114,8 +116,9 @@ def store_row_checks(snap: Snapshot, out_dir: str) -> dict[str, int]:
     counts = {}
     for (layer, table), names in by_table.items():
         found = Observation()
-        rows = _table(snap, layer, table).observe(found, *[F.count_if(ROW_CHECKS[n][2](snap)).alias(n) for n in names])
-        failing_rows(rows, names, snap).write.mode("overwrite").partitionBy("query_name").parquet(f"{out_dir}/row_checks/{layer}/{table}")
+        rows = failing_rows(_table(snap, layer, table), names, snap)
+        rows = rows.observe(found, *[F.count_if(F.col("query_name") == n).alias(n) for n in names])
+        rows.write.mode("overwrite").partitionBy("query_name").parquet(f"{out_dir}/row_checks/{layer}/{table}")
         counts.update({n: found.get[n] for n in names})
     return counts
 
@@ -314,7 +317,8 @@ def fact_orphans(
     # The whole fact is only held against the keys; the few orphans then get the columns of what did match.
     keyed = with_key_found(fact, "customer_key", customers, "c_customer_key", "_customer")
     keyed = with_key_found(keyed, "product_key", products, "p_product_key", "_product")
-    orphans = keyed.where(~F.col("_customer") | ~F.col("_product")).drop("_customer", "_product")
+    # Stored first, so that the joins with both dimensions run over the orphans alone.
+    orphans = keyed.where(~F.col("_customer") | ~F.col("_product")).drop("_customer", "_product").checkpoint()
     described = left_join(
         orphans, customers, "customer_key", "c_customer_key", right_rows=customer_rows
     )
