@@ -75,14 +75,21 @@ class WordEncoder:
         """Each word's ids."""
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        known, cut = self.known, []
-        for word in words:
-            stem = word.rstrip(CLOSING_MARKS)
-            cut.append((stem, word[len(stem) :]) if stem and self.ends_a_word(stem[-1]) else (word, ""))
-        new = {part for pair in cut for part in pair if part not in known}
+        known = self.known
+        found = list(map(known.get, words))
+        # Most words are known as they stand; only the others are taken apart.
+        cut = []
+        for place, ids in enumerate(found):
+            if ids is None:
+                word = words[place]
+                stem = word.rstrip(CLOSING_MARKS)
+                cut.append((place, stem, word[len(stem) :]) if stem and self.ends_a_word(stem[-1]) else (place, word, ""))
+        new = {part for _, *pair in cut for part in pair if part not in known}
         if new:
             self.learn(list(new))
-        return [known[stem] + known[marks] if marks else known[stem] for stem, marks in cut]
+        for place, stem, marks in cut:
+            found[place] = known[stem] + known[marks] if marks else known[stem]
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and each text's number of ids."""
@@ -93,7 +100,7 @@ class WordEncoder:
         words = split.flatten().dictionary_encode()
         if not len(words):
             return np.zeros(0, "<u4"), np.zeros(len(texts), np.int64)
-        ids = self.word_ids(words.dictionary.to_pylist())
+        ids = self.word_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), "<u4")
         codes = words.indices.to_numpy(zero_copy_only=False)
