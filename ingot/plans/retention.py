@@ -34,6 +34,8 @@ def retire_old_runs(spark: SparkSession, folder: str, warehouse_dir: str | None
     for arrival in arrivals:
         if arrival:
             table, ingest = arrival
+            # What the last run stored is already checked; the next run takes it from there.
+            bronze = {t: wh.read("bronze", t) for t in FEEDS}
             # Parsed files are stored in a warehouse of their own.
             new = ingest(spark, folder).select([f.name for f in BRONZE[table].fields])
             bronze[table] = bronze[table].unionByName(new.where(~S.unusable_sale()) if table == SALES else new)
